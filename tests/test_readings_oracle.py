@@ -1,0 +1,17 @@
+"""Reading jobs against DuckDB statements of the same results."""
+
+from __future__ import annotations
+
+import pytest
+
+from streamkit.plans import readings
+from tests.oracle import assert_matches_sql
+
+CASES = [
+    (readings.monitor_sliding_average_speed, readings.MONITOR_SLIDING_AVERAGE_SPEED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sf001, sql)
