@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Whole-number text: an optional minus and ASCII digits, nothing else.
 INT_TEXT = r"^-?[0-9]+$"
@@ -71,7 +72,7 @@ def _normalise_one(value):
     return " ".join(folded.split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalise_term(values: pd.Series) -> pd.Series:
     """NFKC form, full case folding, white-space runs collapsed and trimmed.
 

@@ -48,7 +48,7 @@ def _plain(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return int((v - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return (v - dt.date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_plain(x) for x in v)
     if isinstance(v, np.generic):
