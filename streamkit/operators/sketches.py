@@ -22,8 +22,8 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
     counters = pd.Series(dtype="int64")
     seen = 0
     for batch in batches:
+        seen += len(batch)
         items = batch["item"].dropna()
-        seen += len(items)
         counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
         if len(counters) > capacity:
             cut = counters.nlargest(capacity + 1).iloc[-1]
@@ -36,7 +36,7 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
 
 def frequent_items(df: DataFrame, column: str, support: float = 0.001,
                    error: float = 0.0001) -> DataFrame:
-    """Items making up at least ``support`` of the non-null rows, in one pass.
+    """Items making up at least ``support`` of all rows (nulls count in N), in one pass.
 
     Each partition keeps a Misra-Gries summary of ceil(1 / error) counters;
     the per-partition summaries are summed per item (a small shuffle of at

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamkit.functions.text import is_plate
 from streamkit.functions.time import floor_seconds, utc_date, utc_date_of_seconds
 from streamkit.operators.aggregates import nearest_rank_percentiles
+from streamkit.operators.dedupe import dedupe
 from streamkit.operators.limits import sized_broadcast
 from streamkit.operators.sequence import running_max, with_previous
 from streamkit.operators.sketches import approx_percentiles, frequent_items
@@ -69,6 +70,9 @@ GROUP BY monitor_id, w
 """
 
 
+MONITOR_AVERAGE_SPEED_UPSERT_SQL = MONITOR_SLIDING_AVERAGE_SPEED_SQL
+
+
 def monitor_average_speed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The average-speed table as an idempotent upsert target holds it.
 
@@ -178,13 +182,25 @@ SELECT car, count(*) AS reading_count FROM speed_readings WHERE car IS NOT NULL
 
 def dedupe_speed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per reading id, columns unchanged: the clean readings table."""
-    return readings_table(spark, tables_dir).dropDuplicates(["reading_id"])
+    return dedupe(readings_table(spark, tables_dir), ["reading_id"])
+
+
+def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean readings table as the live de-duplicating stream leaves it.
+
+    The stream (:func:`streamkit.streaming.jobs.run_dedupe`) drops copies
+    with state bounded by a watermark on arrival time; copies share their
+    arrival time, so its output equals this batch de-duplication.
+    """
+    return dedupe(readings_table(spark, tables_dir), ["reading_id"])
 
 
 DEDUPE_SPEED_READINGS_SQL = """
 SELECT DISTINCT ON (reading_id) * FROM speed_readings
 """
 
+STREAM_DEDUPE_READINGS_SQL = DEDUPE_SPEED_READINGS_SQL
+
 
 def monitor_hourly_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly volume, speed statistics and distinct plates per monitor."""
