@@ -55,8 +55,7 @@ def late_rows_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: in
     10-minute delay on ``action_time``.  A reading whose event time is at or
     behind the watermark in force when it arrives would be dropped by a
     windowed stream; here it goes to this side table instead, with
-    ``watermark`` and ``behind_seconds``.  The streaming form of the same
-    split is :func:`streamkit.streaming.jobs.run_late_split`.
+    ``watermark`` and ``behind_seconds``.
     """
     r = read_table(spark, tables_dir, "speed_readings")
     ev = F.col("action_time") * 1_000_000
