@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, columns: Sequence[str] | None = None,
@@ -89,8 +90,14 @@ def merge_statement(target: str, staging: str, keys: Sequence[str], columns: Seq
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(q)}) VALUES ({vals})")
 
 
+def exact_key_column(key: str) -> str:
+    """Name of the column holding the exact (hex of UTF-8) form of text key ``key``."""
+    return f"{key}_hex"
+
+
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
                 dialect: str = "standard", column_types: str | None = None,
+                exact_keys: bool = False,
                 properties: dict[str, str] | None = None) -> None:
     """Keep one current row per key in ``table``: insert new keys, update existing ones.
 
@@ -98,8 +105,20 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
     moves them into the target inside the database, so replaying the same
     batch leaves the table unchanged.  The batch must hold one row per key
     (a stream in ``update`` mode does).  The target must exist.
+
+    Many databases compare text with trailing spaces ignored (PAD SPACE
+    collations), so ``"a"`` and ``"a "`` would land on one row.  With
+    ``exact_keys`` each text key ``k`` is matched on an added column
+    ``k_hex``, the hex of its UTF-8 bytes, which the target must hold as
+    its primary key.
     """
     spark = df.sparkSession
+    if exact_keys:
+        for k in keys:
+            df = df.withColumn(exact_key_column(k), F.hex(F.encode(F.col(k), "UTF-8")))
+        hex_types = ", ".join(f"{exact_key_column(k)} VARCHAR(4000)" for k in keys)
+        column_types = f"{column_types}, {hex_types}" if column_types else hex_types
+        keys = [exact_key_column(k) for k in keys]
     staging = f"{table}_stage_{uuid.uuid4().hex[:10]}"
     writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
               .mode("overwrite"))
