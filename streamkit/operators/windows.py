@@ -105,8 +105,9 @@ def cumulate(df: DataFrame, time: str, keys: Keys, aggs: Sequence[Column],
     fanned = (df.withColumn("window", win)
               .where(F.col("window.end") <= period_start + F.expr(f"INTERVAL {size_s} SECONDS")))
     grouped = fanned.groupBy("window", *keys).agg(*aggs)
+    end_us = F.unix_micros(F.col("window.end")) - 1
     return grouped.select(
-        (F.col("window.end") - F.expr(f"INTERVAL {size_s} SECONDS")).alias("window_start"),
+        F.timestamp_micros(end_us - F.pmod(end_us, F.lit(period_us))).alias("window_start"),
         F.col("window.end").alias("window_end"),
         *[c for c in grouped.columns if c != "window"])
 
