@@ -17,7 +17,14 @@ small per-bucket summary carries state across bucket edges:
    is already partitioned, so the large side is not shuffled again.
 
 ``bucket`` must never decrease along the order within a key, for example
-``floor(action_time / 3600)`` when ordering by ``action_time``.
+``floor(action_time / 3600)`` when ordering by ``action_time``.  Pass it as
+the name of an existing column to chain scans: the column stays in the
+output and the next scan reuses the partitioning by (key, bucket) instead
+of shuffling the rows again.
+
+Each scan reads its input twice (rows and per-bucket summary).  When the
+input itself ends in a shuffle, such as a de-duplication, call
+:func:`materialize` on it first so that the shuffle runs once.
 """
 
 from __future__ import annotations
@@ -30,29 +37,44 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Later passes read the written rows instead of recomputing their plan,
+    and the lineage is cut, so a lost executor does not replay it.
+    """
+    return df.checkpoint(eager=True)
+
+
+def _with_bucket(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str]:
+    if isinstance(bucket, str):
+        return df, bucket
+    return df.withColumn(_B, bucket), _B
+
+
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  values: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+                  values: Sequence[str], bucket: Column | str, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` for each ``v`` in ``values``: its value in the previous row.
 
     The previous row is the one just before in ``order`` among rows with the
     same ``keys``; it is null for a key's first row.  ``order`` must be
     unique within a key.  Rows with a null key are scanned as their own key.
     """
-    d = df.withColumn(_B, bucket)
-    w_in = Window.partitionBy(*keys, _B).orderBy(*_order_cols(order))
+    d, b = _with_bucket(df, bucket)
+    w_in = Window.partitionBy(*keys, b).orderBy(*_order_cols(order))
     scanned = d.select("*", *[F.lag(v).over(w_in).alias(prefix + v) for v in values],
                        F.row_number().over(w_in).alias("_rn"))
-    last = (d.groupBy(*keys, _B)
+    last = (d.groupBy(*keys, b)
             .agg(F.max(F.struct(*[F.col(o) for o in order],
                                 *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)]))
                  .alias("_last")))
-    w_b = Window.partitionBy(*keys).orderBy(_B)
-    before = last.select(*keys, _B, F.lag("_last").over(w_b).alias("_before"))
-    joined = scanned.join(before, [*keys, _B], "left")
+    w_b = Window.partitionBy(*keys).orderBy(b)
+    before = last.select(*keys, b, F.lag("_last").over(w_b).alias("_before"))
+    joined = scanned.join(before, [*keys, b], "left")
     out = joined.select(
         *[c for c in df.columns],
         *[F.when(F.col("_rn") == 1, F.col(f"_before._v{i}")).otherwise(F.col(prefix + v))
@@ -61,45 +83,45 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                bucket: Column, out: str = "running_max") -> DataFrame:
+                bucket: Column | str, out: str = "running_max") -> DataFrame:
     """Add ``out``: the max of non-null ``value`` over the key's rows up to this one.
 
     Null while the key has seen only nulls; a row with a null value repeats
     the current max.
     """
-    d = df.withColumn(_B, bucket)
-    w_in = (Window.partitionBy(*keys, _B).orderBy(*_order_cols(order))
+    d, b = _with_bucket(df, bucket)
+    w_in = (Window.partitionBy(*keys, b).orderBy(*_order_cols(order))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = d.withColumn("_run", F.max(value).over(w_in))
-    per_bucket = d.groupBy(*keys, _B).agg(F.max(value).alias("_bmax"))
-    w_b = (Window.partitionBy(*keys).orderBy(_B)
+    per_bucket = d.groupBy(*keys, b).agg(F.max(value).alias("_bmax"))
+    w_b = (Window.partitionBy(*keys).orderBy(b)
            .rowsBetween(Window.unboundedPreceding, -1))
-    prior = per_bucket.select(*keys, _B, F.max("_bmax").over(w_b).alias("_prior"))
-    joined = scanned.join(prior, [*keys, _B], "left")
+    prior = per_bucket.select(*keys, b, F.max("_bmax").over(w_b).alias("_prior"))
+    joined = scanned.join(prior, [*keys, b], "left")
     return joined.select(*df.columns, F.greatest("_run", "_prior").alias(out))
 
 
 def running_list(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                 bucket: Column, out: str = "history") -> DataFrame:
+                 bucket: Column | str, out: str = "history") -> DataFrame:
     """Add ``out``: the list of the key's values up to and including this row, in order.
 
     The output is quadratic in a key's row count by nature; each bucket
     only carries the list of earlier buckets, so no task holds more than
     one bucket of a key plus that prefix.
     """
-    d = df.withColumn(_B, bucket)
+    d, b = _with_bucket(df, bucket)
     order_cols = _order_cols(order)
-    w_in = (Window.partitionBy(*keys, _B).orderBy(*order_cols)
+    w_in = (Window.partitionBy(*keys, b).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = d.withColumn("_run", F.collect_list(value).over(w_in))
-    per_bucket = (d.groupBy(*keys, _B)
+    per_bucket = (d.groupBy(*keys, b)
                   .agg(F.sort_array(F.collect_list(F.struct(*order_cols, F.col(value).alias("_v"))))
                        .alias("_items"))
-                  .select(*keys, _B, F.col("_items._v").alias("_blist")))
-    w_b = (Window.partitionBy(*keys).orderBy(_B)
+                  .select(*keys, b, F.col("_items._v").alias("_blist")))
+    w_b = (Window.partitionBy(*keys).orderBy(b)
            .rowsBetween(Window.unboundedPreceding, -1))
-    prior = per_bucket.select(*keys, _B, F.flatten(F.collect_list("_blist").over(w_b)).alias("_prior"))
-    joined = scanned.join(prior, [*keys, _B], "left")
+    prior = per_bucket.select(*keys, b, F.flatten(F.collect_list("_blist").over(w_b)).alias("_prior"))
+    joined = scanned.join(prior, [*keys, b], "left")
     empty = F.array().cast(f"array<{d.schema[value].dataType.simpleString()}>")
     return joined.select(*df.columns,
                          F.concat(F.coalesce("_prior", empty), "_run").alias(out))

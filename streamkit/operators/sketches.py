@@ -17,21 +17,18 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
     more than ``capacity`` items are held, the (capacity+1)-th largest count
     is subtracted from all and non-positive counters are dropped.  Memory
     is one batch plus ``capacity`` counters, whatever the partition size.
-    Every count is an under-estimate by at most (rows seen) / (capacity + 1).
+    Every count is an under-estimate by at most (rows in the partition) /
+    (capacity + 1).
     """
     counters = pd.Series(dtype="int64")
-    seen = 0
     for batch in batches:
-        seen += len(batch)
         items = batch["item"].dropna()
         counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
         if len(counters) > capacity:
             cut = counters.nlargest(capacity + 1).iloc[-1]
             counters = counters[counters > cut] - cut
-    # The counters, then one row without an item carrying the rows seen.
     yield pd.DataFrame({"item": counters.index.astype(object),
-                        "count": counters.values.astype("int64"), "seen": 0})
-    yield pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})
+                        "count": counters.values.astype("int64")})
 
 
 def frequent_items(df: DataFrame, column: str, support: float = 0.001,
@@ -47,12 +44,10 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.001,
     Output: ``item``, ``est_count``.
     """
     capacity = math.ceil(1.0 / error)
+    total = df.count()
     summaries = df.select(F.col(column).alias("item")).mapInPandas(
-        lambda it: _misra_gries(it, capacity), "item string, count long, seen long")
-    summaries = summaries.cache()
-    total = summaries.agg(F.sum("seen")).first()[0] or 0
-    estimates = (summaries.where(F.col("item").isNotNull())
-                 .groupBy("item").agg(F.sum("count").alias("est_count")))
+        lambda it: _misra_gries(it, capacity), "item string, count long")
+    estimates = (summaries.groupBy("item").agg(F.sum("count").alias("est_count")))
     out = estimates.where(F.col("est_count") >= F.lit((support - error) * total))
     return out.select("item", F.least(F.col("est_count"), F.lit(total)).cast("bigint")
                       .alias("est_count"))

@@ -15,7 +15,7 @@ from streamkit.functions.time import floor_seconds, utc_date, utc_date_of_second
 from streamkit.operators.aggregates import nearest_rank_percentiles
 from streamkit.operators.dedupe import dedupe
 from streamkit.operators.limits import sized_broadcast
-from streamkit.operators.sequence import running_max, with_previous
+from streamkit.operators.sequence import materialize, running_max, with_previous
 from streamkit.operators.sketches import approx_percentiles, frequent_items
 from streamkit.operators.speed import sliding_average_speed
 from streamkit.sources.tables import read_table
@@ -37,7 +37,7 @@ def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """One row per ``reading_id`` with the given columns (copies are identical)."""
     cols = ["reading_id", *[c for c in columns if c != "reading_id"]]
-    return readings.select(*cols).dropDuplicates(["reading_id"])
+    return readings.select(*cols).distinct()
 
 
 def known_plate(car: str = "car"):
@@ -408,7 +408,8 @@ GROUP BY ALL
 
 def camera_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods over 30 minutes between consecutive distinct reading times of a monitor."""
-    times = readings_table(spark, tables_dir).select("monitor_id", "action_time").distinct()
+    times = materialize(readings_table(spark, tables_dir)
+                        .select("monitor_id", "action_time").distinct())
     scanned = with_previous(times, ["monitor_id"], ["action_time"], ["action_time"],
                             F.floor(F.col("action_time") / MONITOR_BUCKET_SECONDS))
     gaps = scanned.where(F.col("action_time") - F.col("prev_action_time") > 1800)
@@ -434,7 +435,8 @@ def car_transitions(readings: DataFrame) -> DataFrame:
     transition.  Output: ``car``, ``from_monitor``, ``to_monitor``,
     ``travel_seconds``.
     """
-    r = distinct_readings(readings, "car", "monitor_id", "action_time").where(known_plate())
+    r = materialize(distinct_readings(readings.where(known_plate()),
+                                      "car", "monitor_id", "action_time"))
     scanned = with_previous(r, ["car"], ["action_time", "reading_id"],
                             ["monitor_id", "action_time"],
                             F.floor(F.col("action_time") / PLATE_BUCKET_SECONDS))
@@ -471,16 +473,16 @@ FROM moves GROUP BY ALL
 
 def car_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each car's readings cut into trips wherever 30 minutes pass without a reading."""
-    r = distinct_readings(readings_table(spark, tables_dir),
-                          "car", "monitor_id", "action_time", "speed").where(known_plate())
-    bucket = F.floor(F.col("action_time") / PLATE_BUCKET_SECONDS)
+    r = distinct_readings(readings_table(spark, tables_dir).where(known_plate()),
+                          "car", "monitor_id", "action_time", "speed")
+    r = materialize(r.withColumn("_hour", F.floor(F.col("action_time") / PLATE_BUCKET_SECONDS)))
     order = ["action_time", "reading_id"]
-    scanned = with_previous(r, ["car"], order, ["action_time"], bucket)
+    scanned = with_previous(r, ["car"], order, ["action_time"], "_hour")
     starts = scanned.withColumn(
         "_start", F.when(F.col("prev_action_time").isNull()
                          | (F.col("action_time") - F.col("prev_action_time") > TRIP_GAP_SECONDS),
                          F.col("action_time")))
-    tripped = running_max(starts, ["car"], order, "_start", bucket, out="trip_start")
+    tripped = running_max(starts, ["car"], order, "_start", "_hour", out="trip_start")
     return tripped.groupBy("car", "trip_start").agg(
         F.max("action_time").alias("trip_end"),
         F.count(F.lit(1)).alias("readings"),
