@@ -370,12 +370,22 @@ def flag_reading_faults(readings: DataFrame, limits: DataFrame) -> DataFrame:
         .alias("_late"))
 
 
+def reading_fault_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading rows with a data-quality fault, each with its first fault as ``reason``.
+
+    The side table of the quality report: the rows behind its counts, so a
+    team can inspect and repair them.
+    """
+    return quarantine_faulty_readings(readings_table(spark, tables_dir),
+                                      read_table(spark, tables_dir, "monitor_limits"))
+
+
 def quarantine_faulty_readings(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Readings with at least one fault, with the first fault as ``reason``.
 
-    Reasons in order: ``copy`` is not judged here (copies are exact);
-    ``null_speed``, ``fault_speed``, ``null_car``, ``bad_plate``,
-    ``unknown_monitor``, ``late``.
+    Reasons, first match wins: ``null_speed``, ``fault_speed``,
+    ``null_car``, ``bad_plate``, ``unknown_monitor``, ``late``.  Copies of a
+    reading are exact, so they are counted by the report, not quarantined.
     """
     f = flag_reading_faults(readings, limits)
     reason = (F.when(F.col("speed").isNull(), "null_speed")
