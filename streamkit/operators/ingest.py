@@ -7,7 +7,6 @@ so a bad message never fails the job and is never silently lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +21,26 @@ CAMEL_FIELDS = {"action_time": "actionTime", "monitor_id": "monitorId",
                 "camera_id": "cameraId", "road_id": "roadId", "area_id": "areaId"}
 
 
-def json_text_fields(value: Column, fields: Sequence[str]) -> Column:
-    """Parse a JSON object reading every listed field as text.
+def json_object(value: Column) -> Column:
+    """Parse a JSON object into a map from its top-level keys to their text.
 
-    A JSON string gives its unescaped content, a number its digits, and an
-    absent or null field gives null.  Numbers are read as text first
+    One parse gives everything ingest needs: the map is null for anything
+    that is not a complete object (null, empty or truncated text, plain
+    text, arrays, numbers, the literal ``null``); a key present with a JSON
+    null maps to null; a string gives its unescaped content, a number its
+    digits, a nested value its JSON text.  Numbers are read as text first
     because a typed read would turn a quoted number such as ``"65"`` into
     null.
     """
-    schema = ", ".join(f"`{f}` STRING" for f in fields)
-    return F.from_json(value, schema)
+    return F.from_json(value, "map<string,string>")
 
 
-def json_keys(value: Column) -> Column:
-    """Top-level keys of a complete JSON object; null for anything else.
+def has_key(obj: Column, key: str) -> Column:
+    return F.coalesce(F.map_contains_key(obj, F.lit(key)), F.lit(False))
 
-    Null for null, empty or truncated text, plain text, arrays, numbers and
-    the literal ``null``.
-    """
-    return F.json_object_keys(value)
+
+def field(obj: Column, key: str) -> Column:
+    return obj.getItem(key)
 
 
 def message_format(value: Column) -> Column:
@@ -50,11 +50,11 @@ def message_format(value: Column) -> Column:
     ``snake`` when the object has ``action_time``; ``camel`` when it has
     ``actionTime`` only; ``no_time`` otherwise.
     """
-    keys = json_keys(value)
+    obj = json_object(value)
     return (F.when(value.isNull(), "null")
-            .when(keys.isNull(), "not_object")
-            .when(F.array_contains(keys, "action_time"), "snake")
-            .when(F.array_contains(keys, "actionTime"), "camel")
+            .when(obj.isNull(), "not_object")
+            .when(has_key(obj, "action_time"), "snake")
+            .when(has_key(obj, "actionTime"), "camel")
             .otherwise("no_time"))
 
 
@@ -69,23 +69,21 @@ def parse_reading_messages(messages: DataFrame, value: str = "value") -> DataFra
     non-null monitor id.
     """
     v = F.col(value)
-    fields = SNAKE_FIELDS + list(CAMEL_FIELDS.values())
-    parsed = messages.withColumn("_j", json_text_fields(v, fields)).withColumn("_k", json_keys(v))
+    parsed = messages.withColumn("_j", json_object(v))
+    obj = F.col("_j")
 
     def pick(name: str) -> Column:
-        snake = F.col(f"_j.{name}")
         if name not in CAMEL_FIELDS:
-            return snake
-        camel = F.col(f"_j.{CAMEL_FIELDS[name]}")
-        return F.when(F.array_contains("_k", name), snake).otherwise(camel)
+            return field(obj, name)
+        return F.when(has_key(obj, name), field(obj, name)).otherwise(
+            field(obj, CAMEL_FIELDS[name]))
 
-    snake_time = F.array_contains("_k", "action_time")
     time_text = pick("action_time")
     time_long = parse_long(time_text)
-    seconds = F.when(snake_time, time_long).otherwise(
+    seconds = F.when(has_key(obj, "action_time"), time_long).otherwise(
         (time_long - F.pmod(time_long, F.lit(1000))) / F.lit(1000)).cast("bigint")
     reason = (F.when(v.isNull(), "null_value")
-              .when(F.col("_k").isNull(), "not_object")
+              .when(obj.isNull(), "not_object")
               .when(time_text.isNull(), "no_time")
               .when(time_long.isNull(), "bad_time")
               .when(pick("monitor_id").isNull(), "no_monitor"))
@@ -94,8 +92,8 @@ def parse_reading_messages(messages: DataFrame, value: str = "value") -> DataFra
         seconds.alias("action_time"),
         pick("monitor_id").alias("monitor_id"),
         pick("camera_id").alias("camera_id"),
-        F.col("_j.car").alias("car"),
-        F.col("_j.speed").try_cast("double").alias("speed"),
+        field(obj, "car").alias("car"),
+        field(obj, "speed").try_cast("double").alias("speed"),
         pick("road_id").alias("road_id"),
         pick("area_id").alias("area_id"),
         reason.alias("_reason"))
@@ -139,17 +137,17 @@ def parse_violation_lines(messages: DataFrame, value: str = "value",
     """
     parts = split_line(F.col(value))
     d = messages.withColumn("_p", parts).withColumn("_fields", F.size("_p"))
-    field = [F.get(F.col("_p"), i) for i in range(4)]
-    id_long, time_long = parse_long(field[0]), parse_long(field[3])
+    parts_at = [F.get(F.col("_p"), i) for i in range(4)]
+    id_long, time_long = parse_long(parts_at[0]), parse_long(parts_at[3])
     reason = (F.when(F.col(value).isNull(), "null_value")
               .when(F.col("_fields") < 4, "too_few_fields")
-              .when(~is_int_text(field[0]), "bad_id")
-              .when(~is_int_text(field[3]), "bad_time"))
+              .when(~is_int_text(parts_at[0]), "bad_id")
+              .when(~is_int_text(parts_at[3]), "bad_time"))
     if require_64_bit:
         reason = (reason.when(id_long.isNull(), "id_overflow")
                   .when(time_long.isNull(), "time_overflow"))
-    return d.select(*messages.columns, id_long.alias("id"), field[1].alias("car"),
-                    field[2].alias("violation"), time_long.alias("create_time"),
+    return d.select(*messages.columns, id_long.alias("id"), parts_at[1].alias("car"),
+                    parts_at[2].alias("violation"), time_long.alias("create_time"),
                     "_fields", reason.alias("_reason"))
 
 

@@ -15,7 +15,7 @@ from streamkit.operators.limits import (
     with_current_limit,
 )
 from streamkit.operators.windows import hop, with_event_time
-from streamkit.plans.readings import distinct_readings, known_plate, readings_table
+from streamkit.plans.readings import known_plate, readings_table
 from streamkit.sources.tables import read_table
 
 
@@ -175,12 +175,21 @@ GROUP BY monitor_id
 """
 
 
-def _checked_alerts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Distinct readings with a speed and a current limit, flagged ``_alert``."""
-    r = distinct_readings(readings_table(spark, tables_dir), "monitor_id", "speed", *columns)
+def _checked_alerts(spark: SparkSession, tables_dir: str, *columns: str,
+                    alerts_only: bool = False) -> DataFrame:
+    """Distinct readings with a speed and a current limit, flagged ``_alert``.
+
+    The limit lookup is a broadcast join (no shuffle), so readings are
+    filtered first and only the rows kept are shuffled to drop copies.
+    """
+    r = readings_table(spark, tables_dir).select(
+        "reading_id", "monitor_id", "speed", *columns).where(F.col("speed").isNotNull())
     j = with_current_limit(r, limits_table(spark, tables_dir))
-    j = j.where(F.col("speed").isNotNull() & F.col("speed_limit").isNotNull())
-    return j.withColumn("_alert", over_limit(F.col("speed"), F.col("speed_limit")))
+    j = j.where(F.col("speed_limit").isNotNull()).withColumn(
+        "_alert", over_limit(F.col("speed"), F.col("speed_limit")))
+    if alerts_only:
+        j = j.where(F.col("_alert"))
+    return j.distinct()
 
 
 def area_daily_speeding_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +215,7 @@ GROUP BY ALL
 
 def top_speeding_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten plates with the most readings over 110 % of the current limit."""
-    j = _checked_alerts(spark, tables_dir, "car").where(F.col("_alert") & known_plate())
+    j = _checked_alerts(spark, tables_dir, "car", alerts_only=True).where(known_plate())
     per_car = j.groupBy("car").agg(F.count(F.lit(1)).alias("alerts"))
     ranked = top_n(per_car, [F.desc("alerts"), F.asc("car")], 10)
     return ranked.select("car", "alerts", F.col("rank").cast("int").alias("rank"))
@@ -224,7 +233,7 @@ SELECT car, alerts, CAST(rank AS INTEGER) AS rank FROM (
 
 def monitor_alerts_hourly_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour, the three monitors with the most over-limit readings."""
-    j = _checked_alerts(spark, tables_dir, "action_time").where(F.col("_alert"))
+    j = _checked_alerts(spark, tables_dir, "action_time", alerts_only=True)
     per = (j.groupBy(floor_seconds("action_time", 3600).alias("hour_start"), "monitor_id")
            .agg(F.count(F.lit(1)).alias("alerts")))
     ranked = top_n_per_group(per, ["hour_start"], [F.desc("alerts"), F.asc("monitor_id")], 3)

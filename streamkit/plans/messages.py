@@ -10,8 +10,8 @@ from streamkit.functions.time import utc_date, utc_date_of_seconds
 from streamkit.operators.ingest import (
     ingest_json_readings,
     ingest_violation_lines,
-    json_keys,
-    json_text_fields,
+    field,
+    json_object,
     message_format,
     parse_violation_lines,
     violation_line_outcome,
@@ -95,10 +95,10 @@ def speeding_readings_to_monitor_table(spark: SparkSession, tables_dir: str) ->
     toward zero, as the monitor table defines it.
     """
     m = reading_messages(spark, tables_dir)
-    j = json_text_fields(F.col("value"), ["monitor_id", "road_id", "area_id", "speed"])
-    typed = m.select("msg_offset", j.alias("j")).select(
-        "msg_offset", "j.monitor_id", "j.road_id", "j.area_id",
-        F.col("j.speed").try_cast("double").alias("speed"))
+    obj = json_object(F.col("value"))
+    typed = m.select("msg_offset", *[field(obj, k).alias(k)
+                                     for k in ("monitor_id", "road_id", "area_id")],
+                     field(obj, "speed").try_cast("double").alias("speed"))
     fast = above_threshold(typed, "speed", 60)
     return fast.select("msg_offset", "monitor_id", "road_id",
                        truncate_to_int("speed").alias("speed_limit"), "area_id")
@@ -123,10 +123,10 @@ def text_speed_violation_filter(spark: SparkSession, tables_dir: str) -> DataFra
     text unchanged.
     """
     m = reading_messages(spark, tables_dir)
-    j = json_text_fields(F.col("value"), ["car", "speed"])
-    typed = (m.select("msg_offset", j.alias("j"), json_keys(F.col("value")).alias("_k"))
-             .where(F.col("_k").isNotNull())
-             .select("msg_offset", "j.car", "j.speed"))
+    obj = json_object(F.col("value"))
+    typed = (m.select("msg_offset", obj.alias("_j")).where(F.col("_j").isNotNull())
+             .select("msg_offset", field(F.col("_j"), "car").alias("car"),
+                     field(F.col("_j"), "speed").alias("speed")))
     passed = typed.where(is_decimal_text("speed")
                          & (F.col("speed").try_cast("double") > F.lit(60.0)))
     return passed.select("msg_offset", "car", "speed")
