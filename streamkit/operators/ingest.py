@@ -35,6 +35,16 @@ def json_object(value: Column) -> Column:
     return F.from_json(value, "map<string,string>")
 
 
+def with_json_object(df: DataFrame, value: str = "value", name: str = "_j") -> DataFrame:
+    """Add ``name``: the message parsed once by :func:`json_object`.
+
+    The map comes out of a generator (exactly one row per message, a null
+    map included) so that filters on fields read from it are not pushed
+    below it, where each reference would parse the text again.
+    """
+    return df.select("*", F.explode(F.array(json_object(F.col(value)))).alias(name))
+
+
 def has_key(obj: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(obj, F.lit(key)), F.lit(False))
 
@@ -69,7 +79,7 @@ def parse_reading_messages(messages: DataFrame, value: str = "value") -> DataFra
     non-null monitor id.
     """
     v = F.col(value)
-    parsed = messages.withColumn("_j", json_object(v))
+    parsed = with_json_object(messages, value)
     obj = F.col("_j")
 
     def pick(name: str) -> Column:

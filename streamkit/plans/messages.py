@@ -11,10 +11,10 @@ from streamkit.operators.ingest import (
     ingest_json_readings,
     ingest_violation_lines,
     field,
-    json_object,
     message_format,
     parse_violation_lines,
     violation_line_outcome,
+    with_json_object,
 )
 from streamkit.operators.joins import window_join
 from streamkit.operators.sequence import with_previous
@@ -94,8 +94,8 @@ def speeding_readings_to_monitor_table(spark: SparkSession, tables_dir: str) ->
     but give null ids.  ``speed_limit`` holds the observed speed truncated
     toward zero, as the monitor table defines it.
     """
-    m = reading_messages(spark, tables_dir)
-    obj = json_object(F.col("value"))
+    m = with_json_object(reading_messages(spark, tables_dir))
+    obj = F.col("_j")
     typed = m.select("msg_offset", *[field(obj, k).alias(k)
                                      for k in ("monitor_id", "road_id", "area_id")],
                      field(obj, "speed").try_cast("double").alias("speed"))
@@ -122,9 +122,8 @@ def text_speed_violation_filter(spark: SparkSession, tables_dir: str) -> DataFra
     The speed text must be a plain decimal number; car and speed keep their
     text unchanged.
     """
-    m = reading_messages(spark, tables_dir)
-    obj = json_object(F.col("value"))
-    typed = (m.select("msg_offset", obj.alias("_j")).where(F.col("_j").isNotNull())
+    m = with_json_object(reading_messages(spark, tables_dir))
+    typed = (m.where(F.col("_j").isNotNull())
              .select("msg_offset", field(F.col("_j"), "car").alias("car"),
                      field(F.col("_j"), "speed").alias("speed")))
     passed = typed.where(is_decimal_text("speed")
