@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamkit.functions.text import INT_TEXT, is_int_text, parse_long
 
@@ -123,6 +124,93 @@ def ingest_json_readings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+# --- generic typed ingest ----------------------------------------------------------
+
+
+def _fields(schema: str | StructType) -> StructType:
+    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+
+
+def _typed(text: Column, data_type) -> Column:
+    return text.try_cast(data_type)
+
+
+def _apply_errors(df: DataFrame, bad: Column, on_error: str, what: str) -> DataFrame:
+    if on_error == "keep":
+        return df
+    if on_error == "drop":
+        return df.where(~bad)
+    if on_error == "fail":
+        # A filter is always evaluated, so every bad row stops the job.
+        return df.where(F.coalesce(F.when(bad, F.raise_error(F.lit(f"unreadable {what}"))),
+                                   F.lit(True)))
+    raise ValueError(f"on_error must be fail, drop or keep, not {on_error!r}")
+
+
+def ingest_json(df: DataFrame, schema: str | StructType, aliases: dict[str, str] | None = None,
+                value: str = "value", on_error: str = "fail") -> DataFrame:
+    """JSON object messages to a typed table with a fixed schema.
+
+    Each field is read as text and cast to its type, so numbers given as
+    text (``"65"``) still type.  ``aliases`` maps a field to a second name
+    read when the first is absent (say ``{"monitor_id": "monitorId"}``).
+    Absent and null fields are null.  A message that is not an object, or
+    whose present field does not cast, is an error: ``on_error`` is
+    ``"fail"`` (stop the job), ``"drop"`` (skip the message) or ``"keep"``
+    (keep it with nulls).  Other columns of ``df`` pass through.
+    """
+    aliases = aliases or {}
+    struct = _fields(schema)
+    parsed = with_json_object(df, value)
+    obj = F.col("_j")
+    cols, bad = [], F.col("_j").isNull() & F.col(value).isNotNull()
+    for f in struct.fields:
+        text = field(obj, f.name)
+        if f.name in aliases:
+            text = F.when(has_key(obj, f.name), text).otherwise(field(obj, aliases[f.name]))
+        typed = _typed(text, f.dataType)
+        bad = bad | (text.isNotNull() & typed.isNull())
+        cols.append(typed.alias(f.name))
+    out = parsed.select(*[c for c in df.columns if c != value], *cols, bad.alias("_bad"))
+    return _apply_errors(out, F.col("_bad"), on_error, "JSON message").drop("_bad")
+
+
+def ingest_delimited(df: DataFrame, schema: str | StructType, sep: str = ",",
+                     value: str = "value", on_error: str = "fail") -> DataFrame:
+    """Delimited lines to a typed table, fields taken by position.
+
+    No quoting and no trimming; fields past the schema are ignored.  A line
+    with too few fields, or a field that does not cast to its type, is an
+    error handled by ``on_error`` as in :func:`ingest_json`.
+    """
+    struct = _fields(schema)
+    parts = split_line(F.col(value), sep)
+    cols, bad = [], F.col(value).isNull() | (F.size(parts) < len(struct.fields))
+    for i, f in enumerate(struct.fields):
+        text = F.get(parts, i)
+        typed = _typed(text, f.dataType)
+        bad = bad | (text.isNotNull() & typed.isNull())
+        cols.append(typed.alias(f.name))
+    out = df.select(*[c for c in df.columns if c != value], *cols, bad.alias("_bad"))
+    return _apply_errors(out, F.col("_bad"), on_error, "delimited line").drop("_bad")
+
+
+def json_table(raw: DataFrame, name: str, schema: str | StructType,
+               event_time: str | None = None, delay: str | None = None,
+               value: str = "value") -> DataFrame:
+    """Declare a typed SQL table over a JSON topic and register it as a view.
+
+    The view ``name`` can then be queried with ``spark.sql``; with
+    ``event_time`` and ``delay`` it carries a watermark, so windowed SQL
+    over a stream emits each window once it closes.
+    """
+    typed = ingest_json(raw, schema, value=value, on_error="drop")
+    if event_time is not None and delay is not None:
+        typed = typed.withWatermark(event_time, delay)
+    typed.createOrReplaceTempView(name)
+    return typed
+
+
 # --- delimited lines ------------------------------------------------------------
 
 VIOLATION_FIELDS = ["id", "car", "violation", "create_time"]

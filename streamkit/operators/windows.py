@@ -145,6 +145,21 @@ def cumulate_totals(df: DataFrame, time: str, keys: Sequence[str],
         *[F.col(n) for n in sums])
 
 
+def count_by_window(df: DataFrame, keys: Keys, size: str, slide: str | None = None,
+                    time: str | None = None, name: str = "count") -> DataFrame:
+    """Row counts per key and window of arrival (processing) time.
+
+    ``time`` names the arrival column; without it each micro-batch is
+    stamped with the time it runs, as a live feed would be.  Tumbling when
+    ``slide`` is omitted, sliding otherwise.
+    """
+    if time is None:
+        df, time = df.withColumn("_arrival", F.current_timestamp()), "_arrival"
+    aggs = [F.count(F.lit(1)).alias(name)]
+    return tumble(df, time, keys, aggs, size) if slide is None else hop(
+        df, time, keys, aggs, size, slide)
+
+
 def report_line(*cols: Column | str) -> Column:
     """Join values with single commas; timestamps as UTC ``yyyy-MM-dd HH:mm:ss``.
 

@@ -35,21 +35,26 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "l
                       F.col("timestamp").alias("msg_time"))
 
 
-def kafka_payload(df: DataFrame, value: str | None = None) -> DataFrame:
+def kafka_payload(df: DataFrame, value: str | None = None,
+                  rename: dict[str, str] | None = None) -> DataFrame:
     """The one ``value`` text column a Kafka sink publishes (unkeyed).
 
     Without ``value`` every row becomes one JSON object of its columns,
-    null columns left out.
+    null columns left out; ``rename`` gives other field names, such as the
+    camelCase names some consumers expect.
     """
     if value is None:
-        return df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+        rename = rename or {}
+        fields = [F.col(c).alias(rename.get(c, c)) for c in df.columns]
+        return df.select(F.to_json(F.struct(*fields)).alias("value"))
     return df.select(F.col(value).cast("string").alias("value"))
 
 
 def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str,
-                value: str | None = None, trigger: str | None = None) -> StreamingQuery:
+                value: str | None = None, trigger: str | None = None,
+                rename: dict[str, str] | None = None) -> StreamingQuery:
     """Publish a stream to a topic as unkeyed text messages (at-least-once)."""
-    writer = (kafka_payload(df, value).writeStream.format("kafka")
+    writer = (kafka_payload(df, value, rename).writeStream.format("kafka")
               .option("kafka.bootstrap.servers", servers).option("topic", topic)
               .option("checkpointLocation", checkpoint))
     if trigger:

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamkit.operators.aggregates import top_n_per_group
 from streamkit.operators.dedupe import dedupe
 from streamkit.operators.ingest import parse_violation_lines
 from streamkit.operators.limits import current_limits, sized_broadcast
 from streamkit.operators.speed import sliding_average_speed
+from streamkit.operators.windows import tumble, with_event_time
 from streamkit.streaming.stateful import (
     FEVER_OUTPUT,
     REPEAT_OUTPUT,
@@ -156,3 +158,27 @@ def refreshing_lookup(readings: DataFrame, dimension: RefreshingDimension,
 
     writer = readings.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, available_now)
+
+
+def run_window_top_n(df: DataFrame, time: str, item: str, value: str, size: str, n: int,
+                     delay: str, write_batch: Callable[[DataFrame], None], checkpoint: str,
+                     rank: str = "rn", trigger: str | None = None,
+                     available_now: bool = False) -> StreamingQuery:
+    """Top ``n`` items per tumbling window of a stream, ranked as each window closes.
+
+    Sums per item and window are kept in state until the watermark passes
+    the window end; in ``append`` mode a closed window then arrives whole in
+    one micro-batch, where it is ranked (sum descending, nulls last, ties
+    by item) and handed to ``write_batch``.  Ranking per batch keeps no
+    per-window list of items in state.
+    """
+    sums = tumble(with_event_time(df, time, delay), "event_time", [item],
+                  [F.sum(value).cast("bigint").alias("cnt")], size)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(top_n_per_group(batch, ["window_start", "window_end"],
+                                    [F.desc_nulls_last("cnt"), F.asc(item)], n, rank))
+
+    writer = (sums.writeStream.outputMode("append").foreachBatch(each)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, trigger, available_now)
