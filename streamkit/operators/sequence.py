@@ -17,7 +17,10 @@ small per-bucket summary carries state across bucket edges:
    is already partitioned, so the large side is not shuffled again.
 
 ``bucket`` must never decrease along the order within a key, for example
-``floor(action_time / 3600)`` when ordering by ``action_time``.  Pass it as
+``floor(action_time / 3600)`` when ordering by ``action_time``.
+:func:`balanced_buckets` derives one from the data: keys with few rows keep
+a single bucket, and only keys over a row budget are cut, each into
+buckets of about that many rows.  Pass a bucket as
 the name of an existing column to chain scans: the column stays in the
 output and the next scan reuses the partitioning by (key, bucket) instead
 of shuffling the rows again.
@@ -34,6 +37,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamkit.operators.limits import sized_broadcast
+
 _B = "_bucket"
 
 
@@ -46,6 +51,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
+                     rows_per_bucket: int = 1_000_000, name: str = _B) -> DataFrame:
+    """Add ``name``, a bucket that splits only the keys with many rows.
+
+    One aggregate counts each key's rows and range of ``order`` (numeric:
+    epoch seconds, offsets, sequence numbers).  Keys with more than
+    ``rows_per_bucket`` rows get equal-width slices of their range, about
+    ``rows_per_bucket`` rows each when rows spread evenly over the range;
+    all other keys get bucket 0.  The table of split keys has at most
+    (rows / rows_per_bucket) entries, so it is broadcast after a size check.
+    The bucket never decreases along ``order`` within a key.
+    """
+    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"),
+                                   F.max(order).alias("_hi"))
+             .where(F.col("_n") > rows_per_bucket))
+    hot = stats.select(*keys, "_lo", ((F.col("_hi") - F.col("_lo") + 1) * rows_per_bucket
+                                      / F.col("_n")).alias("_width"))
+    joined = df.join(sized_broadcast(hot), list(keys), "left")
+    bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+        F.floor((F.col(order) - F.col("_lo")) / F.col("_width"))).cast("bigint")
+    return joined.withColumn(name, bucket).select(*df.columns, name)
+
+
 def _with_bucket(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str]:
     if isinstance(bucket, str):
         return df, bucket

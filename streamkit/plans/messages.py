@@ -17,13 +17,13 @@ from streamkit.operators.ingest import (
     with_json_object,
 )
 from streamkit.operators.joins import window_join
-from streamkit.operators.sequence import with_previous
+from streamkit.operators.sequence import balanced_buckets, with_previous
 from streamkit.operators.speed import above_threshold, truncate_to_int
 from streamkit.sources.tables import read_table
 
-# Offsets per scan bucket: each plate's arrival-order scan is split into
-# blocks of this many offsets.
-OFFSET_BUCKET = 1 << 16
+# Rows per bucket of a plate's arrival-order scan: a plate with more lines
+# than this is scanned in several offset ranges, in parallel.
+SCAN_BUCKET_ROWS = 1_000_000
 REPEAT_WINDOW_SECONDS = 5
 
 
@@ -233,8 +233,8 @@ def flag_repeat_violations(violations: DataFrame,
     never a repeat.  Every line moves the plate's previous time on, and
     the violation text is not compared.
     """
-    scanned = with_previous(violations, ["car"], ["msg_offset"], ["create_time"],
-                            F.floor(F.col("msg_offset") / OFFSET_BUCKET))
+    bucketed = balanced_buckets(violations, ["car"], "msg_offset", SCAN_BUCKET_ROWS)
+    scanned = with_previous(bucketed, ["car"], ["msg_offset"], ["create_time"], "_bucket")
     diff = F.abs(F.col("create_time") - F.col("prev_create_time"))
     return scanned.withColumn("_repeat", F.coalesce(diff <= within_seconds, F.lit(False)))
 

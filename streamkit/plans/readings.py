@@ -15,17 +15,20 @@ from streamkit.functions.time import floor_seconds, utc_date, utc_date_of_second
 from streamkit.operators.aggregates import nearest_rank_percentiles
 from streamkit.operators.dedupe import dedupe
 from streamkit.operators.limits import sized_broadcast
-from streamkit.operators.sequence import materialize, running_max, with_previous
+from streamkit.operators.sequence import (
+    balanced_buckets,
+    materialize,
+    running_max,
+    with_previous,
+)
 from streamkit.operators.sketches import approx_percentiles, frequent_items
 from streamkit.operators.speed import sliding_average_speed
 from streamkit.sources.tables import read_table
 
 PERCENTS = {"p50": 50, "p85": 85, "p95": 95}
-# Hour buckets split each plate's scan, so a very frequent plate is spread
-# over many tasks.
-PLATE_BUCKET_SECONDS = 3600
-# Day buckets for per-monitor scans of distinct reading times.
-MONITOR_BUCKET_SECONDS = 86400
+# Rows per bucket of a per-key ordered scan: a plate or monitor with more
+# readings than this is scanned in several time slices, in parallel.
+SCAN_BUCKET_ROWS = 1_000_000
 TRANSITION_MAX_SECONDS = 1800
 TRIP_GAP_SECONDS = 1800
 
@@ -420,8 +423,8 @@ def camera_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods over 30 minutes between consecutive distinct reading times of a monitor."""
     times = materialize(readings_table(spark, tables_dir)
                         .select("monitor_id", "action_time").distinct())
-    scanned = with_previous(times, ["monitor_id"], ["action_time"], ["action_time"],
-                            F.floor(F.col("action_time") / MONITOR_BUCKET_SECONDS))
+    times = balanced_buckets(times, ["monitor_id"], "action_time", SCAN_BUCKET_ROWS)
+    scanned = with_previous(times, ["monitor_id"], ["action_time"], ["action_time"], "_bucket")
     gaps = scanned.where(F.col("action_time") - F.col("prev_action_time") > 1800)
     return gaps.select("monitor_id", F.col("prev_action_time").alias("gap_start"),
                        F.col("action_time").alias("gap_end"),
@@ -447,9 +450,9 @@ def car_transitions(readings: DataFrame) -> DataFrame:
     """
     r = materialize(distinct_readings(readings.where(known_plate()),
                                       "car", "monitor_id", "action_time"))
+    r = balanced_buckets(r, ["car"], "action_time", SCAN_BUCKET_ROWS)
     scanned = with_previous(r, ["car"], ["action_time", "reading_id"],
-                            ["monitor_id", "action_time"],
-                            F.floor(F.col("action_time") / PLATE_BUCKET_SECONDS))
+                            ["monitor_id", "action_time"], "_bucket")
     travel = F.col("action_time") - F.col("prev_action_time")
     moves = scanned.where((F.col("prev_monitor_id") != F.col("monitor_id"))
                           & (travel <= TRANSITION_MAX_SECONDS))
@@ -485,14 +488,14 @@ def car_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each car's readings cut into trips wherever 30 minutes pass without a reading."""
     r = distinct_readings(readings_table(spark, tables_dir).where(known_plate()),
                           "car", "monitor_id", "action_time", "speed")
-    r = materialize(r.withColumn("_hour", F.floor(F.col("action_time") / PLATE_BUCKET_SECONDS)))
+    r = balanced_buckets(materialize(r), ["car"], "action_time", SCAN_BUCKET_ROWS)
     order = ["action_time", "reading_id"]
-    scanned = with_previous(r, ["car"], order, ["action_time"], "_hour")
+    scanned = with_previous(r, ["car"], order, ["action_time"], "_bucket")
     starts = scanned.withColumn(
         "_start", F.when(F.col("prev_action_time").isNull()
                          | (F.col("action_time") - F.col("prev_action_time") > TRIP_GAP_SECONDS),
                          F.col("action_time")))
-    tripped = running_max(starts, ["car"], order, "_start", "_hour", out="trip_start")
+    tripped = running_max(starts, ["car"], order, "_start", "_bucket", out="trip_start")
     return tripped.groupBy("car", "trip_start").agg(
         F.max("action_time").alias("trip_end"),
         F.count(F.lit(1)).alias("readings"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamkit.operators.sequence import running_list, running_max
+from streamkit.operators.sequence import balanced_buckets, running_list, running_max
 from streamkit.sources.tables import read_table
 
-# Arrival-order scans are split into blocks of this many sequence numbers.
-SEQ_BUCKET = 1 << 16
+# Rows per bucket of a sensor's arrival-order scan: a sensor with more
+# readings than this is scanned in several sequence ranges, in parallel.
+SCAN_BUCKET_ROWS = 1_000_000
 FEVER_THRESHOLD = 38
 FEVER_MIN_COUNT = 3
 
@@ -18,14 +19,14 @@ def sensors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_readings")
 
 
-def _seq_bucket():
-    return F.floor(F.col("seq") / SEQ_BUCKET)
+def _bucketed(df: DataFrame) -> DataFrame:
+    return balanced_buckets(df, ["sensor_key"], "seq", SCAN_BUCKET_ROWS)
 
 
 def sensor_running_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every reading in arrival order, the sensor's largest value so far."""
-    s = sensors_table(spark, tables_dir).select("seq", "sensor_key", "value")
-    return running_max(s, ["sensor_key"], ["seq"], "value", _seq_bucket())
+    s = _bucketed(sensors_table(spark, tables_dir).select("seq", "sensor_key", "value"))
+    return running_max(s, ["sensor_key"], ["seq"], "value", "_bucket").drop("_bucket")
 
 
 def resumable_sensor_running_max(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +58,8 @@ def fever_history(readings: DataFrame, threshold: int = FEVER_THRESHOLD,
     ``min_count``-th on emits all the sensor's qualifying values so far, in
     arrival order.  Output grows quadratically per sensor, with no cap.
     """
-    hot = readings.where(F.col("value") > threshold).select("seq", "sensor_key", "value")
-    listed = running_list(hot, ["sensor_key"], ["seq"], "value", _seq_bucket())
+    hot = _bucketed(readings.where(F.col("value") > threshold).select("seq", "sensor_key", "value"))
+    listed = running_list(hot, ["sensor_key"], ["seq"], "value", "_bucket")
     return (listed.withColumn("history_size", F.size("history"))
             .where(F.col("history_size") >= min_count)
             .select("seq", "sensor_key", "history", "history_size"))
@@ -83,14 +84,14 @@ def sensor_fever_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor: readings above 38, the alerts and list entries the history job emits.
 
     The third qualifying ``seq`` is found from at most three candidates per
-    sensor and block of sequence numbers (a group limit before the shuffle),
-    so no sensor's full list is ever gathered.
+    sensor and scan bucket (a group limit before the shuffle), so no
+    sensor's full list is ever gathered.
     """
     hot = sensors_table(spark, tables_dir).where(F.col("value") > FEVER_THRESHOLD)
     k = FEVER_MIN_COUNT
-    first_k = (hot.withColumn("_b", _seq_bucket())
+    first_k = (_bucketed(hot)
                .withColumn("_r", F.row_number().over(
-                   Window.partitionBy("sensor_key", "_b").orderBy("seq")))
+                   Window.partitionBy("sensor_key", "_bucket").orderBy("seq")))
                .where(F.col("_r") <= k)
                .groupBy("sensor_key")
                .agg(F.sort_array(F.collect_list("seq")).alias("_first")))
