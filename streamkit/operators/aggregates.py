@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamkit.operators.limits import sized_broadcast
+from streamkit.operators.sequence import materialize
+
 
 def keyed_sum(df: DataFrame, keys: Sequence[str], value: Column | None = None,
               name: str = "total") -> DataFrame:
@@ -28,22 +31,42 @@ def keyed_max(df: DataFrame, keys: Sequence[str], value: str, numeric: bool = Fa
 
 
 def nearest_rank_percentiles(df: DataFrame, key: str, value: str,
-                             percents: dict[str, int]) -> DataFrame:
+                             percents: dict[str, int], partitions: int | None = None
+                             ) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``key``.
 
     With the n values sorted, the p-th percentile is the one at position
-    ceil(p * n / 100).  Rows are first counted per (key, value), so the
-    ordered scan runs over the distinct values of a key, not its rows; a
-    key with billions of readings but a few thousand distinct speeds sorts
-    a few thousand rows.  Output: ``key``, ``readings`` (n) and one column
-    per entry of ``percents``.
+    ceil(p * n / 100).  A distributed order statistic, bounded per task
+    whatever the skew or the number of distinct values:
+
+    1. count rows per (key, value), combined before the shuffle;
+    2. range-partition those counts by (key, value), so a key with many
+       values is spread over several partitions in sorted ranges, and write
+       them once (the partition of each row must not change between passes);
+    3. total each (key, partition): a table of at most keys + partitions
+       rows, whose running sums give every partition's starting rank;
+    4. rank values inside each (key, partition) only, and pick for each
+       percentile the first value whose rank reaches its position.
+
+    Output: ``key``, ``readings`` (n) and one column per entry of ``percents``.
     """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    upto = (Window.partitionBy(key).orderBy(value)
+    ranged = materialize(counts.repartitionByRange(parts, key, value)
+                         .withColumn("_pid", F.spark_partition_id()))
+    per_part = ranged.groupBy(key, "_pid").agg(F.sum("_n").alias("_pn"))
+    order = Window.partitionBy(key).orderBy("_pid")
+    starts = per_part.select(
+        key, "_pid",
+        F.coalesce(F.sum("_pn").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.sum("_pn").over(Window.partitionBy(key)).alias("_total"))
+    ranked = ranged.join(sized_broadcast(starts), [key, "_pid"])
+    upto = (Window.partitionBy(key, "_pid").orderBy(value)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = Window.partitionBy(key)
-    cum = counts.select(key, value, F.sum("_n").over(upto).alias("_cum"),
-                        F.sum("_n").over(whole).alias("_total"))
+    cum = ranked.select(key, value, "_total",
+                        (F.col("_before") + F.sum("_n").over(upto)).alias("_cum"))
     picks = [F.min(F.when(F.col("_cum") >= F.floor((F.col("_total") * p + 99) / 100),
                           F.col(value))).alias(name)
              for name, p in percents.items()]

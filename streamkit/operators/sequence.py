@@ -60,14 +60,15 @@ def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
     ``rows_per_bucket`` rows get equal-width slices of their range, about
     ``rows_per_bucket`` rows each when rows spread evenly over the range;
     all other keys get bucket 0.  The table of split keys has at most
-    (rows / rows_per_bucket) entries, so it is broadcast after a size check.
+    (rows / rows_per_bucket) entries; it is written once (so the counting
+    pass runs once) and broadcast after a size check.
     The bucket never decreases along ``order`` within a key.
     """
     stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"),
                                    F.max(order).alias("_hi"))
              .where(F.col("_n") > rows_per_bucket))
-    hot = stats.select(*keys, "_lo", ((F.col("_hi") - F.col("_lo") + 1) * rows_per_bucket
-                                      / F.col("_n")).alias("_width"))
+    hot = materialize(stats.select(*keys, "_lo", ((F.col("_hi") - F.col("_lo") + 1)
+                                                  * rows_per_bucket / F.col("_n")).alias("_width")))
     joined = df.join(sized_broadcast(hot), list(keys), "left")
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(order) - F.col("_lo")) / F.col("_width"))).cast("bigint")

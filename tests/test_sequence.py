@@ -50,3 +50,22 @@ def test_bucketed_scans_match_pandas(spark, seed, per_bucket):
     for row in want[want.v.notna() & (want.v > 38)].itertuples():
         seen.setdefault(row.k, []).append(int(row.v))
         assert lists[row.seq] == seen[row.k]
+
+
+def test_exact_percentiles_with_a_hot_key_and_many_values(spark):
+    from streamkit.operators.aggregates import nearest_rank_percentiles
+    rng = np.random.default_rng(7)
+    n = 5000
+    # Made-up data: one key holds most rows, all with distinct values.
+    keys = np.where(rng.random(n) < 0.7, "hot", rng.choice(["x", "y"], n))
+    vals = rng.normal(60, 15, n).round(6)
+    pdf = pd.DataFrame({"k": keys, "v": vals})
+    df = spark.createDataFrame(pdf, "k string, v double")
+    got = {r.k: r for r in nearest_rank_percentiles(df, "k", "v", {"p50": 50, "p95": 95},
+                                                     partitions=16).collect()}
+    for k, grp in pdf.groupby("k"):
+        v = np.sort(grp.v.to_numpy())
+        m = len(v)
+        assert got[k].readings == m
+        assert got[k].p50 == v[(50 * m + 99) // 100 - 1]
+        assert got[k].p95 == v[(95 * m + 99) // 100 - 1]
