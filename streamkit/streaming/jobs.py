@@ -182,3 +182,26 @@ def run_window_top_n(df: DataFrame, time: str, item: str, value: str, size: str,
     writer = (sums.writeStream.outputMode("append").foreachBatch(each)
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger, available_now)
+
+
+def run_split_ingest(raw: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+                     table: str, quarantine: str, checkpoint: str, trigger: str | None = None,
+                     available_now: bool = False) -> StreamingQuery:
+    """Ingest a topic into a typed table and a quarantine, exactly once per micro-batch.
+
+    ``split`` turns raw messages into (typed rows, quarantined rows), such as
+    :func:`streamkit.operators.ingest.ingest_json_readings`.  Each
+    micro-batch writes both outputs into its own ``batch_id=N`` folder,
+    replacing it, so a batch replayed after a failure rewrites the same
+    rows instead of adding them again; the checkpoint makes a restarted
+    query resume after the last finished batch.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good, bad = split(batch)
+        good.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = raw.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, available_now)
