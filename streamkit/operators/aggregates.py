@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamkit.operators.limits import sized_broadcast
 from streamkit.operators.sequence import materialize
+from streamkit.operators.windows import tumble
 
 
 def keyed_sum(df: DataFrame, keys: Sequence[str], value: Column | None = None,
@@ -92,3 +93,18 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank: str = "rank") ->
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def window_top_n(df: DataFrame, time: str, item: str, value: str, size: str, n: int,
+                 rank: str = "rn") -> DataFrame:
+    """Sum ``value`` per item and tumbling window, keep the first ``n`` items per window.
+
+    Items are numbered by sum descending, null sums last, ties by item
+    ascending.  For a stream use
+    :func:`streamkit.streaming.jobs.run_window_top_n`, which ranks each
+    window as it closes.
+    """
+    per = tumble(df, time, [item], [F.sum(value).cast("bigint").alias("cnt")], size)
+    ranked = top_n_per_group(per, ["window_start", "window_end"],
+                             [F.desc_nulls_last("cnt"), F.asc(item)], n, rank)
+    return ranked.withColumn(rank, F.col(rank).cast("int"))

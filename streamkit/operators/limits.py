@@ -39,6 +39,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
+def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], latest_by: Sequence[str],
+           columns: Sequence[str] | None = None, on_missing: str = "keep") -> DataFrame:
+    """Attach one dimension row per event: the row greatest in ``latest_by``.
+
+    Duplicate dimension rows never multiply events.  ``on_missing`` is
+    ``"keep"`` (unknown keys get nulls), ``"drop"`` (inner join) or
+    ``"fail"`` (stop the job on the first unknown key).
+    """
+    one = latest_per_key(dim, list(on), list(latest_by), columns)
+    if on_missing == "drop":
+        return df.join(sized_broadcast(one), list(on), "inner")
+    marked = one.withColumn("_found", F.lit(True))
+    out = df.join(sized_broadcast(marked), list(on), "left")
+    if on_missing == "fail":
+        out = out.where(F.coalesce(F.col("_found"),
+                                   F.raise_error(F.lit("event without a dimension row"))))
+    elif on_missing != "keep":
+        raise ValueError(f"on_missing must be keep, drop or fail, not {on_missing!r}")
+    return out.drop("_found")
+
+
 def current_limits(limits: DataFrame) -> DataFrame:
     """The current row of each monitor: highest version, then latest
     ``updated_at``, then greatest ``speed_limit`` (nulls lowest).

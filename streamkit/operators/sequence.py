@@ -154,3 +154,18 @@ def running_list(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     empty = F.array().cast(f"array<{d.schema[value].dataType.simpleString()}>")
     return joined.select(*df.columns,
                          F.concat(F.coalesce("_prior", empty), "_run").alias(out))
+
+
+def repeat_within(df: DataFrame, keys: Sequence[str], time: str, order: str, gap: int,
+                  rows_per_bucket: int = 1_000_000, flag: str = "_repeat") -> DataFrame:
+    """Add ``flag``: the row's time is within ``gap`` of the key's previous row.
+
+    "Previous" is in ``order`` (arrival order: an offset or sequence
+    number), the difference is absolute and inclusive, the key's first row
+    is never flagged, and every row becomes the next row's previous one.
+    """
+    bucketed = balanced_buckets(df, keys, order, rows_per_bucket)
+    scanned = with_previous(bucketed, keys, [order], [time], _B)
+    diff = F.abs(F.col(time) - F.col(f"prev_{time}"))
+    return scanned.withColumn(flag, F.coalesce(diff <= gap, F.lit(False))).drop(
+        _B, f"prev_{time}")

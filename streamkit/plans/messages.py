@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.functions.text import DECIMAL_TEXT, is_decimal_text
+from streamkit.functions.text import DECIMAL_TEXT
 from streamkit.functions.time import utc_date, utc_date_of_seconds
 from streamkit.operators.ingest import (
     ingest_json_readings,
@@ -17,8 +17,8 @@ from streamkit.operators.ingest import (
     with_json_object,
 )
 from streamkit.operators.joins import window_join
-from streamkit.operators.sequence import balanced_buckets, with_previous
-from streamkit.operators.speed import above_threshold, truncate_to_int
+from streamkit.operators.sequence import repeat_within
+from streamkit.operators.speed import above_threshold, above_threshold_text, truncate_to_int
 from streamkit.sources.tables import read_table
 
 # Rows per bucket of a plate's arrival-order scan: a plate with more lines
@@ -126,9 +126,7 @@ def text_speed_violation_filter(spark: SparkSession, tables_dir: str) -> DataFra
     typed = (m.where(F.col("_j").isNotNull())
              .select("msg_offset", field(F.col("_j"), "car").alias("car"),
                      field(F.col("_j"), "speed").alias("speed")))
-    passed = typed.where(is_decimal_text("speed")
-                         & (F.col("speed").try_cast("double") > F.lit(60.0)))
-    return passed.select("msg_offset", "car", "speed")
+    return above_threshold_text(typed, "speed", 60).select("msg_offset", "car", "speed")
 
 
 TEXT_SPEED_VIOLATION_FILTER_SQL = f"""
@@ -233,10 +231,8 @@ def flag_repeat_violations(violations: DataFrame,
     never a repeat.  Every line moves the plate's previous time on, and
     the violation text is not compared.
     """
-    bucketed = balanced_buckets(violations, ["car"], "msg_offset", SCAN_BUCKET_ROWS)
-    scanned = with_previous(bucketed, ["car"], ["msg_offset"], ["create_time"], "_bucket")
-    diff = F.abs(F.col("create_time") - F.col("prev_create_time"))
-    return scanned.withColumn("_repeat", F.coalesce(diff <= within_seconds, F.lit(False)))
+    return repeat_within(violations, ["car"], "create_time", "msg_offset", within_seconds,
+                         SCAN_BUCKET_ROWS)
 
 
 def _valid_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

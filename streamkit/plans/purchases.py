@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.functions.time import utc_date
-from streamkit.operators.aggregates import top_n_per_group
+from streamkit.operators.aggregates import top_n_per_group, window_top_n
 from streamkit.operators.windows import (
     cumulate_totals,
     hop,
@@ -108,7 +108,7 @@ GROUP BY ends.username, ends.d, ends.k
 
 def _distinct_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = purchases_table(spark, tables_dir).select("purchase_id", "username", "price", "event_time")
-    return p.dropDuplicates(["purchase_id"]).where(F.col("event_time").isNotNull())
+    return p.where(F.col("event_time").isNotNull()).distinct()
 
 
 def purchase_user_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,12 +162,9 @@ def hourly_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Ties go to the lower page id and null sums rank last.
     """
     c = read_table(spark, tables_dir, "page_clicks").where(F.col("page_id").isNotNull())
-    per_page = tumble(with_event_time(c, "ts"), "event_time", ["page_id"],
-                      [F.sum("clicks").cast("bigint").alias("cnt")], "1 hour")
-    ranked = top_n_per_group(per_page, ["window_start", "window_end"],
-                             [F.desc_nulls_last("cnt"), F.asc("page_id")], 2, rank="rn")
-    return ranked.select("page_id", "cnt", F.col("rn").cast("int").alias("rn"),
-                         "window_start", "window_end")
+    ranked = window_top_n(with_event_time(c, "ts"), "event_time", "page_id", "clicks",
+                          "1 hour", 2)
+    return ranked.select("page_id", "cnt", "rn", "window_start", "window_end")
 
 
 HOURLY_TOP_PAGES_SQL = """

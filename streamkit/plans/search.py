@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.functions.text import normalise_term, split_dropping_trailing
+from streamkit.functions.text import normalise_term
 from streamkit.functions.time import utc_date
 from streamkit.operators.aggregates import top_n_per_group
 from streamkit.operators.joins import tagged_union
+from streamkit.operators.text import tokenize, word_count
 from streamkit.operators.windows import hop, report_line, ts_text, tumble, with_event_time
 from streamkit.sources.tables import read_table
 
@@ -17,23 +18,6 @@ def search_terms_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_terms")
 
 
-def tokenize(df: DataFrame, text: str = "value", sep: str = " ") -> DataFrame:
-    """One row per token of ``text``: ``position`` (from 0) and ``token``.
-
-    Splits on every single ``sep``; trailing empty tokens are dropped,
-    leading and inner ones kept, case and punctuation untouched.  Null text
-    gives no rows.
-    """
-    return df.select("*", F.posexplode(split_dropping_trailing(text, sep))
-                     .alias("position", "token"))
-
-
-def word_count(df: DataFrame, text: str = "value", sep: str = " ") -> DataFrame:
-    """Occurrences of each word over all rows (repeated rows count every time)."""
-    words = df.select(F.explode(split_dropping_trailing(text, sep)).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-
-
 def word_count_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each space-separated word of all search messages with its total count."""
     return word_count(search_terms_table(spark, tables_dir))

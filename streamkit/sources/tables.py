@@ -30,6 +30,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def from_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A bounded table of literal rows with an explicit schema (for small inputs and tests)."""
+    return spark.createDataFrame(rows, schema)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

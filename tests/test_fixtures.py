@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import split_dropping_trailing
@@ -200,3 +202,28 @@ def test_tagged_union_and_route(spark):
     parts = route(merged, {"word": "word", "number": "number"})
     assert merged.count() == 11
     assert parts["word"].count() == 4 and parts["number"].count() == 7
+
+
+def test_generic_lookup_repeat_and_text_threshold(spark):
+    from streamkit.operators.limits import lookup
+    from streamkit.operators.sequence import repeat_within
+    from streamkit.operators.speed import above_threshold_text
+
+    dim = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("a", 2, 20)],
+                                "k string, version int, lim int")
+    ev = spark.createDataFrame([("a",), ("b",)], "k string")
+    kept = lookup(ev, dim, ["k"], ["version"])
+    assert sorted((r.k, r.lim) for r in kept.collect()) == [("a", 20), ("b", None)]
+    assert lookup(ev, dim, ["k"], ["version"], on_missing="drop").count() == 1
+    with pytest.raises(Exception):
+        lookup(ev, dim, ["k"], ["version"], on_missing="fail").collect()
+
+    lines = spark.createDataFrame([(i, "p", t) for i, t in enumerate([10, 15, 21, 18, 18])],
+                                  "off long, car string, t long")
+    flagged = repeat_within(lines, ["car"], "t", "off", 5, rows_per_bucket=2)
+    assert sorted(r.off for r in flagged.where("_repeat").collect()) == [1, 3, 4]
+
+    speeds = spark.createDataFrame([(s,) for s in ["100", "60.5", "60", "9", "x", None, "+61"]],
+                                   "speed string")
+    assert sorted(r.speed for r in above_threshold_text(speeds, "speed").collect()) == \
+        ["+61", "100", "60.5"]
