@@ -20,41 +20,48 @@ def _settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_rounds: int = 500) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)``.
 
     rank(v) = (1 - d) / M + d * (sum over u->v of rank(u) * w(u, v) / out(u)
     + mass of nodes without out-edges / M), with M the node count; ranks
     sum to 1.  Iterates until the largest relative change of a rank falls
-    below ``tol``.  Output: ``node``, ``rank``.
+    below ``tol``; the distance to the fixed point is then below about
+    ``tol * d / (1 - d)``.  Each round is one join-and-aggregate over the
+    edges (written out) and one pass comparing it with the previous round,
+    which also yields the next round's mass of nodes without out-edges.
+    Output: ``node``, ``rank``.
     """
     spark = edges.sparkSession
-    nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct()).cache()
-    m = nodes.count()
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    nodes = _settle(
+        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
+        .distinct().join(out_w.withColumnRenamed("src", "node"), "node", "left")
+        .select("node", F.col("_out").isNull().alias("_dangling")))
+    m, dangling = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("_dangling"), 1))).first()
     if m == 0:
         return spark.createDataFrame([], "node string, rank double")
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = (edges.join(out_w, "src")
-            .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))).cache()
-    ranks = nodes.select("node", F.lit(1.0 / m).alias("rank"))
+    norm = _settle(edges.join(out_w, "src")
+                   .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p")))
+    ranks = nodes.select("node", "_dangling", F.lit(1.0 / m).alias("rank"))
+    mass = dangling / m
     for _ in range(max_rounds):
         contrib = (norm.join(ranks, norm["src"] == ranks["node"])
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_p")).alias("_c")))
-        raw = (nodes.join(contrib, nodes["node"] == contrib["dst"], "left")
-                    .select("node", (F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("_raw"))
-               ).cache()
-        # Teleport plus dangling mass, spread evenly: whatever keeps the total at 1.
-        spread = (1.0 - (raw.agg(F.sum("_raw")).first()[0] or 0.0)) / m
-        new = _settle(raw.select("node", (F.col("_raw") + F.lit(spread)).alias("rank")))
-        change = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0])
-        raw.unpersist()
+        base = (1.0 - damping) / m + damping * mass / m
+        new = _settle(nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
+            "node", "_dangling",
+            (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("rank")))
+        change, mass = (new.join(ranks.select("node", F.col("rank").alias("_old")), "node")
+                        .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")),
+                             F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))),
+                                        F.lit(0.0)))
+                        .first())
         ranks = new
         if change is not None and change < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
