@@ -18,7 +18,7 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Decimal text that may also carry an exponent, such as "3e1".
 NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A well-formed plate: one non-ASCII letter, one of A-Z, five of A-Z or 0-9.
-PLATE_TEXT = r"^[^\x00-\x7F][A-Z][A-Z0-9]{5}$"
+PLATE_TEXT = r"^[\p{L}&&[^\x00-\x7F]][A-Z][A-Z0-9]{5}$"
 
 
 def _col(c: Column | str) -> Column:

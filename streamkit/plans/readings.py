@@ -409,7 +409,8 @@ SELECT CAST(arrival_time AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) FILTER (WHERE speed < 0 OR speed >= 300) AS fault_speed,
        count(*) FILTER (WHERE car IS NULL) AS null_car,
        count(*) FILTER (WHERE car IS NOT NULL AND NOT (
-           length(car) = 7 AND regexp_matches(car, '^[^\x00-\x7F][A-Z][A-Z0-9]{5}$'))) AS bad_plate,
+           regexp_matches(car, '^\p{L}[A-Z][A-Z0-9]{5}$')
+           AND NOT regexp_matches(car, '^[\x00-\x7F]'))) AS bad_plate,
        count(*) FILTER (WHERE k.known IS NULL) AS unknown_monitor,
        count(*) FILTER (WHERE epoch_us(arrival_time) - action_time * 1000000 > 60000000) AS late
 FROM speed_readings r LEFT JOIN k USING (monitor_id)

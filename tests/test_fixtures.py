@@ -227,3 +227,13 @@ def test_generic_lookup_repeat_and_text_threshold(spark):
                                    "speed string")
     assert sorted(r.speed for r in above_threshold_text(speeds, "speed").collect()) == \
         ["+61", "100", "60.5"]
+
+
+def test_plate_pattern(spark):
+    from streamkit.functions.text import is_plate
+    # Made-up plates: well formed, lower case, a non-letter first, too long, padded.
+    plates = ["豫A12345", "豫a12345", "·A12345", "豫A123456", " 豫A12345", "AA12345", "豫AB1C2D"]
+    df = spark.createDataFrame([(p,) for p in plates], "car string")
+    got = {r.car: r.ok for r in df.select("car", is_plate("car").alias("ok")).collect()}
+    assert got == {"豫A12345": True, "豫a12345": False, "·A12345": False, "豫A123456": False,
+                   " 豫A12345": False, "AA12345": False, "豫AB1C2D": True}
