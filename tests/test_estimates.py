@@ -114,15 +114,20 @@ def test_risk_model_ranks_held_out_readings(spark, sf001):
     assert auc > 0.6
 
 
-def test_forecast_beats_a_flat_guess_on_a_held_out_day(spark, sf001):
+def test_forecast_beats_naive_forecasts_on_a_held_out_day(spark, sf001):
     from streamkit.operators.models import hourly_volume_forecast
     hourly = learning.hourly_readings(spark, sf001).cache()
     last = hourly.agg({"day": "max"}).first()[0]
     fc = hourly_volume_forecast(hourly, "monitor_id", last).toPandas()
-    actual = hourly.where(f"day = {last}").toPandas()
-    m = fc.merge(actual, on=["monitor_id", "hod"], how="outer").fillna(0)
-    flat = m.groupby("monitor_id").readings.transform("mean").mean()
-    assert (m.forecast_readings - m.readings).abs().mean() < (m.readings - flat).abs().mean()
+    assert (fc.groupby("monitor_id").hod.nunique() == 24).all()
+    actual = hourly.where(f"day = {last}").toPandas()[["monitor_id", "hod", "readings"]]
+    yesterday = (hourly.where(f"day = {last - 1}").toPandas()[["monitor_id", "hod", "readings"]]
+                 .rename(columns={"readings": "prev"}))
+    m = (fc.merge(actual, on=["monitor_id", "hod"], how="outer")
+         .merge(yesterday, on=["monitor_id", "hod"], how="left").fillna(0))
+    err = ((m.forecast_readings - m.readings) ** 2).mean()
+    assert err < ((m.prev - m.readings) ** 2).mean()
+    assert err < (m.readings ** 2).mean()
     nxt = learning.monitor_volume_forecast(spark, sf001).toPandas()
     assert len(nxt) > 0 and (nxt.forecast_readings >= 0).all()
 
