@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -205,3 +205,50 @@ def run_split_ingest(raw: DataFrame, split: Callable[[DataFrame], tuple[DataFram
 
     writer = raw.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, available_now)
+
+
+def run_late_split(rows: DataFrame, event_us: Column, delay_seconds: int, on_time: str,
+                   late: str, checkpoint: str, trigger: str | None = None,
+                   available_now: bool = False) -> StreamingQuery:
+    """Divert rows that arrive behind the watermark to a side table, live.
+
+    The watermark follows Spark's rule: after each micro-batch it becomes
+    the largest event time seen so far minus ``delay_seconds``, and it
+    applies to the next micro-batch.  A row at or behind it, which a
+    windowed aggregation would drop, is written to ``late`` instead of
+    ``on_time``.  The largest event time per finished batch is kept in a
+    small table beside the checkpoint, and each batch's outputs go to their
+    own ``batch_id=N`` folders, so a restart resumes with the same
+    watermark and a replayed batch rewrites the same rows.
+    """
+    marks = f"{checkpoint.rstrip('/')}/watermarks"
+    schema = "max_event_us long, batch_id long"
+    # An empty table to start from; appending nothing keeps an existing one.
+    rows.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(
+        "batch_id").parquet(marks)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table = spark.read.schema(schema).parquet(marks)
+        # Each batch's row holds the running maximum, so the previous batch's
+        # row is enough; the whole table is read only if that row is missing.
+        prev = table.where(F.col("batch_id") == batch_id - 1).agg(
+            F.max("max_event_us"), F.count(F.lit(1))).first()
+        top = prev[0] if prev[1] else (table.where(F.col("batch_id") < batch_id)
+                                       .agg(F.max("max_event_us")).first()[0])
+        mark = None if top is None else top - delay_seconds * 1_000_000
+        batch = batch.withColumn("_ev", event_us).persist()
+        behind = F.lit(False) if mark is None else F.coalesce(F.col("_ev") <= mark, F.lit(False))
+        batch.where(~behind).drop("_ev").write.mode("overwrite").parquet(
+            f"{on_time}/batch_id={batch_id}")
+        (batch.where(behind).drop("_ev")
+         .withColumn("watermark", F.timestamp_micros(F.lit(mark)))
+         .write.mode("overwrite").parquet(f"{late}/batch_id={batch_id}"))
+        seen = batch.agg(F.max("_ev")).first()[0]
+        newest = seen if top is None else (top if seen is None else max(top, seen))
+        spark.createDataFrame([(newest,)], "max_event_us long").write.mode("overwrite").parquet(
+            f"{marks}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, available_now)

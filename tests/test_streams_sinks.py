@@ -123,3 +123,37 @@ def test_console_prints_a_table(spark, capsys):
     write_console(spark.createDataFrame([(1, "a")], "n int, s string"))
     printed = capsys.readouterr().out.split()
     assert "|n" in printed and "|1" in printed
+
+
+def test_late_split_matches_a_replay_and_resumes(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    table = sorted_table(sf0001, "speed_readings", "arrival_time")
+    chunks, delay = 6, 600
+    size = -(-table.num_rows // chunks)
+    write_chunks(table.slice(0, 3 * size), src, 3)
+    on_time, late, ckpt = (os.path.join(scratch_dir, n) for n in ("on", "late", "ckpt"))
+
+    def run():
+        stream = (spark.readStream.schema(SCHEMAS["speed_readings"])
+                  .option("maxFilesPerTrigger", 1).parquet(src))
+        jobs.run_late_split(stream, F.col("action_time") * 1_000_000, delay, on_time, late,
+                            ckpt, available_now=True).awaitTermination()
+
+    run()
+    later = table.slice(3 * size)
+    for i in range(3):
+        write_chunks(later.slice(i * size, size), src, 1, start_time=1_800_000_000.0 + i,
+                     prefix=f"later{i}")
+    run()
+    # Plain replay: one micro-batch per file, watermark from earlier batches only.
+    ids, times = table["reading_id"].to_pylist(), table["action_time"].to_pylist()
+    top, want_late = None, set()
+    for b in range(chunks):
+        part = range(b * size, min((b + 1) * size, table.num_rows))
+        mark = None if top is None else top - delay
+        want_late |= {ids[i] for i in part if mark is not None and times[i] <= mark}
+        batch_top = max(times[i] for i in part)
+        top = batch_top if top is None else max(top, batch_top)
+    late_rows = spark.read.parquet(late)
+    assert {r.reading_id for r in late_rows.collect()} == want_late and len(want_late) > 0
+    assert spark.read.parquet(on_time).count() + late_rows.count() == table.num_rows
