@@ -31,7 +31,7 @@ from streamkit.streaming.stateful import (
     RunningMaxProcessor,
 )
 
-# The reference interval at which a resumable job saves its state.
+# How often a resumable job saves its state.
 STATE_SAVE_INTERVAL = "5 seconds"
 
 
