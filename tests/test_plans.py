@@ -4,7 +4,6 @@ no row-at-a-time Python, and no unpartitioned window over unbounded input."""
 from __future__ import annotations
 
 import inspect
-import re
 
 import pytest
 
@@ -20,6 +19,34 @@ BOUNDED_GLOBAL_WINDOW = {"top_speeding_cars", "late_aware_window_emission",
 ARROW_PYTHON = {"top_search_terms_daily", "frequent_plates_approx"}
 
 
+def _global_windows(plan: str) -> list[str]:
+    """Window operators without a partition list.
+
+    Spark prints ``Window [exprs], [partition], [order]`` and leaves out
+    an empty list, so one list, or two whose second sorts (ASC or DESC),
+    means the window has no partition.
+    """
+    found = []
+    for line in plan.splitlines():
+        at = line.find("Window [")
+        if at < 0:
+            continue
+        groups, depth, current, text = [], 0, "", line[at + len("Window "):]
+        for ch in text:
+            if ch == "[":
+                depth += 1
+            if depth > 0:
+                current += ch
+            if ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups.append(current)
+                    current = ""
+        if len(groups) == 1 or (len(groups) == 2 and (" ASC" in groups[1] or " DESC" in groups[1])):
+            found.append(line)
+    return found
+
+
 def _jobs():
     out = []
     for mod in MODULES:
@@ -40,9 +67,11 @@ def test_plan_shape(spark, sf0001, job):
     if job.__name__ not in ARROW_PYTHON:
         assert "ArrowEvalPython" not in plan and "MapInPandas" not in plan
     if job.__name__ not in BOUNDED_GLOBAL_WINDOW:
-        assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), plan
+        assert not _global_windows(plan), plan
 
 
 def test_the_window_check_sees_a_global_window(spark, sf0001):
     plan = limits.top_speeding_cars(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"Window \[[^\n]*\], \[\], \[", plan)
+    assert _global_windows(plan)
+    plan = purchases.hourly_top_pages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window [" in plan and not _global_windows(plan)
