@@ -62,3 +62,32 @@ def test_a_late_order_counts_only_while_its_window_is_open(spark, scratch_dir):
                        on_time + [(10, t("2023-08-31T15:12:00"), 0), late, closer],
                        "0 seconds", ["user_id", "create_time", "money"], "user_id")
     assert got[(10, "15:00")] == 90
+
+
+def test_replay_model_matches_a_real_stream(spark, sf0001, scratch_dir):
+    import pyarrow.compute as pc
+
+    from streamkit.plans.lateness import late_aware_window_emission
+    from tests.streams import sorted_table
+
+    day = 86400
+    table = sorted_table(sf0001, "purchase_events", "arrival_time")
+    table = table.filter(pc.is_valid(table["event_time"]))
+    arrival_day = pc.divide(pc.cast(table["arrival_time"], pa.int64()), day * 1_000_000)
+    folder = os.path.join(scratch_dir, "by_day")
+    for i, d in enumerate(sorted(set(arrival_day.to_pylist()))):
+        part = table.filter(pc.equal(arrival_day, d))
+        write_chunks(part, folder, 1, start_time=1_700_000_000.0 + i, prefix=f"day{i:03d}")
+    stream = (spark.readStream.schema("purchase_id BIGINT, username STRING, price INT, "
+                                      "event_time TIMESTAMP, arrival_time TIMESTAMP")
+              .option("maxFilesPerTrigger", 1).parquet(folder))
+    sums = tumble(with_event_time(stream, "event_time", "1 minute"), "event_time", ["username"],
+                  [F.sum("price").cast("bigint").alias("total_price")], "10 minutes")
+    q = (sums.writeStream.format("memory").queryName("emitted").outputMode("append")
+         .option("checkpointLocation", folder + "_ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    live = {(r.username, r.window_start): r.total_price for r in spark.table("emitted").collect()}
+    replay = late_aware_window_emission(spark, sf0001, delay_seconds=60, trigger_seconds=day)
+    emitted = {(r.username, r.window_start): r.total_price
+               for r in replay.where(F.col("emitted_at").isNotNull()).collect()}
+    assert len(live) > 0 and live == emitted
