@@ -47,5 +47,25 @@ def floor_ts(ts: Column | str, step_seconds: int) -> Column:
 
 
 def utc_text(ts: Column | str, fmt: str = REPORT_FORMAT) -> Column:
-    """Render a timestamp as UTC wall-clock text in any session zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)
+    """Render a timestamp as UTC wall-clock text in any session zone.
+
+    The report format is built from epoch arithmetic (the date from the day
+    number, the time from the seconds of the day), so no zone offset and no
+    daylight-saving change is ever involved.  Other formats shift by the
+    session zone's offset, which is exact away from its daylight-saving
+    changes.
+    """
+    c = _col(ts)
+    if fmt == REPORT_FORMAT:
+        secs = F.floor(F.unix_micros(c) / F.lit(1_000_000))
+        in_day = F.pmod(secs, F.lit(86400))
+
+        def two(x: Column) -> Column:
+            return F.lpad(x.cast("string"), 2, "0")
+
+        return F.when(c.isNotNull(), F.concat(
+            F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int")).cast("string"),
+            F.lit(" "), two(F.floor(in_day / 3600)), F.lit(":"),
+            two(F.floor(F.pmod(in_day, F.lit(3600)) / 60)), F.lit(":"),
+            two(F.pmod(in_day, F.lit(60)))))
+    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), fmt)
