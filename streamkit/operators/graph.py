@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.operators.sequence import materialize
+
 
 def _settle(df: DataFrame) -> DataFrame:
     """Materialise a round's result and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,

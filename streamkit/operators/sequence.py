@@ -34,20 +34,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamkit.operators.limits import sized_broadcast
+from streamkit.session import shared_dir
 
 _B = "_bucket"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
+    """Compute ``df`` once and let later passes read the result.
 
-    Later passes read the written rows instead of recomputing their plan,
-    and the lineage is cut, so a lost executor does not replay it.
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    written there and the lineage is cut, so a lost executor does not
+    replay it.  Without one the rows are persisted in executor memory and
+    disk instead; a lost block is then recomputed from the lineage.
     """
+    try:
+        shared_dir(df.sparkSession)
+    except RuntimeError:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     return df.checkpoint(eager=True)
 
 
