@@ -79,6 +79,8 @@ def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
              .where(F.col("_n") > rows_per_bucket))
     hot = materialize(stats.select(*keys, "_lo", ((F.col("_hi") - F.col("_lo") + 1)
                                                   * rows_per_bucket / F.col("_n")).alias("_width")))
+    if hot.isEmpty():
+        return df.withColumn(name, F.lit(0).cast("bigint"))
     joined = df.join(sized_broadcast(hot), list(keys), "left")
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(order) - F.col("_lo")) / F.col("_width"))).cast("bigint")
