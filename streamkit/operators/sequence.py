@@ -61,18 +61,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Most rounds of re-slicing for bursts inside a hot key's range.
+MAX_SLICE_ROUNDS = 8
+
+
 def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
                      rows_per_bucket: int = 1_000_000, name: str = _B) -> DataFrame:
     """Add ``name``, a bucket that splits only the keys with many rows.
 
     One aggregate counts each key's rows and range of ``order`` (numeric:
     epoch seconds, offsets, sequence numbers).  Keys with more than
-    ``rows_per_bucket`` rows get equal-width slices of their range, about
-    ``rows_per_bucket`` rows each when rows spread evenly over the range;
-    all other keys get bucket 0.  The table of split keys has at most
-    (rows / rows_per_bucket) entries; it is written once (so the counting
-    pass runs once) and broadcast after a size check.
-    The bucket never decreases along ``order`` within a key.
+    ``rows_per_bucket`` rows get equal-width slices of their range; all
+    other keys keep one bucket.  Rows may still crowd into one slice (a
+    burst), so each round counts the rows per slice of the hot keys and
+    cuts every slice over twice the budget again, across its own range,
+    into slices sized to its count, until none is over it, its rows share
+    one ``order`` value, or ``MAX_SLICE_ROUNDS`` rounds have run.  The
+    bucket is the path of slice numbers (an array, compared element by
+    element), so it never decreases along ``order`` within a key.  Each
+    table of slices to cut has at most (rows / rows_per_bucket) entries; it
+    is written once and broadcast after a size check.
     """
     stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"),
                                    F.max(order).alias("_hi"))
@@ -80,11 +88,29 @@ def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
     hot = materialize(stats.select(*keys, "_lo", ((F.col("_hi") - F.col("_lo") + 1)
                                                   * rows_per_bucket / F.col("_n")).alias("_width")))
     if hot.isEmpty():
-        return df.withColumn(name, F.lit(0).cast("bigint"))
-    joined = df.join(sized_broadcast(hot), list(keys), "left")
-    bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col(order) - F.col("_lo")) / F.col("_width"))).cast("bigint")
-    return joined.withColumn(name, bucket).select(*df.columns, name)
+        return df.withColumn(name, F.array(F.lit(0).cast("bigint")))
+    rows = df.join(sized_broadcast(hot), list(keys), "left")
+    first = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint")
+    rows = rows.select(*df.columns, F.col("_width").isNotNull().alias("_hot"),
+                       F.array(F.coalesce(first, F.lit(0).cast("bigint"))).alias("_path"))
+    for _ in range(MAX_SLICE_ROUNDS):
+        crowded = materialize(
+            rows.where("_hot").groupBy(*keys, "_path")
+            .agg(F.count(F.lit(1)).alias("_c"), F.min(order).alias("_a"),
+                 F.max(order).alias("_z"))
+            .where((F.col("_c") > 2 * rows_per_bucket) & (F.col("_z") > F.col("_a")))
+            .select(*keys, "_path", "_a",
+                    ((F.col("_z") - F.col("_a") + 1) * rows_per_bucket / F.col("_c"))
+                    .alias("_w")))
+        if crowded.isEmpty():
+            break
+        rows = rows.join(sized_broadcast(crowded), [*keys, "_path"], "left")
+        deeper = F.concat("_path", F.array(
+            F.floor((F.col(order) - F.col("_a")) / F.col("_w")).cast("bigint")))
+        rows = rows.select(*df.columns, "_hot",
+                           F.when(F.col("_w").isNotNull(), deeper).otherwise(F.col("_path"))
+                           .alias("_path"))
+    return rows.select(*df.columns, F.col("_path").alias(name))
 
 
 def _with_bucket(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str]:

@@ -72,3 +72,23 @@ def test_exact_percentiles_with_a_hot_key_and_many_values(spark):
             assert got[k].readings == m
             assert got[k].p50 == v[(50 * m + 99) // 100 - 1]
             assert got[k].p95 == v[(95 * m + 99) // 100 - 1]
+
+
+def test_bursts_inside_a_hot_key_are_split(spark):
+    rng = np.random.default_rng(11)
+    # Made-up times: one key spans a long range, but most of its rows fall in one short burst.
+    spread = rng.integers(0, 1_000_000, 400)
+    burst = rng.integers(500_000, 500_100, 1600)
+    pdf = pd.DataFrame({"k": ["hot"] * 2000 + ["cold"] * 50,
+                        "t": np.concatenate([spread, burst, rng.integers(0, 10, 50)]).astype("int64"),
+                        "seq": np.arange(2050, dtype="int64"),
+                        "v": pd.array(rng.integers(30, 45, 2050), dtype="Int64")})
+    df = spark.createDataFrame(pdf, "k string, t long, seq long, v int")
+    b = balanced_buckets(df, ["k"], "t", 100)
+    sizes = [r["count"] for r in b.groupBy("k", "_bucket").count().collect()]
+    assert max(sizes) <= 400
+    want = pdf.sort_values(["t", "seq"])
+    want["prev"] = want.groupby("k")["v"].shift(1)
+    got = {r.seq: r.prev_v for r in with_previous(b, ["k"], ["t", "seq"], ["v"], "_bucket").collect()}
+    for row in want.itertuples():
+        assert got[row.seq] == (None if pd.isna(row.prev) else row.prev)
