@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamkit.functions.time import floor_seconds, utc_date_of_seconds
@@ -12,6 +12,7 @@ from streamkit.operators.limits import (
     current_limits,
     over_limit,
     sized_broadcast,
+    validity_intervals,
     with_current_limit,
 )
 from streamkit.operators.windows import hop, with_event_time
@@ -281,3 +282,86 @@ SELECT w.monitor_id, to_timestamp(w.w * 300) AS window_start,
 FROM w JOIN cur c USING (monitor_id)
 WHERE c.speed_limit IS NOT NULL AND car_count >= 5 AND avg_speed < 0.5 * c.speed_limit
 """
+
+
+CHANGE_WINDOW_SECONDS = 86400
+
+
+def limit_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each limit change, traffic in the 24 hours before and after it.
+
+    A change is a version of a monitor's limit that replaces an earlier one
+    (same-time rows collapse to the highest version, then the greatest
+    limit).  Readings, counted once, are compared in the day before the
+    change and the day after it: volume, mean speed, and the share over 110
+    % of the limit in force (the old limit before, the new one after), so a
+    team can see whether a change moved speeds.  Only changes with at least
+    one reading on either side appear; a side without readings has null
+    mean and share.  The changes table is small (one row
+    per limit version) and is broadcast after a size check; each reading is
+    matched to it by monitor and a time range.
+    """
+    iv = validity_intervals(limits_table(spark, tables_dir))
+    w = Window.partitionBy("monitor_id").orderBy("valid_from")
+    changes = (iv.select("monitor_id", "version", F.col("valid_from").alias("changed_at"),
+                         F.lag("speed_limit").over(w).alias("old_limit"),
+                         F.col("speed_limit").alias("new_limit"),
+                         F.lag("valid_from").over(w).alias("_prev"))
+               .where(F.col("_prev").isNotNull()).drop("_prev")
+               .withColumn("_at", F.unix_seconds("changed_at")))
+    r = (readings_table(spark, tables_dir).select("reading_id", "monitor_id", "action_time",
+                                                  "speed")
+         .where(F.col("speed").isNotNull()))
+    c = sized_broadcast(changes).alias("c")
+    cond = ((r["monitor_id"] == F.col("c.monitor_id"))
+            & (r["action_time"] >= F.col("c._at") - CHANGE_WINDOW_SECONDS)
+            & (r["action_time"] < F.col("c._at") + CHANGE_WINDOW_SECONDS))
+    # The join is a broadcast, so copies are dropped only among readings near a change.
+    j = r.join(c, cond).select(
+        "reading_id", F.col("c.monitor_id").alias("monitor_id"), "version", "changed_at",
+        "old_limit", "new_limit", "speed",
+        (F.col("action_time") >= F.col("_at")).alias("_after")).distinct()
+    before, after = ~F.col("_after"), F.col("_after")
+
+    def share(side, limit):
+        return F.try_divide(F.count(F.when(side & over_limit(F.col("speed"), F.col(limit)), 1)),
+                            F.count(F.when(side, 1)))
+
+    return j.groupBy("monitor_id", "version", "changed_at", "old_limit", "new_limit").agg(
+        F.count(F.when(before, 1)).alias("readings_before"),
+        F.count(F.when(after, 1)).alias("readings_after"),
+        F.avg(F.when(before, F.col("speed"))).alias("avg_speed_before"),
+        F.avg(F.when(after, F.col("speed"))).alias("avg_speed_after"),
+        share(before, "old_limit").alias("over_share_before"),
+        share(after, "new_limit").alias("over_share_after"))
+
+
+LIMIT_CHANGE_IMPACT_SQL = """
+WITH v AS (
+  SELECT monitor_id, updated_at, speed_limit, version FROM (
+    SELECT *, row_number() OVER (PARTITION BY monitor_id, updated_at
+                                 ORDER BY version DESC, speed_limit DESC NULLS LAST) AS rn
+    FROM monitor_limits) WHERE rn = 1),
+c AS (
+  SELECT monitor_id, version, updated_at AS changed_at, new_limit, old_limit,
+         epoch(updated_at) AS at FROM (
+    SELECT monitor_id, version, updated_at, speed_limit AS new_limit,
+           lag(speed_limit) OVER w AS old_limit, lag(updated_at) OVER w AS prev
+    FROM v WINDOW w AS (PARTITION BY monitor_id ORDER BY updated_at))
+  WHERE prev IS NOT NULL),
+r AS (SELECT DISTINCT reading_id, monitor_id, action_time, speed FROM speed_readings
+      WHERE speed IS NOT NULL),
+j AS (SELECT c.*, r.speed, r.action_time >= c.at AS after FROM r JOIN c
+      ON r.monitor_id = c.monitor_id AND r.action_time >= c.at - 86400
+         AND r.action_time < c.at + 86400)
+SELECT monitor_id, version, changed_at, old_limit, new_limit,
+       count(*) FILTER (WHERE NOT after) AS readings_before,
+       count(*) FILTER (WHERE after) AS readings_after,
+       avg(speed) FILTER (WHERE NOT after) AS avg_speed_before,
+       avg(speed) FILTER (WHERE after) AS avg_speed_after,
+       count(*) FILTER (WHERE NOT after AND CAST(old_limit AS DOUBLE) * 1.1::DOUBLE < speed)
+         / count(*) FILTER (WHERE NOT after) AS over_share_before,
+       count(*) FILTER (WHERE after AND CAST(new_limit AS DOUBLE) * 1.1::DOUBLE < speed)
+         / count(*) FILTER (WHERE after) AS over_share_after
+FROM j GROUP BY ALL
+"""
