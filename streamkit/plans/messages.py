@@ -16,7 +16,7 @@ from streamkit.operators.ingest import (
     violation_line_outcome,
     with_json_object,
 )
-from streamkit.operators.joins import window_join
+from streamkit.operators.joins import tumbling_start, window_join
 from streamkit.operators.sequence import repeat_within
 from streamkit.operators.speed import above_threshold, above_threshold_text, truncate_to_int
 from streamkit.sources.tables import read_table
@@ -343,3 +343,41 @@ r AS (SELECT msg_offset, car, violation,
 SELECT l.car, make_timestamptz(l.ws) AS window_start, l.reading_id, r.msg_offset, r.violation
 FROM l JOIN r ON l.car = r.car AND l.ws = r.ws
 """
+
+
+def violation_reading_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of arrival, how many violation lines a camera reading confirms.
+
+    A valid line with a plate is confirmed when a reading of the same plate
+    arrives in the same 10-second window (offset by 5 s) as the window join
+    pairs them.  A semi-join on (plate, window) keeps each line once, however
+    many readings match.  Output: ``day``, ``lines``, ``confirmed``,
+    ``share``.
+    """
+    plate = F.col("car").isNotNull() & (F.col("car") != "")
+    lines = (_valid_violations(spark, tables_dir).where(plate)
+             .withColumn("window_start", tumbling_start("msg_time", 10, 5)))
+    readings = (read_table(spark, tables_dir, "speed_readings").where(plate)
+                .select("car", tumbling_start("arrival_time", 10, 5).alias("window_start"))
+                .distinct())
+    confirmed = lines.join(readings, ["car", "window_start"], "left_semi").select(
+        "msg_offset", F.lit(True).alias("_hit"))
+    marked = lines.join(confirmed, "msg_offset", "left")
+    out = marked.groupBy(utc_date("msg_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count("_hit").alias("confirmed"))
+    return out.withColumn("share", F.col("confirmed") / F.col("lines"))
+
+
+VIOLATION_READING_MATCH_RATE_SQL = VALID_LINES_CTE + """
+, l AS (SELECT msg_offset, msg_time, car,
+               epoch_us(msg_time) - ((epoch_us(msg_time) - 5000000) % 10000000 + 10000000)
+                 % 10000000 AS ws FROM v WHERE car <> ''),
+r AS (SELECT DISTINCT car, epoch_us(arrival_time) - ((epoch_us(arrival_time) - 5000000)
+                 % 10000000 + 10000000) % 10000000 AS ws
+      FROM speed_readings WHERE car IS NOT NULL AND car <> ''),
+m AS (SELECT l.*, EXISTS (SELECT 1 FROM r WHERE r.car = l.car AND r.ws = l.ws) AS hit FROM l)
+SELECT CAST(msg_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines,
+       count(*) FILTER (WHERE hit) AS confirmed,
+       count(*) FILTER (WHERE hit) / count(*) AS share
+FROM m GROUP BY ALL
+"""
