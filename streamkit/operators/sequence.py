@@ -5,7 +5,7 @@ sensor, list of high readings per sensor) become scans on a table.  A plain
 ``Window.partitionBy(key).orderBy(...)`` would sort all rows of one key in
 one task, and a hot key (one plate or sensor may carry a third of all rows)
 would then stall the job.  Each scan here therefore runs per key **and
-bucket** of the order column (an hour of time, a block of offsets), and a
+bucket** of the order column (a slice of its time or offset range), and a
 small per-bucket summary carries state across bucket edges:
 
 1. scan inside each (key, bucket) with a window function;

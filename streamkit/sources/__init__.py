@@ -1,0 +1 @@
+"""Readers and writers: parquet tables and file streams, Kafka, sockets, console, JDBC."""

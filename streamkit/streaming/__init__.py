@@ -1,0 +1 @@
+"""Stateful stream processors and checkpointed stream runners."""
