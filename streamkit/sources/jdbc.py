@@ -121,7 +121,7 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
         keys = [exact_key_column(k) for k in keys]
     staging = f"{table}_stage_{uuid.uuid4().hex[:10]}"
     writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
-              .mode("overwrite"))
+              .mode("errorifexists"))
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     for k, v in (properties or {}).items():

@@ -35,6 +35,21 @@ from streamkit.streaming.stateful import (
 STATE_SAVE_INTERVAL = "5 seconds"
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as parquet to ``path`` unless a finished write is already there.
+
+    A finished write leaves a ``_SUCCESS`` marker.  A micro-batch replayed
+    after a failure therefore skips outputs it completed before, and nothing
+    is ever deleted or replaced.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def _start(writer, trigger: str | None, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -191,16 +206,16 @@ def run_split_ingest(raw: DataFrame, split: Callable[[DataFrame], tuple[DataFram
 
     ``split`` turns raw messages into (typed rows, quarantined rows), such as
     :func:`streamkit.operators.ingest.ingest_json_readings`.  Each
-    micro-batch writes both outputs into its own ``batch_id=N`` folder,
-    replacing it, so a batch replayed after a failure rewrites the same
-    rows instead of adding them again; the checkpoint makes a restarted
-    query resume after the last finished batch.
+    micro-batch writes both outputs into its own ``batch_id=N`` folder with
+    :func:`write_once`, so a batch replayed after a failure skips what it
+    finished before instead of adding it again; the checkpoint makes a
+    restarted query resume after the last finished batch.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, bad = split(batch)
-        good.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        write_once(good, f"{table}/batch_id={batch_id}")
+        write_once(bad, f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
     writer = raw.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -218,8 +233,9 @@ def run_late_split(rows: DataFrame, event_us: Column, delay_seconds: int, on_tim
     windowed aggregation would drop, is written to ``late`` instead of
     ``on_time``.  The largest event time per finished batch is kept in a
     small table beside the checkpoint, and each batch's outputs go to their
-    own ``batch_id=N`` folders, so a restart resumes with the same
-    watermark and a replayed batch rewrites the same rows.
+    own ``batch_id=N`` folders written once (:func:`write_once`), so a
+    restart resumes with the same watermark and a replayed batch never adds
+    rows twice.
     """
     marks = f"{checkpoint.rstrip('/')}/watermarks"
     schema = "max_event_us long, batch_id long"
@@ -239,15 +255,15 @@ def run_late_split(rows: DataFrame, event_us: Column, delay_seconds: int, on_tim
         mark = None if top is None else top - delay_seconds * 1_000_000
         batch = batch.withColumn("_ev", event_us).persist()
         behind = F.lit(False) if mark is None else F.coalesce(F.col("_ev") <= mark, F.lit(False))
-        batch.where(~behind).drop("_ev").write.mode("overwrite").parquet(
-            f"{on_time}/batch_id={batch_id}")
-        (batch.where(behind).drop("_ev")
-         .withColumn("watermark", F.timestamp_micros(F.lit(mark)))
-         .write.mode("overwrite").parquet(f"{late}/batch_id={batch_id}"))
+        write_once(batch.where(~behind).drop("_ev"), f"{on_time}/batch_id={batch_id}")
+        write_once(batch.where(behind).drop("_ev")
+                   .withColumn("watermark", F.timestamp_micros(F.lit(mark))),
+                   f"{late}/batch_id={batch_id}")
         seen = batch.agg(F.max("_ev")).first()[0]
         newest = seen if top is None else (top if seen is None else max(top, seen))
-        spark.createDataFrame([(newest,)], "max_event_us long").write.mode("overwrite").parquet(
-            f"{marks}/batch_id={batch_id}")
+        # Written last: a batch counts as done for the next one only once both outputs are.
+        write_once(spark.createDataFrame([(newest,)], "max_event_us long"),
+                   f"{marks}/batch_id={batch_id}")
         batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

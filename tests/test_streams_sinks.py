@@ -157,3 +157,11 @@ def test_late_split_matches_a_replay_and_resumes(spark, sf0001, scratch_dir):
     late_rows = spark.read.parquet(late)
     assert {r.reading_id for r in late_rows.collect()} == want_late and len(want_late) > 0
     assert spark.read.parquet(on_time).count() + late_rows.count() == table.num_rows
+
+
+def test_write_once_skips_a_finished_batch(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "out", "batch_id=0")
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    jobs.write_once(rows, path)
+    jobs.write_once(rows, path)
+    assert spark.read.parquet(path).count() == 2
