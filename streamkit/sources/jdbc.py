@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, columns: Sequence[str] | None = None,
@@ -109,16 +110,18 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
     Many databases compare text with trailing spaces ignored (PAD SPACE
     collations), so ``"a"`` and ``"a "`` would land on one row.  With
     ``exact_keys`` each text key ``k`` is matched on an added column
-    ``k_hex``, the hex of its UTF-8 bytes, which the target must hold as
-    its primary key.
+    ``k_hex``, the hex of its UTF-8 bytes, which the target must hold in
+    its primary key in place of ``k``; other keys are matched as they are.
     """
     spark = df.sparkSession
     if exact_keys:
-        for k in keys:
+        text = [k for k in keys if isinstance(df.schema[k].dataType, StringType)]
+        for k in text:
             df = df.withColumn(exact_key_column(k), F.hex(F.encode(F.col(k), "UTF-8")))
-        hex_types = ", ".join(f"{exact_key_column(k)} VARCHAR(4000)" for k in keys)
-        column_types = f"{column_types}, {hex_types}" if column_types else hex_types
-        keys = [exact_key_column(k) for k in keys]
+        if text:
+            hex_types = ", ".join(f"{exact_key_column(k)} VARCHAR(4000)" for k in text)
+            column_types = f"{column_types}, {hex_types}" if column_types else hex_types
+        keys = [exact_key_column(k) if k in text else k for k in keys]
     staging = f"{table}_stage_{uuid.uuid4().hex[:10]}"
     writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
               .mode("errorifexists"))

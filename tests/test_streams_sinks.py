@@ -165,3 +165,27 @@ def test_write_once_skips_a_finished_batch(spark, scratch_dir):
     jobs.write_once(rows, path)
     jobs.write_once(rows, path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_live_minute_counts_upsert_in_update_mode(spark, sf0001, scratch_dir):
+    url = f"jdbc:derby:memory:min{uuid.uuid4().hex[:8]};create=true"
+    jdbc._execute(spark, url, ['CREATE TABLE live_counts ("monitor_id" VARCHAR(64), '
+                               '"minute_start" TIMESTAMP, "readings" BIGINT, "max_speed" DOUBLE, '
+                               '"monitor_id_hex" VARCHAR(256), '
+                               'PRIMARY KEY ("monitor_id_hex", "minute_start"))'])
+    src = os.path.join(scratch_dir, "src")
+    write_chunks(sorted_table(sf0001, "speed_readings", "arrival_time"), src, 4)
+    stream = (spark.readStream.schema(SCHEMAS["speed_readings"])
+              .option("maxFilesPerTrigger", 1).parquet(src))
+    live = readings.minute_counts(stream)
+
+    def write(batch):
+        jdbc.upsert_jdbc(batch, url, "live_counts", ["monitor_id", "minute_start"],
+                         column_types="monitor_id VARCHAR(64)", exact_keys=True)
+
+    jobs.run_upsert(live, os.path.join(scratch_dir, "ckpt"), write,
+                    ["monitor_id", "minute_start"], available_now=True).awaitTermination()
+    got = jdbc.read_jdbc(spark, url, "live_counts",
+                         columns=["monitor_id", "minute_start", "readings", "max_speed"])
+    want = readings.stream_monitor_minute_counts(spark, sf0001)
+    assert_frames_match(got.toPandas(), want.toPandas())
