@@ -492,10 +492,12 @@ def car_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = balanced_buckets(materialize(r), ["car"], "action_time", SCAN_BUCKET_ROWS)
     order = ["action_time", "reading_id"]
     scanned = with_previous(r, ["car"], order, ["action_time"], "_bucket")
-    starts = scanned.withColumn(
+    # Written once: the running max reads the flagged rows twice (rows and
+    # per-bucket summary), which would otherwise repeat the previous scan.
+    starts = materialize(scanned.withColumn(
         "_start", F.when(F.col("prev_action_time").isNull()
                          | (F.col("action_time") - F.col("prev_action_time") > TRIP_GAP_SECONDS),
-                         F.col("action_time")))
+                         F.col("action_time"))))
     tripped = running_max(starts, ["car"], order, "_start", "_bucket", out="trip_start")
     return tripped.groupBy("car", "trip_start").agg(
         F.max("action_time").alias("trip_end"),
