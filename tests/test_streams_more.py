@@ -144,3 +144,29 @@ def test_streaming_window_join(spark, sf001, scratch_dir):
     want = messages.reading_violation_window_join(spark, sf001).toPandas()
     assert len(want) > 0
     assert_frames_match(got, want)
+
+
+def test_search_term_lines_from_a_stream(spark, sf0001, scratch_dir):
+    from streamkit.operators.windows import hop, report_line, ts_text
+    from streamkit.plans import search
+
+    src = os.path.join(scratch_dir, "src")
+    table = sorted_table(sf0001, "search_terms", "arrival_time")
+    write_chunks(table, src, 3)
+    last = pc.max(table["arrival_time"]).as_py()
+    _with_sentinel(table, "arrival_time", src, last + dt.timedelta(days=1))
+    stream = (spark.readStream.schema(SCHEMAS["search_terms"]).option("maxFilesPerTrigger", 1)
+              .parquet(src).where(F.col("value").isNotNull()))
+    timed = with_event_time(stream, "arrival_time", "0 seconds")
+    counts = hop(timed, "event_time", [F.col("value").alias("term")],
+                 [F.count(F.lit(1)).alias("term_count")], "1 minute", "30 seconds")
+    lines = counts.select("window_start", "window_end", "term", "term_count",
+                          report_line(ts_text("window_start"), ts_text("window_end"),
+                                      F.col("term"), F.col("term_count")).alias("line"))
+    q = (lines.writeStream.format("memory").queryName("term_lines").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("term_lines").where(F.col("window_end") <= F.lit(last) + F.expr("INTERVAL 1 MINUTE"))
+    want = search.search_term_sliding_counts(spark, sf0001)
+    assert_frames_match(got.toPandas(), want.toPandas())
