@@ -207,3 +207,19 @@ def repeat_within(df: DataFrame, keys: Sequence[str], time: str, order: str, gap
     diff = F.abs(F.col(time) - F.col(f"prev_{time}"))
     return scanned.withColumn(flag, F.coalesce(diff <= gap, F.lit(False))).drop(
         _B, f"prev_{time}")
+
+
+def threshold_history(df: DataFrame, keys: Sequence[str], value: str, order: str,
+                      threshold: float, min_count: int,
+                      rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """From a key's ``min_count``-th value above ``threshold`` on, the list of them so far.
+
+    Only rows strictly above the threshold take part; others neither count
+    nor reset anything.  Each qualifying row from the ``min_count``-th on
+    gets ``history`` (all the key's qualifying values so far, in ``order``,
+    itself last) and ``history_size``.  Output grows quadratically per key.
+    """
+    hot = balanced_buckets(df.where(F.col(value) > threshold), keys, order, rows_per_bucket)
+    listed = running_list(hot, keys, [order], value, _B)
+    return (listed.withColumn("history_size", F.size("history"))
+            .where(F.col("history_size") >= min_count).drop(_B))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamkit.operators.sequence import balanced_buckets, running_list, running_max
+from streamkit.operators.sequence import balanced_buckets, running_max, threshold_history
 from streamkit.sources.tables import read_table
 
 # Rows per bucket of a sensor's arrival-order scan: a sensor with more
@@ -58,11 +58,9 @@ def fever_history(readings: DataFrame, threshold: int = FEVER_THRESHOLD,
     ``min_count``-th on emits all the sensor's qualifying values so far, in
     arrival order.  Output grows quadratically per sensor, with no cap.
     """
-    hot = _bucketed(readings.where(F.col("value") > threshold).select("seq", "sensor_key", "value"))
-    listed = running_list(hot, ["sensor_key"], ["seq"], "value", "_bucket")
-    return (listed.withColumn("history_size", F.size("history"))
-            .where(F.col("history_size") >= min_count)
-            .select("seq", "sensor_key", "history", "history_size"))
+    hist = threshold_history(readings.select("seq", "sensor_key", "value"), ["sensor_key"],
+                             "value", "seq", threshold, min_count, SCAN_BUCKET_ROWS)
+    return hist.select("seq", "sensor_key", "history", "history_size")
 
 
 def sensor_fever_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,14 @@ def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str,
     return writer.start()
 
 
+def write_kafka_json(df: DataFrame, servers: str, topic: str, checkpoint: str,
+                     rename: dict[str, str] | None = None,
+                     trigger: str | None = None) -> StreamingQuery:
+    """Publish each row as one JSON object message (null columns left out)."""
+    return write_kafka(df, servers, topic, checkpoint, value=None, trigger=trigger,
+                       rename=rename)
+
+
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a socket, one ``value`` row per line.
 
