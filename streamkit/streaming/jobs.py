@@ -67,11 +67,15 @@ def to_files(df: DataFrame, sink: str, checkpoint: str, mode: str = "append",
     return _start(writer, trigger, available_now)
 
 
-def running_max_stream(sensors: DataFrame) -> DataFrame:
+def _time_mode(ttl_ms: int | None) -> str:
+    return "None" if ttl_ms is None else "ProcessingTime"
+
+
+def running_max_stream(sensors: DataFrame, ttl_ms: int | None = None) -> DataFrame:
     """Per-sensor running max on a stream, one output row per input row."""
     return (sensors.select("seq", "sensor_key", "value").groupBy("sensor_key")
-            .transformWithStateInPandas(RunningMaxProcessor(), RUNNING_MAX_OUTPUT,
-                                        "Append", "None"))
+            .transformWithStateInPandas(RunningMaxProcessor(ttl_ms=ttl_ms), RUNNING_MAX_OUTPUT,
+                                        "Append", _time_mode(ttl_ms)))
 
 
 def run_running_max(sensors: DataFrame, sink: str, checkpoint: str,
@@ -87,22 +91,23 @@ def run_running_max(sensors: DataFrame, sink: str, checkpoint: str,
                     available_now=available_now)
 
 
-def fever_history_stream(sensors: DataFrame, threshold: int = 38,
-                         min_count: int = 3) -> DataFrame:
+def fever_history_stream(sensors: DataFrame, threshold: int = 38, min_count: int = 3,
+                         ttl_ms: int | None = None) -> DataFrame:
     """Per-sensor fever history on a stream (list state per sensor)."""
     return (sensors.select("seq", "sensor_key", "value").groupBy("sensor_key")
-            .transformWithStateInPandas(FeverHistoryProcessor(threshold, min_count),
-                                        FEVER_OUTPUT, "Append", "None"))
+            .transformWithStateInPandas(FeverHistoryProcessor(threshold, min_count, ttl_ms=ttl_ms),
+                                        FEVER_OUTPUT, "Append", _time_mode(ttl_ms)))
 
 
-def repeat_violations_stream(lines: DataFrame, gap: int = 5) -> DataFrame:
+def repeat_violations_stream(lines: DataFrame, gap: int = 5,
+                             ttl_ms: int | None = None) -> DataFrame:
     """Violation lines whose plate was seen within ``gap`` of its previous line."""
     parsed = parse_violation_lines(lines, require_64_bit=False)
     valid = parsed.where(F.col("_reason").isNull()).select(
         "msg_offset", "id", "car", "violation", "create_time")
     return (valid.groupBy("car")
-            .transformWithStateInPandas(RepeatWithinProcessor(gap), REPEAT_OUTPUT,
-                                        "Append", "None"))
+            .transformWithStateInPandas(RepeatWithinProcessor(gap, ttl_ms=ttl_ms), REPEAT_OUTPUT,
+                                        "Append", _time_mode(ttl_ms)))
 
 
 def run_dedupe(readings: DataFrame, sink: str, checkpoint: str, delay: str = "1 hour",

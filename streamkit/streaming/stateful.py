@@ -7,6 +7,11 @@ the state carried between micro-batches is one value (a max, a last time)
 or one list per key, kept in the checkpointed state store (RocksDB).
 Memory per call is one key's share of one micro-batch, bounded by the
 source's per-trigger limit (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``).
+
+State never expires by default, as the results require.  For feeds whose
+keys come and go, each processor takes ``ttl_ms``: a key's state is then
+dropped after that long without an update (the query must run with the
+``ProcessingTime`` time mode, which the stream builders choose for you).
 """
 
 from __future__ import annotations
@@ -35,12 +40,13 @@ class RunningMaxProcessor(StatefulProcessor):
     State: the max so far (absent while the key has seen only nulls).
     """
 
-    def __init__(self, key: str = "sensor_key", order: str = "seq", value: str = "value"):
-        self.key, self.order, self.value = key, order, value
+    def __init__(self, key: str = "sensor_key", order: str = "seq", value: str = "value",
+                 ttl_ms: int | None = None):
+        self.key, self.order, self.value, self.ttl_ms = key, order, value, ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.best = handle.getValueState(
-            "best", StructType([StructField("v", IntegerType(), True)]))
+            "best", StructType([StructField("v", IntegerType(), True)]), self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _one_frame(rows, self.order)
@@ -70,13 +76,13 @@ class FeverHistoryProcessor(StatefulProcessor):
     """
 
     def __init__(self, threshold: int = 38, min_count: int = 3, key: str = "sensor_key",
-                 order: str = "seq", value: str = "value"):
+                 order: str = "seq", value: str = "value", ttl_ms: int | None = None):
         self.threshold, self.min_count = threshold, min_count
-        self.key, self.order, self.value = key, order, value
+        self.key, self.order, self.value, self.ttl_ms = key, order, value, ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.history = handle.getListState(
-            "history", StructType([StructField("v", IntegerType(), True)]))
+            "history", StructType([StructField("v", IntegerType(), True)]), self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _one_frame(rows, self.order)
@@ -107,12 +113,13 @@ class RepeatWithinProcessor(StatefulProcessor):
     State: the key's last time; every row updates it, the first never emits.
     """
 
-    def __init__(self, gap: int = 5, order: str = "msg_offset", time: str = "create_time"):
-        self.gap, self.order, self.time = gap, order, time
+    def __init__(self, gap: int = 5, order: str = "msg_offset", time: str = "create_time",
+                 ttl_ms: int | None = None):
+        self.gap, self.order, self.time, self.ttl_ms = gap, order, time, ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState(
-            "last", StructType([StructField("t", LongType(), True)]))
+            "last", StructType([StructField("t", LongType(), True)]), self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _one_frame(rows, self.order)

@@ -105,3 +105,16 @@ def test_sliding_average_stream_emits_closed_windows(spark, sf0001, scratch_dir)
     got = spark.read.parquet(sink).where(F.col("monitor_id") != "sentinel").toPandas()
     want = readings.monitor_sliding_average_speed(spark, sf0001).toPandas()
     assert_frames_match(got, want)
+
+
+def test_running_max_with_state_expiry_runs(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    _replay(sf0001, "sensor_readings", src, 2, "seq")
+    # A day of idle time is far longer than this run, so no state expires here.
+    q = (jobs.running_max_stream(_stream(spark, "sensor_readings", src), ttl_ms=86_400_000)
+         .writeStream.format("memory").queryName("rm_ttl")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    want = sensors.sensor_running_max(spark, sf0001).toPandas()
+    assert_frames_match(spark.table("rm_ttl").toPandas(), want)
