@@ -68,6 +68,9 @@ def to_files(df: DataFrame, sink: str, checkpoint: str, mode: str = "append",
 
 
 def _time_mode(ttl_ms: int | None) -> str:
+    # Expiring state needs processing time.  Such a query plans a batch at
+    # every trigger to expire entries, so run it on a timed trigger: an
+    # available-now trigger never finishes.
     return "None" if ttl_ms is None else "ProcessingTime"
 
 

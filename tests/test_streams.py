@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -111,10 +112,20 @@ def test_running_max_with_state_expiry_runs(spark, sf0001, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     _replay(sf0001, "sensor_readings", src, 2, "seq")
     # A day of idle time is far longer than this run, so no state expires here.
+    # Processing-time state plans a batch at every trigger to expire entries,
+    # so the query never reports "no new data": neither an available-now
+    # trigger nor processAllAvailable() returns.  Wait until every input row
+    # has its output row (one per input), then stop.
+    want = sensors.sensor_running_max(spark, sf0001).toPandas()
     q = (jobs.running_max_stream(_stream(spark, "sensor_readings", src), ttl_ms=86_400_000)
          .writeStream.format("memory").queryName("rm_ttl")
          .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    want = sensors.sensor_running_max(spark, sf0001).toPandas()
+         .trigger(processingTime="1 second").start())
+    deadline = time.monotonic() + 180
+    try:
+        while spark.table("rm_ttl").count() < len(want) and time.monotonic() < deadline:
+            assert q.exception() is None, q.exception()
+            time.sleep(1)
+    finally:
+        q.stop()
     assert_frames_match(spark.table("rm_ttl").toPandas(), want)
