@@ -12,6 +12,8 @@ State never expires by default, as the results require.  For feeds whose
 keys come and go, each processor takes ``ttl_ms``: a key's state is then
 dropped after that long without an update (the query must run with the
 ``ProcessingTime`` time mode, which the stream builders choose for you).
+Such a query plans a batch at every trigger to expire state, so it must
+run on a timed trigger: an available-now trigger would never finish.
 """
 
 from __future__ import annotations
