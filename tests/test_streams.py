@@ -7,6 +7,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from streamkit.plans import messages, readings, sensors
@@ -129,3 +130,40 @@ def test_running_max_with_state_expiry_runs(spark, sf0001, scratch_dir):
     finally:
         q.stop()
     assert_frames_match(spark.table("rm_ttl").toPandas(), want)
+
+
+def test_running_max_forgets_a_key_after_its_state_expires(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    schema = pa.schema([("seq", pa.int64()), ("sensor_key", pa.string()),
+                        ("value", pa.int32()), ("arrival_time", pa.timestamp("us"))])
+
+    def put(name, rows):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([list(cols[0]), list(cols[1]), list(cols[2]),
+                                 [None] * len(rows)], schema=schema),
+                       os.path.join(src, name))
+
+    put("part-0.parquet", [(1, "s1", 40), (2, "s2", 37)])
+    q = (jobs.running_max_stream(_stream(spark, "sensor_readings", src), ttl_ms=1_000)
+         .writeStream.format("memory").queryName("rm_expired")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(processingTime="1 second").start())
+
+    def wait_for(n):
+        deadline = time.monotonic() + 120
+        while spark.table("rm_expired").count() < n and time.monotonic() < deadline:
+            assert q.exception() is None, q.exception()
+            time.sleep(0.5)
+
+    try:
+        wait_for(2)
+        # Several triggers pass without input for s1, far beyond its 1 s lifetime.
+        time.sleep(6)
+        put("part-1.parquet", [(3, "s1", 36)])
+        wait_for(3)
+    finally:
+        q.stop()
+    got = {r["seq"]: r["running_max"] for r in spark.table("rm_expired").collect()}
+    # The earlier max of 40 has expired, so s1 starts over from its new value.
+    assert got == {1: 40, 2: 37, 3: 36}
