@@ -66,29 +66,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its undirected component.
 
-    Edges are ``(src, dst)`` and direction is ignored.  Each round every
-    node takes the least label among itself and its neighbours, until no
-    label changes (rounds grow with the graph's diameter, not its size).
-    Output: ``node``, ``component``.
+    Edges are ``(src, dst)`` of any orderable type; direction, repeats,
+    self-links and null ends are ignored.  Two steps alternate until the edge set stops
+    changing: every node hands its larger neighbours to its least
+    neighbour, then its smaller ones.  Both keep components intact and
+    shorten paths, so rounds grow with the logarithm of the graph's size
+    however long its chains are, and the edge set never grows.  A node's
+    neighbours are never gathered: each step is a minimum (combined before
+    its shuffle) joined back to the edges, which adaptive execution splits
+    for a hub.  Output: ``node``, ``component``.
     """
-    both = (edges.select("src", "dst")
-            .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct()).cache()
-    labels = (both.select(F.col("src").alias("node")).distinct()
-              .withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        offers = (both.join(labels, both["src"] == labels["node"])
-                  .groupBy("dst").agg(F.min("component").alias("_offer")))
-        new = (labels.join(offers, labels["node"] == offers["dst"], "left")
-               .select("node", F.least("component", F.coalesce("_offer", "component"))
-                       .alias("component"),
-                       (F.col("_offer") < F.col("component")).alias("_moved")))
-        new = _settle(new)
-        moved = new.where(F.col("_moved")).count()
-        labels = new.select("node", "component")
-        if moved == 0:
+    def star(pairs: DataFrame) -> DataFrame:
+        least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        return pairs.join(least, "u")
+
+    links = materialize(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.greatest("src", "dst").alias("u"),
+                                F.least("src", "dst").alias("v")).distinct())
+    seen = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .distinct())
+        small = star(large)
+        links = materialize(
+            small.select("u", F.col("m").alias("v"))
+            .union(small.select(F.col("v").alias("u"), F.col("m").alias("v")))
+            .where("u > v").distinct())
+        now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
+                    .first())
+        if now == seen:
             break
-    return labels
+        seen = now
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

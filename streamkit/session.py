@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so that day and hour windows start at the
 # midnight written in the data, adaptive execution for runtime re-planning
@@ -64,3 +64,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below :func:`shared_dir` and read it back.
+
+    For intermediate tables that several later passes read in part: each
+    pass scans only the columns it needs, and no lost executor replays the
+    work behind them.
+    """
+    path = fresh_subdir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
