@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm import bpe, near_dedup
+from streamkit.llm import bpe, near_dedup, sharding
+from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
+SHARDS = 40
+
 
 def vocabulary_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -25,3 +28,14 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, named by its least doc_id."""
     return near_dedup.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal bytes, equal texts side by side."""
+    docs = read_table(spark, tables_dir, "documents")
+    slim = stored(docs.select("doc_id", sharding.row_size("text").alias("size"),
+                              F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                              F.xxhash64("text").alias("same_text")), "shard-rows")
+    dealt = sharding.assign_shards(slim, SHARDS, F.col("size"), F.col("same_text"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                        "slot", F.lit(None).cast("int").alias("grown_shard"))
