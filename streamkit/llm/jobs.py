@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm import bpe, near_dedup, sharding
+from streamkit.llm import bpe, decontaminate, near_dedup, sharding
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -39,3 +39,12 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = sharding.assign_shards(slim, SHARDS, F.col("size"), F.col("same_text"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie inside windows of benchmark items, and the items found."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    report = decontaminate.contamination_report(docs, read_table(spark, tables_dir, "benchmark"))
+    return report.select("doc_id", "n_words", "n_hit", "n_items",
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                         (F.col("n_hit") > 0).alias("contaminated"))
