@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm import bpe, decontaminate, near_dedup, sharding
+from streamkit.llm import bpe, decontaminate, near_dedup, quality, sharding
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -48,3 +48,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("doc_id", "n_words", "n_hit", "n_items",
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                          (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is worth keeping."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return quality.quality_verdicts(docs).drop("lang", "source")
