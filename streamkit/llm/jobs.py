@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm import bpe, decontaminate, near_dedup, quality, sharding
+from streamkit.llm import bpe, decontaminate, language, near_dedup, pii, quality, sharding, toxicity, url_filter, warc
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
 SHARDS = 40
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def held_out() -> Column:
+    """Documents set aside for evaluation: one in five, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def vocabulary_path() -> str:
@@ -54,3 +61,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is worth keeping."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return quality.quality_verdicts(docs).drop("lang", "source")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    return pii.personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    scored = toxicity.score_column(docs, toxicity.learned_model(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    network = language.learned_network(docs.where(~held_out()))
+    return language.predict_column(docs.drop("lang"), network).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_verdicts(pages: DataFrame) -> DataFrame:
+    """Allow or block every page by the standard rules and the pages' own links."""
+    rules = pages.sparkSession.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filter.filter_urls(pages, rules).drop("url")
+
+
+def page_derivatives(responses: DataFrame) -> DataFrame:
+    """Metadata and conversion records of every archived response."""
+    return warc.derivatives(responses)
