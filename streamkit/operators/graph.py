@@ -89,8 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .distinct())
+        large = star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = star(large)
         links = materialize(
             small.select("u", F.col("m").alias("v"))
