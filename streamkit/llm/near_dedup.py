@@ -16,7 +16,7 @@
    texts gives at most n - 1 links, never its pairs.  A crowded bucket is
    cut into blocks, and each pair of blocks is a task of its own.
 5. Connected components of the links are the classes.  Bands are taken in
-   three steps; a bucket whose members already share a class is skipped,
+   two steps; a bucket whose members already share a class is skipped,
    so large groups are compared once and not once per band.
 
 With four coordinates in each of 22 bands, a pair at similarity 0.8 is
@@ -43,7 +43,7 @@ from streamkit.session import stored
 WORDS_PER_SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 22, 4
-BAND_STEPS = (2, 8, BANDS)
+BAND_STEPS = (3, BANDS)
 BLOCK_MEMBERS = 512
 CACHED_WORDS = 400_000
 COLUMNS = 8192
