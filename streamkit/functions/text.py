@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Patterns end in \z: a dollar sign would also match before a final line break.
 # Whole-number text: an optional minus and ASCII digits, nothing else.
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
 # Plain decimal text: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal text that may also carry an exponent, such as "3e1".
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A well-formed plate: one non-ASCII letter, one of A-Z, five of A-Z or 0-9.
-PLATE_TEXT = r"^[\p{L}&&[^\x00-\x7F]][A-Z][A-Z0-9]{5}$"
+PLATE_TEXT = r"^[\p{L}&&[^\x00-\x7F]][A-Z][A-Z0-9]{5}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +36,7 @@ def split_dropping_trailing(text: Column | str, sep: str = " ") -> Column:
     """
     text = _col(text)
     quoted = re.escape(sep)
-    trimmed = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    trimmed = F.regexp_replace(text, f"(?:{quoted})+\\z", "")
     return (F.when(text.isNull(), F.lit(None))
             .when((trimmed == "") & (text != ""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, quoted, -1)))

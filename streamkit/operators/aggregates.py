@@ -31,22 +31,14 @@ def keyed_max(df: DataFrame, keys: Sequence[str], value: str, numeric: bool = Fa
     return df.groupBy(*keys).agg(F.max(v).alias(name or value))
 
 
-# Most distinct values of one key that are ranked in a single task; keys
-# with more are ranked by a range-partitioned order statistic.
-RANK_IN_ONE_TASK_MAX = 1_000_000
-
-
 def nearest_rank_percentiles(df: DataFrame, key: str, value: str,
-                             percents: dict[str, int], partitions: int | None = None,
-                             one_task_max: int = RANK_IN_ONE_TASK_MAX) -> DataFrame:
+                             percents: dict[str, int], partitions: int | None = None) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``key``.
 
     With the n values sorted, the p-th percentile is the one at position
     ceil(p * n / 100).  Rows are first counted per (key, value), combined
-    before the shuffle, and written once.  If no key has more than
-    ``one_task_max`` distinct values (checked on the counts), each key's
-    distinct values are ranked in one task.  Otherwise a distributed order
-    statistic keeps every task bounded, whatever the skew:
+    before the shuffle.  A distributed order statistic then keeps every task
+    bounded, whatever the skew:
 
     1. range-partition the counts by (key, value), so a key with many
        values is spread over several partitions in sorted ranges, and write
@@ -55,34 +47,26 @@ def nearest_rank_percentiles(df: DataFrame, key: str, value: str,
        rows, whose running sums give every partition's starting rank;
     3. rank values inside each (key, partition) only.
 
-    Either way, each percentile is the first value whose running count
-    reaches its position.  Output: ``key``, ``readings`` (n) and one column
-    per entry of ``percents``.
+    Each percentile is the first value whose running count reaches its
+    position.  Output: ``key``, ``readings`` (n) and one column per entry of
+    ``percents``.
     """
-    spark = df.sparkSession
-    counts = materialize(df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")))
-    widest = counts.groupBy(key).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= one_task_max:
-        upto = (Window.partitionBy(key).orderBy(value)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        cum = counts.select(key, value, F.sum("_n").over(upto).alias("_cum"),
-                            F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
-    else:
-        parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = materialize(counts.repartitionByRange(parts, key, value)
-                             .withColumn("_pid", F.spark_partition_id()))
-        per_part = ranged.groupBy(key, "_pid").agg(F.sum("_n").alias("_pn"))
-        order = Window.partitionBy(key).orderBy("_pid")
-        starts = per_part.select(
-            key, "_pid",
-            F.coalesce(F.sum("_pn").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("_before"),
-            F.sum("_pn").over(Window.partitionBy(key)).alias("_total"))
-        ranked = ranged.join(sized_broadcast(starts), [key, "_pid"])
-        upto = (Window.partitionBy(key, "_pid").orderBy(value)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        cum = ranked.select(key, value, "_total",
-                            (F.col("_before") + F.sum("_n").over(upto)).alias("_cum"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = materialize(counts.repartitionByRange(parts, key, value)
+                         .withColumn("_pid", F.spark_partition_id()))
+    per_part = ranged.groupBy(key, "_pid").agg(F.sum("_n").alias("_pn"))
+    order = Window.partitionBy(key).orderBy("_pid")
+    starts = per_part.select(
+        key, "_pid",
+        F.coalesce(F.sum("_pn").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.sum("_pn").over(Window.partitionBy(key)).alias("_total"))
+    ranked = ranged.join(sized_broadcast(starts), [key, "_pid"])
+    upto = (Window.partitionBy(key, "_pid").orderBy(value)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = ranked.select(key, value, "_total",
+                        (F.col("_before") + F.sum("_n").over(upto)).alias("_cum"))
     picks = [F.min(F.when(F.col("_cum") >= F.floor((F.col("_total") * p + 99) / 100),
                           F.col(value))).alias(name)
              for name, p in percents.items()]

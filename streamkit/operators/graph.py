@@ -62,8 +62,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
                         .first())
         ranks = new
         if change is not None and change < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

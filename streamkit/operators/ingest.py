@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StructType, TimestampType
 
-from streamkit.functions.text import INT_TEXT, is_int_text, parse_long
+from streamkit.functions.text import INT_TEXT, NUMBER_TEXT, is_int_text, is_number_text, parse_long
 
 # Field names of a traffic reading in the two producer styles: snake_case
 # (action_time in seconds) and camelCase (actionTime in milliseconds).
@@ -21,6 +21,12 @@ SNAKE_FIELDS = ["action_time", "monitor_id", "camera_id", "car", "speed", "road_
 CAMEL_FIELDS = {"action_time": "actionTime", "monitor_id": "monitorId",
                 "camera_id": "cameraId", "road_id": "roadId", "area_id": "areaId"}
 
+# A field name and the bare number after it.  The match starts where the last one
+# ended and passes over whole strings, so text inside a string is left alone.
+JSON_NUMBER_FIELD = (
+    r'\G((?:[^"]++|"(?:[^"\\]++|\\.)*+"(?!\s*:\s*-?[0-9]))*+"(?:[^"\\]++|\\.)*+"\s*:\s*)'
+    r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
+
 
 def json_object(value: Column) -> Column:
     """Parse a JSON object into a map from its top-level keys to their text.
@@ -31,9 +37,14 @@ def json_object(value: Column) -> Column:
     null maps to null; a string gives its unescaped content, a number its
     digits, a nested value its JSON text.  Numbers are read as text first
     because a typed read would turn a quoted number such as ``"65"`` into
-    null.
+    null, and are quoted first, which keeps 67.40 as it is written.  The
+    message is parsed as the only element of an array, so text after the
+    object, or a second object, makes it unreadable.
     """
-    return F.from_json(value, "map<string,string>")
+    quoted = F.regexp_replace(value, JSON_NUMBER_FIELD, '$1"$2"')
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def with_json_object(df: DataFrame, value: str = "value", name: str = "_j") -> DataFrame:
@@ -54,6 +65,11 @@ def field(obj: Column, key: str) -> Column:
     return obj.getItem(key)
 
 
+def number(text: Column) -> Column:
+    """Number text as DOUBLE; anything else, "NaN" and "80d" included, is null."""
+    return F.when(is_number_text(text), text.try_cast("double"))
+
+
 def message_format(value: Column) -> Column:
     """Classify a raw traffic message.
 
@@ -104,7 +120,7 @@ def parse_reading_messages(messages: DataFrame, value: str = "value") -> DataFra
         pick("monitor_id").alias("monitor_id"),
         pick("camera_id").alias("camera_id"),
         field(obj, "car").alias("car"),
-        field(obj, "speed").try_cast("double").alias("speed"),
+        number(field(obj, "speed")).alias("speed"),
         pick("road_id").alias("road_id"),
         pick("area_id").alias("area_id"),
         reason.alias("_reason"))
@@ -131,8 +147,25 @@ def _fields(schema: str | StructType) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
-def _typed(text: Column, data_type) -> Column:
-    return text.try_cast(data_type)
+# A date, or a date and time, with nothing left out.
+TIME_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+             r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    """Text as a value of the type; null unless the whole text has the type's form.
+
+    A plain cast would also take surrounding spaces, "NaN", "80d" or a bare year.
+    """
+    if isinstance(data_type, IntegralType):
+        form = INT_TEXT
+    elif isinstance(data_type, NumericType):
+        form = NUMBER_TEXT
+    elif isinstance(data_type, (DateType, TimestampType)):
+        form = TIME_TEXT
+    else:
+        return text.try_cast(data_type)
+    return F.when(text.rlike(form), text.try_cast(data_type))
 
 
 def _apply_errors(df: DataFrame, bad: Column, on_error: str, what: str) -> DataFrame:

@@ -20,13 +20,17 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     Each side gets its window start and the join is an equi-join on
     (key, window start): both sides shuffle on those two columns, so a hot
     key is split by window.  Every pair is emitted, duplicates included.
-    On streams, give both sides a watermark on their time so that state
-    for closed windows is dropped.
+    The times themselves are compared as well: on streams whose two times
+    carry watermarks, that range is what lets Spark drop the state of closed
+    windows, since a computed window start has no watermark.
     """
     l_ = left.withColumn("window_start", tumbling_start(left_time, size_seconds, offset_seconds))
     r_ = right.withColumn("window_start", tumbling_start(right_time, size_seconds, offset_seconds))
     r_ = r_.withColumnRenamed(key, "_rkey").withColumnRenamed("window_start", "_rws")
-    joined = l_.join(r_, (l_[key] == r_["_rkey"]) & (l_["window_start"] == r_["_rws"]))
+    apart = F.expr(f"INTERVAL {size_seconds} SECONDS")
+    joined = l_.join(r_, (l_[key] == r_["_rkey"]) & (l_["window_start"] == r_["_rws"])
+                     & (r_[right_time] > l_[left_time] - apart)
+                     & (r_[right_time] < l_[left_time] + apart))
     return joined.drop("_rkey", "_rws")
 
 

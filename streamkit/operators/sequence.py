@@ -61,10 +61,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Most rounds of re-slicing for bursts inside a hot key's range.
-MAX_SLICE_ROUNDS = 8
-
-
 def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
                      rows_per_bucket: int = 1_000_000, name: str = _B) -> DataFrame:
     """Add ``name``, a bucket that splits only the keys with many rows.
@@ -75,8 +71,8 @@ def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
     other keys keep one bucket.  Rows may still crowd into one slice (a
     burst), so each round counts the rows per slice of the hot keys and
     cuts every slice over twice the budget again, across its own range,
-    into slices sized to its count, until none is over it, its rows share
-    one ``order`` value, or ``MAX_SLICE_ROUNDS`` rounds have run.  The
+    into slices sized to its count, until none is over it or its rows share
+    one ``order`` value.  The
     bucket is the path of slice numbers (an array, compared element by
     element), so it never decreases along ``order`` within a key.  Each
     table of slices to cut has at most (rows / rows_per_bucket) entries; it
@@ -93,7 +89,7 @@ def balanced_buckets(df: DataFrame, keys: Sequence[str], order: str,
     first = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint")
     rows = rows.select(*df.columns, F.col("_width").isNotNull().alias("_hot"),
                        F.array(F.coalesce(first, F.lit(0).cast("bigint"))).alias("_path"))
-    for _ in range(MAX_SLICE_ROUNDS):
+    while True:
         crowded = materialize(
             rows.where("_hot").groupBy(*keys, "_path")
             .agg(F.count(F.lit(1)).alias("_c"), F.min(order).alias("_a"),
@@ -204,8 +200,8 @@ def repeat_within(df: DataFrame, keys: Sequence[str], time: str, order: str, gap
     """
     bucketed = balanced_buckets(df, keys, order, rows_per_bucket)
     scanned = with_previous(bucketed, keys, [order], [time], _B)
-    diff = F.abs(F.col(time) - F.col(f"prev_{time}"))
-    return scanned.withColumn(flag, F.coalesce(diff <= gap, F.lit(False))).drop(
+    diff = F.try_subtract(F.col(time), F.col(f"prev_{time}"))  # null beyond 64 bits: far apart
+    return scanned.withColumn(flag, F.coalesce(diff.between(-gap, gap), F.lit(False))).drop(
         _B, f"prev_{time}")
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from streamkit.functions.text import DECIMAL_TEXT
 from streamkit.functions.time import utc_date, utc_date_of_seconds
 from streamkit.operators.ingest import (
+    field,
     ingest_json_readings,
     ingest_violation_lines,
-    field,
     message_format,
+    number,
     parse_violation_lines,
     violation_line_outcome,
     with_json_object,
@@ -98,7 +99,7 @@ def speeding_readings_to_monitor_table(spark: SparkSession, tables_dir: str) ->
     obj = F.col("_j")
     typed = m.select("msg_offset", *[field(obj, k).alias(k)
                                      for k in ("monitor_id", "road_id", "area_id")],
-                     field(obj, "speed").try_cast("double").alias("speed"))
+                     number(field(obj, "speed")).alias("speed"))
     fast = above_threshold(typed, "speed", 60)
     return fast.select("msg_offset", "monitor_id", "road_id",
                        truncate_to_int("speed").alias("speed_limit"), "area_id")

@@ -327,7 +327,7 @@ FROM d GROUP BY ALL HAVING count(DISTINCT area_id) >= 3
 def publish_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading as one JSON object message, null columns left out.
 
-    ``value`` is what :func:`streamkit.sources.kafka.write_kafka` publishes.
+    ``value`` is what :func:`streamkit.sources.streams.write_kafka` publishes.
     """
     r = readings_table(spark, tables_dir)
     payload = F.to_json(F.struct("action_time", "monitor_id", "camera_id", "car", "speed",

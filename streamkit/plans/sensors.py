@@ -11,6 +11,9 @@ from streamkit.sources.tables import read_table
 # Rows per bucket of a sensor's arrival-order scan: a sensor with more
 # readings than this is scanned in several sequence ranges, in parallel.
 SCAN_BUCKET_ROWS = 1_000_000
+# The same for the fever history, where every row carries the rows before it:
+# a bucket's output grows with the square of its rows.
+HISTORY_BUCKET_ROWS = 5_000
 FEVER_THRESHOLD = 38
 FEVER_MIN_COUNT = 3
 
@@ -59,7 +62,7 @@ def fever_history(readings: DataFrame, threshold: int = FEVER_THRESHOLD,
     arrival order.  Output grows quadratically per sensor, with no cap.
     """
     hist = threshold_history(readings.select("seq", "sensor_key", "value"), ["sensor_key"],
-                             "value", "seq", threshold, min_count, SCAN_BUCKET_ROWS)
+                             "value", "seq", threshold, min_count, HISTORY_BUCKET_ROWS)
     return hist.select("seq", "sensor_key", "history", "history_size")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 from collections.abc import Sequence
 
@@ -70,9 +71,12 @@ def _execute(spark: SparkSession, url: str, statements: Sequence[str],
 
 
 def merge_statement(target: str, staging: str, keys: Sequence[str], columns: Sequence[str],
-                    dialect: str = "standard") -> str:
+                    dialect: str = "standard", greatest: str | None = None) -> str:
     """SQL that upserts the staging rows into the target by ``keys``.
 
+    With ``greatest``, a row is updated only if that column's new value is
+    greater than the stored one, by bytes where the database can tell.
+
     ``standard`` is SQL:2003 MERGE (Derby, PostgreSQL 15+, SQL Server,
     Oracle); ``mysql`` is INSERT ... ON DUPLICATE KEY UPDATE, which needs a
     primary or unique key on ``keys``.
@@ -80,14 +84,23 @@ def merge_statement(target: str, staging: str, keys: Sequence[str], columns: Seq
     q = [f'"{c}"' if dialect == "standard" else f"`{c}`" for c in columns]
     qk = {c: n for c, n in zip(columns, q)}
     if dialect == "mysql":
-        updates = ", ".join(f"{qk[c]} = VALUES({qk[c]})" for c in columns if c not in keys)
+        def new(c: str) -> str:
+            if greatest is None:
+                return f"VALUES({qk[c]})"
+            g = qk[greatest]
+            return f"IF({g} IS NULL OR BINARY VALUES({g}) > BINARY {g}, VALUES({qk[c]}), {qk[c]})"
+
+        # Assignments run in order, so the compared column comes last.
+        changed = sorted((c for c in columns if c not in keys), key=lambda c: c == greatest)
+        updates = ", ".join(f"{qk[c]} = {new(c)}" for c in changed)
         return (f"INSERT INTO {target} ({', '.join(q)}) SELECT {', '.join(q)} FROM {staging} "
                 f"ON DUPLICATE KEY UPDATE {updates}")
     on = " AND ".join(f"t.{qk[k]} = s.{qk[k]}" for k in keys)
     sets = ", ".join(f"{qk[c]} = s.{qk[c]}" for c in columns if c not in keys)
     vals = ", ".join(f"s.{n}" for n in q)
+    only = f" AND (t.{qk[greatest]} IS NULL OR s.{qk[greatest]} > t.{qk[greatest]})" if greatest else ""
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
+            f"WHEN MATCHED{only} THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(q)}) VALUES ({vals})")
 
 
@@ -98,7 +111,7 @@ def exact_key_column(key: str) -> str:
 
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
                 dialect: str = "standard", column_types: str | None = None,
-                exact_keys: bool = False,
+                exact_keys: bool = False, greatest: str | None = None,
                 properties: dict[str, str] | None = None) -> None:
     """Keep one current row per key in ``table``: insert new keys, update existing ones.
 
@@ -112,6 +125,9 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
     ``exact_keys`` each text key ``k`` is matched on an added column
     ``k_hex``, the hex of its UTF-8 bytes, which the target must hold in
     its primary key in place of ``k``; other keys are matched as they are.
+
+    ``greatest`` names a running maximum: a stored row changes only for a
+    greater value, so replaying a part of the input never lowers it.
     """
     spark = df.sparkSession
     if exact_keys:
@@ -129,9 +145,12 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
         writer = writer.option("createTableColumnTypes", column_types)
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
-    writer.save()
     try:
-        _execute(spark, url, [merge_statement(table, staging, keys, df.columns, dialect)],
+        writer.save()
+        _execute(spark, url, [merge_statement(table, staging, keys, df.columns, dialect, greatest)],
                  properties)
-    finally:
-        _execute(spark, url, [f"DROP TABLE {staging}"], properties)
+    except Exception:
+        with contextlib.suppress(Exception):  # the write may have failed before the table was made
+            _execute(spark, url, [f"DROP TABLE {staging}"], properties)
+        raise
+    _execute(spark, url, [f"DROP TABLE {staging}"], properties)

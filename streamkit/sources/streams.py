@@ -90,8 +90,11 @@ def read_text_folder(spark: SparkSession, path: str,
     return reader.text(path)
 
 
-def write_console(df: DataFrame, mode: str = "append", rows: int = 20) -> StreamingQuery | None:
-    """Print result rows: a stream's micro-batches, or a table once."""
+def write_console(df: DataFrame, rows: int, mode: str = "append") -> StreamingQuery | None:
+    """Print the first ``rows`` result rows of each of a stream's micro-batches, or of a table.
+
+    Write to files or a topic to keep every row.
+    """
     if df.isStreaming:
         return (df.writeStream.format("console").outputMode(mode)
                 .option("numRows", str(rows)).option("truncate", "false").start())

@@ -9,6 +9,7 @@ upserts (at-least-once for plain inserts).
 
 from __future__ import annotations
 
+import uuid
 import time
 from collections.abc import Callable, Sequence
 
@@ -38,16 +39,26 @@ STATE_SAVE_INTERVAL = "5 seconds"
 def write_once(df: DataFrame, path: str) -> None:
     """Write ``df`` as parquet to ``path`` unless a finished write is already there.
 
-    A finished write leaves a ``_SUCCESS`` marker.  A micro-batch replayed
-    after a failure therefore skips outputs it completed before, and nothing
-    is ever deleted or replaced.
+    The rows go to a hidden folder beside ``path`` first, which is renamed
+    once it is complete.  An interrupted write therefore leaves nothing that
+    readers see, a replayed micro-batch skips outputs it completed before,
+    and nothing is ever deleted or replaced.  A folder at ``path`` without a
+    ``_SUCCESS`` marker is not such an output and is an error.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+    parent, _, name = path.rstrip("/").rpartition("/")
+    hidden = f"{parent}/.{name}-{uuid.uuid4().hex[:12]}"
+    final, marker, new = map(jvm.org.apache.hadoop.fs.Path, (path, f"{path}/_SUCCESS", hidden))
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
         return
-    df.write.mode("append").parquet(path)
+    if fs.exists(final):
+        raise FileExistsError(f"{path} holds files of an unfinished or foreign write")
+    df.write.parquet(hidden)
+    fs.mkdirs(final.getParent())
+    if not fs.rename(new, final):
+        raise OSError(f"could not rename {hidden} to {path}")
 
 
 def _start(writer, trigger: str | None, available_now: bool) -> StreamingQuery:

@@ -126,17 +126,15 @@ class RepeatWithinProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _one_frame(rows, self.order)
         prev = self.last.get()[0] if self.last.exists() else None
-        times = pdf[self.time].astype("Int64")
-        previous = times.shift(1)
-        if len(previous):
-            previous.iloc[0] = pd.NA if prev is None else prev
-        hit = ((times - previous).abs() <= self.gap).fillna(False).astype(bool)
-        last = times.iloc[-1] if len(times) else None
-        if last is not None and not pd.isna(last):
-            self.last.update((int(last),))
-        elif last is not None:
+        # Python integers: a difference of extreme times does not fit 64 bits.
+        times = [None if pd.isna(t) else int(t) for t in pdf[self.time].astype("Int64")]
+        hit = [t is not None and p is not None and abs(t - p) <= self.gap
+               for t, p in zip(times, [prev, *times], strict=False)]
+        if times and times[-1] is not None:
+            self.last.update((times[-1],))
+        elif times:
             self.last.clear()
-        out = pdf[hit.to_numpy()]
+        out = pdf[hit]
         if not out.empty:
             yield out[["msg_offset", "id", "car", "violation", "create_time"]]
 

@@ -36,13 +36,13 @@ def ts(s: str) -> dt.datetime:
 
 
 def test_split_keeps_leading_and_inner_empty_pieces(spark):
-    rows = [("asdsa hhh hhh www ",), ("hhh li wangwu",), ("hhh eee",), ("a  b ",), (" a",),
+    rows = [("tram bus bus ferry ",), ("bus owl heron",), ("bus fox",), ("a  b ",), (" a",),
             ("",), ("  ",), (None,), ("x\ty",)]
     df = spark.createDataFrame(rows, "value string")
     got = [r.p for r in df.select(split_dropping_trailing("value").alias("p")).collect()]
     assert got[3:] == [["a", "", "b"], ["", "a"], [""], [], None, ["x\ty"]]
     counts = {r.word: r.word_count for r in word_count(df.limit(3)).collect()}
-    assert counts == {"asdsa": 1, "hhh": 4, "www": 1, "li": 1, "wangwu": 1, "eee": 1}
+    assert counts == {"tram": 1, "bus": 4, "ferry": 1, "owl": 1, "heron": 1, "fox": 1}
     toks = tokenize(spark.createDataFrame([(" a",)], "value string")).collect()
     assert [(t.position, t.token) for t in toks] == [(0, ""), (1, "a")]
 
@@ -102,16 +102,16 @@ def test_current_row_and_as_of(spark):
     assert got == [(None, None), (50, 1), (70, 2), (None, None)]
 
 
-def test_students_tumbling_sum_and_report_line(spark):
-    rows = [(1, ts("2023-01-22T10:25:22"), 10), (2, ts("2023-01-22T10:22:22"), 20),
-            (1, ts("2023-01-22T10:26:22"), 30), (4, ts("2023-01-22T10:30:22"), 40),
-            (1, ts("2023-01-22T10:35:22"), 40), (1, ts("2023-01-22T10:40:22"), 40)]
-    df = with_event_time(spark.createDataFrame(rows, "id int, date timestamp, age long"), "date")
-    w = tumble(df, "event_time", ["id"], [F.sum("age").alias("total")], "10 minutes")
+def test_tumbling_sum_and_report_line(spark):
+    rows = [(7, ts("2025-05-04T08:14:50"), 5), (8, ts("2025-05-04T08:11:05"), 9),
+            (7, ts("2025-05-04T08:16:30"), 12), (9, ts("2025-05-04T08:21:10"), 3),
+            (7, ts("2025-05-04T08:26:40"), 6), (7, ts("2025-05-04T08:30:15"), 8)]
+    df = with_event_time(spark.createDataFrame(rows, "id int, date timestamp, cars long"), "date")
+    w = tumble(df, "event_time", ["id"], [F.sum("cars").alias("total")], "10 minutes")
     lines = sorted(r.line for r in w.select(report_line(
         F.col("id"), F.col("total"), ts_text("window_start"), ts_text("window_end"))
         .alias("line")).collect())
-    assert lines[0] == "1,40,2023-01-22 10:20:00,2023-01-22 10:30:00"
+    assert lines[0] == "7,17,2025-05-04 08:10:00,2025-05-04 08:20:00"
     assert len(lines) == 5
 
 
@@ -128,7 +128,7 @@ def test_running_max_and_fever_history(spark):
 
 
 def test_repeat_within_five_seconds(spark):
-    t = 1693575555
+    t = 1746346000
     rows = [(i + 1, "plate", t + d) for i, d in enumerate([0, 5, 11, 8, 8])]
     df = spark.createDataFrame(rows, "msg_offset long, car string, create_time long")
     prev = with_previous(df, ["car"], ["msg_offset"], ["create_time"],
@@ -145,31 +145,31 @@ def test_text_max_and_numeric_max(spark):
 
 
 def test_purchase_windows(spark):
-    times = ["10:10:10", "10:10:30", "10:10:40", "10:11:03", "10:11:04", "10:12:04",
-             "11:12:04", "11:12:04", "12:12:04"]
-    rows = [("u", 15 if i == 1 else 20, ts(f"2023-07-17T{t}")) for i, t in enumerate(times)]
+    times = ["08:20:15", "08:20:25", "08:20:50", "08:21:05", "08:21:09", "08:22:30",
+             "09:22:30", "09:22:30", "10:22:30"]
+    rows = [("u", 7 if i == 1 else 12, ts(f"2025-05-04T{t}")) for i, t in enumerate(times)]
     df = with_event_time(spark.createDataFrame(rows, "username string, price int, event_time timestamp"),
                          "event_time")
     aggs = [F.count(F.lit(1)).alias("cnt"), F.sum("price").alias("total")]
     minute = {r.window_start.strftime("%H:%M"): (r.cnt, r.total)
               for r in tumble(df, "event_time", ["username"], aggs, "60 seconds").collect()}
-    assert minute == {"10:10": (3, 55), "10:11": (2, 40), "10:12": (1, 20), "11:12": (2, 40),
-                      "12:12": (1, 20)}
+    assert minute == {"08:20": (3, 31), "08:21": (2, 24), "08:22": (1, 12), "09:22": (2, 24),
+                      "10:22": (1, 12)}
     hopped = {r.window_start.strftime("%H:%M"): (r.cnt, r.total)
               for r in hop(df, "event_time", ["username"], aggs, "10 minutes", "5 minutes")
               .collect()}
-    assert hopped == {"10:05": (6, 115), "10:10": (6, 115), "11:05": (2, 40), "11:10": (2, 40),
-                      "12:05": (1, 20), "12:10": (1, 20)}
-    want = {11: (6, 115), 12: (8, 155), **{h: (9, 175) for h in range(13, 25)}}
+    assert hopped == {"08:15": (6, 67), "08:20": (6, 67), "09:15": (2, 24), "09:20": (2, 24),
+                      "10:15": (1, 12), "10:20": (1, 12)}
+    want = {9: (6, 67), 10: (8, 91), **{h: (9, 103) for h in range(11, 25)}}
     for out in (cumulate(df, "event_time", ["username"], aggs, "1 hour", "1 day"),
                 cumulate_totals(df, "event_time", ["username"], {"cnt": F.lit(1)},
                                 {"total": F.col("price")}, "1 hour", "1 day")):
         got = {}
         for r in out.collect():
-            assert r.window_start == dt.datetime(2023, 7, 17) or \
-                r.window_start.replace(tzinfo=None) == dt.datetime(2023, 7, 17)
+            assert r.window_start == dt.datetime(2025, 5, 4) or \
+                r.window_start.replace(tzinfo=None) == dt.datetime(2025, 5, 4)
             end = r.window_end.replace(tzinfo=None)
-            hour = 24 if end.day == 18 else end.hour
+            hour = 24 if end.day == 5 else end.hour
             got[hour] = (r.cnt, r.total)
         assert got == want
 

@@ -61,17 +61,14 @@ def test_exact_percentiles_with_a_hot_key_and_many_values(spark):
     vals = rng.normal(60, 15, n).round(6)
     pdf = pd.DataFrame({"k": keys, "v": vals})
     df = spark.createDataFrame(pdf, "k string, v double")
-    # Both ways: ranking each key in one task, and the range-partitioned way.
-    for one_task_max in (1_000_000, 100):
-        got = {r.k: r for r in nearest_rank_percentiles(
-            df, "k", "v", {"p50": 50, "p95": 95}, partitions=16,
-            one_task_max=one_task_max).collect()}
-        for k, grp in pdf.groupby("k"):
-            v = np.sort(grp.v.to_numpy())
-            m = len(v)
-            assert got[k].readings == m
-            assert got[k].p50 == v[(50 * m + 99) // 100 - 1]
-            assert got[k].p95 == v[(95 * m + 99) // 100 - 1]
+    got = {r.k: r for r in nearest_rank_percentiles(
+        df, "k", "v", {"p50": 50, "p95": 95}, partitions=16).collect()}
+    for k, grp in pdf.groupby("k"):
+        v = np.sort(grp.v.to_numpy())
+        m = len(v)
+        assert got[k].readings == m
+        assert got[k].p50 == v[(50 * m + 99) // 100 - 1]
+        assert got[k].p95 == v[(95 * m + 99) // 100 - 1]
 
 
 def test_bursts_inside_a_hot_key_are_split(spark):

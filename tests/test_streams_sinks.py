@@ -120,7 +120,7 @@ def test_refreshing_lookup_enriches_every_row(spark, sf0001, scratch_dir):
 
 
 def test_console_prints_a_table(spark, capsys):
-    write_console(spark.createDataFrame([(1, "a")], "n int, s string"))
+    write_console(spark.createDataFrame([(1, "a")], "n int, s string"), 20)
     printed = capsys.readouterr().out.split()
     assert "|n" in printed and "|1" in printed
 

@@ -38,30 +38,30 @@ def t(s):
     return dt.datetime.fromisoformat(s).replace(tzinfo=UTC)
 
 
-def test_students_windows_emitted_with_one_minute_delay(spark, scratch_dir):
-    rows = [(1, t("2023-01-22T10:25:22"), 10), (2, t("2023-01-22T10:22:22"), 20),
-            (1, t("2023-01-22T10:26:22"), 30), (4, t("2023-01-22T10:30:22"), 40),
-            (1, t("2023-01-22T10:35:22"), 40), (1, t("2023-01-22T10:40:22"), 40)]
-    got = _stream_sums(spark, os.path.join(scratch_dir, "students"), rows, "1 minute",
-                       ["id", "date", "age"], "id")
-    # The watermark stops at 10:39:22, so only the 10:20 windows are final.
-    assert got == {(1, "10:20"): 40, (2, "10:20"): 20}
-
-
-def test_a_late_order_counts_only_while_its_window_is_open(spark, scratch_dir):
-    on_time = [(10, t("2023-08-31T15:05:12"), 50), (10, t("2023-08-31T15:06:12"), 30),
-               (10, t("2023-08-31T15:08:12"), 10), (10, t("2023-08-31T15:11:12"), 40)]
-    late = (10, t("2023-08-31T15:07:12"), 20)
-    closer = (10, t("2023-08-31T15:22:12"), 40)
-    # Right after 15:11:12 the watermark is exactly 15:11:12: the 15:00 window is still open.
+def test_windows_emitted_with_one_minute_delay(spark, scratch_dir):
+    rows = [(7, t("2025-05-04T08:14:50"), 5), (8, t("2025-05-04T08:11:05"), 9),
+            (7, t("2025-05-04T08:16:30"), 12), (9, t("2025-05-04T08:21:10"), 3),
+            (7, t("2025-05-04T08:26:40"), 6), (7, t("2025-05-04T08:30:15"), 8)]
+    got = _stream_sums(spark, os.path.join(scratch_dir, "gates"), rows, "1 minute",
+                       ["id", "date", "cars"], "id")
+    # The watermark stops at 08:29:15, so only the 08:10 windows are final.
+    assert got == {(7, "08:10"): 17, (8, "08:10"): 9}
+
+
+def test_a_late_row_counts_only_while_its_window_is_open(spark, scratch_dir):
+    on_time = [(3, t("2025-05-04T09:41:20"), 6), (3, t("2025-05-04T09:44:05"), 2),
+               (3, t("2025-05-04T09:47:30"), 4), (3, t("2025-05-04T09:51:45"), 9)]
+    late = (3, t("2025-05-04T09:46:10"), 7)
+    closer = (3, t("2025-05-04T10:05:00"), 1)
+    # Right after 09:51:45 the watermark is exactly 09:51:45: the 09:40 window is still open.
     got = _stream_sums(spark, os.path.join(scratch_dir, "a"), on_time + [late, closer],
-                       "0 seconds", ["user_id", "create_time", "money"], "user_id")
-    assert got[(10, "15:00")] == 110
-    # One more batch before the late row moves the watermark past 15:10: it is dropped.
+                       "0 seconds", ["lane", "seen", "cars"], "lane")
+    assert got[(3, "09:40")] == 19
+    # One more batch before the late row moves the watermark past 09:50: it is dropped.
     got = _stream_sums(spark, os.path.join(scratch_dir, "b"),
-                       on_time + [(10, t("2023-08-31T15:12:00"), 0), late, closer],
-                       "0 seconds", ["user_id", "create_time", "money"], "user_id")
-    assert got[(10, "15:00")] == 90
+                       on_time + [(3, t("2025-05-04T09:52:30"), 0), late, closer],
+                       "0 seconds", ["lane", "seen", "cars"], "lane")
+    assert got[(3, "09:40")] == 12
 
 
 def test_replay_model_matches_a_real_stream(spark, sf0001, scratch_dir):
