@@ -48,16 +48,16 @@ def printable_bytes() -> dict[str, int]:
 def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     """Most bytes after a token that can decide whether it is final.
 
-    For a token ``t = a + b`` made by merge ``r``: ``need(t)`` is the larger
-    of ``need(b)`` and, over merges before ``r`` that join ``b`` to some
-    ``x``, ``len(x) + need(x)``.  A token is final once every merge that
-    could join it to a right neighbour is decided the same way.
+    Merge ``r`` of ``a`` and ``b`` needs ``b`` to form and to stay: the bytes
+    that decide this are those that decided ``b``'s own merge, and those that
+    decide each merge before ``r`` of ``b`` with some ``x`` to its right,
+    which are ``x`` and what that merge needs in turn.
     """
     need: dict[bytes, int] = {}
     reach: dict[bytes, int] = {}  # over the merges so far, by their left token
     for a, b in merges:
         need[a + b] = max(need.get(a + b, 0), need.get(b, 0), reach.get(b, 0))
-        reach[a] = max(reach.get(a, 0), len(b) + need.get(b, 0))
+        reach[a] = max(reach.get(a, 0), len(b) + need[a + b])
     return max([0, *(max(need.get(t, 0), n) for t, n in reach.items()), *need.values()])
 
 
@@ -183,11 +183,11 @@ def coder(vocabulary: str) -> ByteBPE:
     return ByteBPE(vocabulary)
 
 
-def _with_columns(df: DataFrame, fields: list[StructField], vocabulary_path: str, make) -> DataFrame:
-    """Add columns that ``make(coder, text column)`` computes; names in the way are an error."""
-    taken = {c.lower() for c in df.columns} & {f.name.lower() for f in fields}
-    if taken:
-        raise ValueError(f"columns exist already: {sorted(taken)}")
+def _with_columns(df: DataFrame, source: str, fields: list[StructField], vocabulary_path: str,
+                  make) -> DataFrame:
+    """Add the columns that ``make(coder, values of source)`` gives, in place of any of the same name."""
+    new = {f.name.lower() for f in fields}
+    kept = [f for f in df.schema.fields if f.name.lower() not in new]
     with open(vocabulary_path, encoding="utf-8") as file:
         shared = df.sparkSession.sparkContext.broadcast(file.read())
     kinds = [{LongType(): pa.int64(), StringType(): pa.string()}.get(f.dataType, pa.list_(pa.int32()))
@@ -196,28 +196,29 @@ def _with_columns(df: DataFrame, fields: list[StructField], vocabulary_path: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(shared.value)
         for batch in batches:
-            columns = make(bpe, batch)
+            columns = make(bpe, (v.as_py() for v in batch.column(source)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names=[*batch.schema.names, *(f.name for f in fields)])
+                [*(batch.column(f.name) for f in kept),
+                 *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                names=[f.name for f in [*kept, *fields]])
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, *fields]))
+    return df.mapInArrow(run, StructType([*kept, *fields]))
 
 
 def encode_column(df: DataFrame, text: str, vocabulary_path: str, out: str = "tokens") -> DataFrame:
     """Add ``out``, the token ids of ``text``; a null text has none (an empty list)."""
-    def make(bpe: ByteBPE, batch: pa.RecordBatch):
-        return [[bpe.encode(t.as_py() or "") for t in batch.column(text)]]
+    def make(bpe: ByteBPE, texts: Iterator[str | None]):
+        return [[bpe.encode(t or "") for t in texts]]
 
-    return _with_columns(df, [StructField(out, ArrayType(IntegerType()))], vocabulary_path, make)
+    return _with_columns(df, text, [StructField(out, ArrayType(IntegerType()))], vocabulary_path, make)
 
 
 def decode_column(df: DataFrame, tokens: str, vocabulary_path: str, out: str = "text") -> DataFrame:
     """Add ``out``, the text of the ids in ``tokens``; null gives an empty text."""
-    def make(bpe: ByteBPE, batch: pa.RecordBatch):
-        return [[bpe.decode(t.as_py() or []) for t in batch.column(tokens)]]
+    def make(bpe: ByteBPE, lists: Iterator[list[int] | None]):
+        return [[bpe.decode(ids or []) for ids in lists]]
 
-    return _with_columns(df, [StructField(out, StringType())], vocabulary_path, make)
+    return _with_columns(df, tokens, [StructField(out, StringType())], vocabulary_path, make)
 
 
 class _Seen:
@@ -240,12 +241,12 @@ def token_digests(df: DataFrame, text: str, vocabulary_path: str) -> DataFrame:
     token list.  ``ids_sha256`` is over the ids as little-endian unsigned
     32-bit integers, ``decoded_sha256`` over the decoded text in UTF-8.
     """
-    def make(bpe: ByteBPE, batch: pa.RecordBatch):
+    def make(bpe: ByteBPE, values: Iterator[str | None]):
         counts, ids, texts = [], [], []
-        for value in batch.column(text):
+        for value in values:
             seen = _Seen()
             of_text = hashlib.sha256()
-            for part in bpe.decode_blocks(seen.passing(bpe.packed_blocks(value.as_py() or ""))):
+            for part in bpe.decode_blocks(seen.passing(bpe.packed_blocks(value or ""))):
                 of_text.update(part.encode("utf-8", "surrogatepass"))
             counts.append(seen.tokens)
             ids.append(seen.digest.hexdigest())
@@ -254,4 +255,4 @@ def token_digests(df: DataFrame, text: str, vocabulary_path: str) -> DataFrame:
 
     fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
               StructField("decoded_sha256", StringType())]
-    return _with_columns(df, fields, vocabulary_path, make)
+    return _with_columns(df, text, fields, vocabulary_path, make)

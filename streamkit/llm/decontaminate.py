@@ -62,13 +62,14 @@ def find_windows(docs: DataFrame, items: DataFrame, text: str = "text",
     plus ``text_key`` and ``n_words``; ``spans`` (``text_key``, ``hits``),
     the ascending word spans (``at``, ``len``, ``gram``) of each text that
     has any; and ``found`` (``text_key``, ``item_id``), the distinct items.
-    Null texts have no words.  Columns ``text_key``, ``n_words`` and
-    ``probes`` must not exist in ``docs``.
+    Null texts have no words.  Columns of ``docs`` named like the
+    results are replaced.
     """
     windows = materialize(benchmark_windows(items, size))
     lengths = sorted(r["len"] for r in windows.select("len").distinct().collect())
     least = lengths[0] if lengths else size
     run = (least + 1) // 2
+    docs = docs.drop("text_key", "n_words", "n_hit", "n_items", "items", "probes")
     keyed = docs.withColumn("text_key", F.md5(F.coalesce(text, F.lit(""))))
     rows = stored(keyed.withColumn("_words", word_list(text)).withColumns({
         "n_words": F.size("_words").cast("bigint"),
@@ -122,8 +123,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text")
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window, unchanged."""
     _, spans, _ = find_windows(docs.select(text), items, text)
-    return (docs.withColumn("_key", F.md5(F.coalesce(text, F.lit(""))))
-            .join(sized_broadcast(spans.select(F.col("text_key").alias("_key"))), "_key", "left_anti")
+    return (docs.withColumn("_text_digest", F.md5(F.coalesce(text, F.lit(""))))
+            .join(sized_broadcast(spans.select(F.col("text_key").alias("_text_digest"))), "_text_digest", "left_anti")
             .select(*docs.columns))
 
 
@@ -133,8 +134,8 @@ def remove_spans(docs: DataFrame, items: DataFrame, text: str = "text") -> DataF
     The characters between two removed words go with them; all others stay.
     """
     _, spans, _ = find_windows(docs.select(text), items, text)
-    keyed = docs.withColumn("_key", F.md5(F.coalesce(text, F.lit(""))))
-    joined = keyed.join(spans.select(F.col("text_key").alias("_key"), "hits"), "_key", "left")
+    keyed = docs.withColumn("_text_digest", F.md5(F.coalesce(text, F.lit(""))))
+    joined = keyed.join(spans.select(F.col("text_key").alias("_text_digest"), "hits"), "_text_digest", "left")
     # Pieces alternate between words and breaks; a word's number is its rank among the words.
     pieces = F.regexp_extract_all(text, F.lit(rf"({BREAKS}+|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), 1)
     first = F.when(F.regexp_like(text, F.lit(f"^{BREAKS}")), 1).otherwise(0)

@@ -18,6 +18,7 @@ uniform texts does not reject small differences.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import add
 
@@ -36,6 +37,8 @@ MIN_GROUP = 200
 CORE = 0.75
 # Least standard deviation of each statistic below, in its own unit.
 LEAST_SPREAD = {"x1": 0.7, "x2": 0.5, "x3": 0.5, "x4": 0.8, "x5": 0.4}
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+           "kept", "distance")
 CHI2_MEDIAN = 4.351  # of five degrees of freedom
 # Squared distance of one clean text in a million.
 MAX_DISTANCE = 35.9
@@ -165,8 +168,11 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang",
     Texts are compared within their language and source; sources with fewer
     than ``MIN_GROUP`` different texts are pooled by language.  Where even
     the pool is smaller there is no standard, and the fixed rules decide
-    alone.  Null languages and sources are groups like any other.
+    alone.  Null languages and sources are groups like any other.  Columns of
+    ``docs`` named like the results, or like a step in between, are left out.
     """
+    taken = re.compile("x[1-5]|[mlc]_[0-4](_[0-4])?|count|group|d2|scale|volume|" + "|".join(RESULTS))
+    docs = docs.drop(*[c for c in docs.columns if taken.fullmatch(c.lower())])
     rows = with_statistics(docs, text)
     bad = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = stored(rows.withColumn("base_failed", bad).withColumns(_vector())
@@ -190,5 +196,4 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang",
     far = F.coalesce(F.col("d2") / F.col("scale") > MAX_DISTANCE, F.lit(False))
     return judged.withColumns({"distance": F.col("d2") / F.col("scale"),
                                "kept": ~F.col("base_failed") & ~far}).select(
-        *[c for c in docs.columns if c != text], "n_words", "word_chars", "n_symbols",
-        "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+        *[c for c in docs.columns if c != text], *RESULTS)

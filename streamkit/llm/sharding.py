@@ -67,11 +67,10 @@ def assign_shards(df: DataFrame, shards: int, size: Column, group: Column,
     size over ``shards``, give or take the sizes of the rows at its ends.
     Null groups and ids are values like any other; rows equal in group and
     id follow in any order.  The input is read several times; if it is costly,
-    pass it written once.  Columns named ``shard`` or ``slot`` must
-    not exist.
+    pass it written once.  Existing columns
+    ``shard`` and ``slot`` are replaced.
     """
-    if {"shard", "slot"} & {c.lower() for c in df.columns}:
-        raise ValueError("columns shard or slot exist already")
+    df = df.drop("shard", "slot")
     key = F.xxhash64(group)
     slim = df.select(key.alias("key"), F.col(row_id).alias("id"), size.alias("size"))
     count, total = slim.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
