@@ -17,7 +17,7 @@ scoring reads every text whole.  Only words enter a score.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-SAMPLE = 3000
+SAMPLE = 2000
 LEAST_TEXTS = 4
 # Probability of toxicity of a text on which no voter fires.
 SILENT = 0.02
 VOTERS = 400
-SIGNS = 3000
+SIGNS = 1000
+KINDS_OF_SIGN = 6
 CACHED_WORDS = 400_000
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -41,13 +42,66 @@ def signs_of(word: str) -> tuple[str, ...]:
     return (word, *(f"{word[:n]}-" for n in range(4, 9) if len(word) > n))
 
 
-def word_places(text: str | None) -> set[tuple[str, str]]:
-    """The distinct words of a text, each with the word before it."""
-    words = _WORD.findall((text or "").lower())
-    return set(zip(words, ["", *words], strict=False))
+class Places:
+    """Texts as numbers: every distinct word with the word before it, and the signs of each word.
 
+    Arrays instead of strings keep the driver's memory at a few bytes per word.
+    """
 
-def choose_signs(texts: list[set[tuple[str, str]]], toxic: np.ndarray, most: int) -> list[str]:
+    def __init__(self, texts: list[str | None]):
+        ids: dict[str, int] = {"": 0}
+        pairs = []
+        for text in texts:
+            words = _WORD.findall((text or "").lower())
+            row = np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words))
+            pairs.append(np.unique(np.concatenate([[0], row[:-1]]).astype(np.int64) << 32 | row)
+                         if words else np.empty(0, np.int64))
+        self.pair = np.concatenate(pairs)
+        self.text = np.repeat(np.arange(len(texts)), [len(p) for p in pairs])
+        self.texts, self.words = len(texts), list(ids)
+        names = np.zeros((len(ids), KINDS_OF_SIGN), np.int64)
+        for i, word in enumerate(self.words):
+            for k, sign in enumerate(signs_of(word)):
+                data = sign.encode("utf-8", "surrogatepass")
+                names[i, k] = zlib.crc32(data) << 31 | zlib.crc32(data[::-1] + b"#") >> 1
+        self.signs, numbers = np.unique(names, return_inverse=True)
+        self.of_word = np.where(names == 0, -1, numbers.reshape(names.shape))
+
+    def count(self, chosen: np.ndarray) -> tuple[np.ndarray, int]:
+        """In how many of the chosen texts each sign shows a new place, and how many texts show any."""
+        use = chosen[self.text]
+        pair, text = self.pair[use], self.text[use]
+        first = np.unique(pair, return_index=True)[1]
+        word, text = pair[first] & 0xFFFFFFFF, text[first]
+        total = np.zeros(len(self.signs), np.int64)
+        for k in range(KINDS_OF_SIGN):
+            sign = self.of_word[word, k]
+            seen = np.unique((text * len(self.signs) + sign)[sign >= 0])
+            total += np.bincount(seen % len(self.signs), minlength=len(self.signs))
+        return total, len(np.unique(text))
+
+    def votes(self, chosen: np.ndarray) -> np.ndarray:
+        """0/1 matrix of texts by chosen signs."""
+        column = np.full(len(self.signs) + 1, -1)
+        column[chosen] = np.arange(len(chosen))
+        out = np.zeros((self.texts, len(chosen)), np.float32)
+        for k in range(KINDS_OF_SIGN):
+            at = column[self.of_word[self.pair & 0xFFFFFFFF, k]]
+            out[self.text[at >= 0], at[at >= 0]] = 1
+        return out
+
+    def names(self, chosen: np.ndarray) -> list[str]:
+        """The chosen signs as text."""
+        column = {int(c): i for i, c in enumerate(chosen)}
+        out = [""] * len(chosen)
+        for word, row in zip(self.words, self.of_word, strict=True):
+            for sign, number in zip(signs_of(word), row.tolist(), strict=False):
+                if number in column:
+                    out[column[number]] = sign
+        return out
+
+
+def choose_signs(places: Places, toxic: np.ndarray, most: int) -> np.ndarray:
     """Signs that toxic texts hold more often than chance explains, the strongest first.
 
     A text counts for a sign only if it shows one of its words after a word
@@ -56,34 +110,14 @@ def choose_signs(texts: list[set[tuple[str, str]]], toxic: np.ndarray, most: int
     likelihood ratio must exceed what the best of that many harmless signs
     would reach, and nine in ten of the texts must be toxic.
     """
-    seen: tuple[set, set] = (set(), set())
-    bad, good = counts = Counter(), Counter()
-    sizes = [0, 0]
-    for found, is_toxic in zip(texts, toxic, strict=True):
-        k = 0 if is_toxic else 1
-        new = {word for word, _ in found - seen[k]}
-        counts[k].update({sign for word in new for sign in signs_of(word)})
-        seen[k].update(found)
-        sizes[k] += bool(new)
-    prior = sizes[0] / max(1, sum(sizes))
-    bar = np.log(len(bad) + len(good) + 1) + 1
-    found = []
-    for sign, n in bad.items():
-        share = n / (n + good[sign])
-        gain = n * np.log(share / prior)
-        gain += good[sign] * np.log((1 - share) / (1 - prior)) if good[sign] else 0
-        if n >= LEAST_TEXTS and share >= 0.9 and gain > bar:
-            found.append((-gain, sign))
-    return [s for _, s in sorted(found)[:most]]
-
-
-def votes(texts: list[set[tuple[str, str]]], names: list[str]) -> np.ndarray:
-    """0/1 matrix of texts by signs."""
-    at = {s: i for i, s in enumerate(names)}
-    out = np.zeros((len(texts), len(names)), np.float32)
-    for row, found in enumerate(texts):
-        out[row, [at[s] for w in {w for w, _ in found} for s in signs_of(w) if s in at]] = 1
-    return out
+    bad, bad_texts = places.count(toxic)
+    good, good_texts = places.count(~toxic)
+    prior = np.clip(bad_texts / max(1, bad_texts + good_texts), 1e-6, 1 - 1e-6)
+    share = np.clip(bad / np.maximum(1, bad + good), 1e-9, 1 - 1e-9)
+    gain = bad * np.log(share / prior) + good * np.log((1 - share) / (1 - prior))
+    fits = (bad >= LEAST_TEXTS) & (share >= 0.9) & (gain > np.log(len(bad) + 1) + 1)
+    found = np.nonzero(fits)[0]
+    return found[np.lexsort((places.signs[found], -gain[found]))][:most]
 
 
 def label_model(fired: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -135,14 +169,41 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> tuple[dict[str, float], f
     toxic = np.asarray(toxic, bool)
     if not toxic.any():
         return {}, -10.0
-    signs = [word_places(t) for t in texts]
-    fired = votes(signs, choose_signs(signs, toxic, VOTERS))
-    posterior = label_model(fired)
-    names = choose_signs(signs, posterior > 0.5, SIGNS)
-    if not names:
+    places = Places(texts)
+    posterior = label_model(places.votes(choose_signs(places, toxic, VOTERS)))
+    chosen = choose_signs(places, posterior > 0.5, SIGNS)
+    if not len(chosen):
         return {}, -10.0
-    weight, bias = linear_classifier(votes(signs, names), posterior)
-    return {s: float(w) for s, w in zip(names, weight, strict=True) if w > 0}, bias
+    weight, bias = linear_classifier(places.votes(chosen), posterior)
+    return {s: float(w) for s, w in zip(places.names(chosen), weight, strict=True) if w > 0}, bias
+
+
+class Scorer:
+    """Scores whole texts with a fitted model."""
+
+    def __init__(self, model: tuple[dict[str, float], float]):
+        self.weights, self.bias = model
+        self.evidence = _Evidence(self.weights)
+
+    def __call__(self, text: str | None) -> float:
+        words = set(_WORD.findall((text or "").lower()))
+        found = {s for signs in map(self.evidence.__getitem__, words) for s in signs}
+        odds = self.bias + sum(self.weights[s] for s in sorted(found))
+        return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+
+
+class _Evidence(dict):
+    """Signs with weight by word; forgets everything when full, so memory is bounded."""
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found = tuple(s for s in signs_of(word) if s in self.weights)
+        return found
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> DataFrame:
@@ -167,26 +228,11 @@ def score_column(docs: DataFrame, model: tuple[dict[str, float], float], text: s
     docs = docs.drop(out)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    class Evidence(dict):
-        """Signs with weight by word; forgets everything when full."""
-
-        def __missing__(self, word: str) -> tuple[str, ...]:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found = tuple(s for s in signs_of(word) if s in shared.value[0])
-            return found
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (weights, bias), evidence = shared.value, Evidence()
+        score = Scorer(shared.value)
         for batch in batches:
-            scores = []
-            for value in batch.column(text):
-                words = set(_WORD.findall((value.as_py() or "").lower()))
-                found = {s for signs in map(evidence.__getitem__, words) for s in signs}
-                odds = bias + sum(weights[s] for s in sorted(found))
-                scores.append(float(1 / (1 + np.exp(-np.clip(odds, -30, 30)))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names, out])
+            scores = pa.array([score(t.as_py()) for t in batch.column(text)], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, out])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(out, DoubleType())]))
 

@@ -124,14 +124,10 @@ def test_toxic_signs_are_learned_and_copies_are_not():
         texts.append(" ".join(text))
         toxic.append(bad)
     copied = "harmless repeated sentence " + " ".join(rng.choices(words, k=30))
-    weights, bias = toxicity.fit(texts + [copied] * 50 + [None, ""], np.array(toxic + [True] * 50 + [False] * 2))
-
-    def odds(text):
-        words = {w for w, _ in toxicity.word_places(text)}
-        return bias + sum(weights.get(s, 0) for s in {s for w in words for s in toxicity.signs_of(w)})
-
-    assert all((odds(t) > 0) == bad for t, bad in zip(texts, toxic, strict=True))
-    assert odds(copied) < 0 and odds("") < 0
+    score = toxicity.Scorer(toxicity.fit(texts + [copied] * 50 + [None, ""],
+                                         np.array(toxic + [True] * 50 + [False] * 2)))
+    assert all((score(t) >= 0.5) == bad for t, bad in zip(texts, toxic, strict=True))
+    assert max(score(copied), score(""), score(None)) < 0.5
     assert toxicity.fit(["a"], np.array([False])) == ({}, -10.0)
 
 
