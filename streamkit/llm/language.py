@@ -144,10 +144,15 @@ def fit(texts: list[str], languages: list[str]) -> ByteNetwork:
 
 
 def labelled_sample(docs: DataFrame, most: int = SAMPLE) -> DataFrame:
-    """At most ``most`` texts with a letter and a language, the smallest hashes first."""
-    known = docs.where("lang IS NOT NULL").where(F.regexp_like("text", F.lit(r"\p{L}")))
-    order = F.xxhash64("doc_id", F.lit(13))
-    return known.select("text", "lang", order.alias("_o")).orderBy("_o", "text").limit(most).drop("_o")
+    """At most ``most`` texts with a language, the smallest hashes of ``doc_id`` first.
+
+    The ids are chosen before any text is read; texts without a letter are left out.
+    """
+    picked = (docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id")
+              .orderBy(F.xxhash64("doc_id", F.lit(13)), "doc_id").limit(most).distinct())
+    return (docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
+            .join(F.broadcast(picked), "doc_id")
+            .where(F.regexp_like("text", F.lit(r"\p{L}"))).select("text", "lang"))
 
 
 def learned_network(docs: DataFrame) -> ByteNetwork:

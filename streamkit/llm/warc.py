@@ -31,14 +31,15 @@ TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
 LANG = re.compile(r"""(?i)<html\b[^>]*\blang=["']?([A-Za-z-]+)""")
 LINK = re.compile(r"""(?i)<a\b[^>]*\bhref=["']?([^"'\s>]+)""")
-SPACE = re.compile(r"[^\S\n]+")
-LINES = re.compile(r" ?\n[ \n]*")
+# White space other than one plain space, so that most spaces need no replacement.
+SPACE = re.compile(r" ?[^\S\n ][^\S\n]*|  [^\S\n]*")
+LINES = re.compile(r"\n[ \n]+")
 
 
 def page_text(page: str) -> str:
     """Visible text of an HTML page, one line per block element."""
     text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub("", page)))
-    return LINES.sub("\n", SPACE.sub(" ", html.unescape(text))).strip()
+    return LINES.sub("\n", SPACE.sub(" ", html.unescape(text)).replace(" \n", "\n")).strip()
 
 
 def digest(data: bytes) -> str:
