@@ -31,15 +31,22 @@ TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
 LANG = re.compile(r"""(?i)<html\b[^>]*\blang=["']?([A-Za-z-]+)""")
 LINK = re.compile(r"""(?i)<a\b[^>]*\bhref=["']?([^"'\s>]+)""")
-# White space other than one plain space, so that most spaces need no replacement.
-SPACE = re.compile(r" ?[^\S\n ][^\S\n]*|  [^\S\n]*")
+SPACE = re.compile(r"[^\S\n ]")
 LINES = re.compile(r"\n[ \n]+")
 
 
+def single_spaced(text: str) -> str:
+    """The text with every run of white space but line breaks made one space."""
+    text = SPACE.sub(" ", text)
+    while "  " in text:
+        text = text.replace("  ", " ")
+    return text
+
+
 def page_text(page: str) -> str:
     """Visible text of an HTML page, one line per block element."""
     text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub("", page)))
-    return LINES.sub("\n", SPACE.sub(" ", html.unescape(text)).replace(" \n", "\n")).strip()
+    return LINES.sub("\n", single_spaced(html.unescape(text)).replace(" \n", "\n")).strip()
 
 
 def digest(data: bytes) -> str:
@@ -64,7 +71,7 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: str
     title = TITLE.search(body)
     lang = LANG.search(body)
     facts = [("http-status", status.partition(" ")[2]), *((f"http-{n.lower()}", v) for n, v in headers),
-             ("title", SPACE.sub(" ", html.unescape(title[1])).replace("\n", " ").strip() if title else ""),
+             ("title", single_spaced(html.unescape(title[1]).replace("\n", " ")).strip() if title else ""),
              ("language", lang[1] if lang else ""),
              *(("outlink", html.unescape(u)) for u in LINK.findall(body))]
     blocks = {"metadata": "".join(f"{n}: {v}\r\n" for n, v in facts if v),
