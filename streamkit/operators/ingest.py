@@ -70,6 +70,13 @@ def number(text: Column) -> Column:
     return F.when(is_number_text(text), text.try_cast("double"))
 
 
+def reading_field(obj: Column, name: str) -> Column:
+    """Text of a reading's field in either field style; the snake_case key wins."""
+    if name not in CAMEL_FIELDS:
+        return field(obj, name)
+    return F.when(has_key(obj, name), field(obj, name)).otherwise(field(obj, CAMEL_FIELDS[name]))
+
+
 def message_format(value: Column) -> Column:
     """Classify a raw traffic message.
 
@@ -99,13 +106,7 @@ def parse_reading_messages(messages: DataFrame, value: str = "value") -> DataFra
     parsed = with_json_object(messages, value)
     obj = F.col("_j")
 
-    def pick(name: str) -> Column:
-        if name not in CAMEL_FIELDS:
-            return field(obj, name)
-        return F.when(has_key(obj, name), field(obj, name)).otherwise(
-            field(obj, CAMEL_FIELDS[name]))
-
-    time_text = pick("action_time")
+    time_text = reading_field(obj, "action_time")
     time_long = parse_long(time_text)
     seconds = F.when(has_key(obj, "action_time"), time_long).otherwise(
         (time_long - F.pmod(time_long, F.lit(1000))) / F.lit(1000)).cast("bigint")
@@ -113,16 +114,16 @@ def parse_reading_messages(messages: DataFrame, value: str = "value") -> DataFra
               .when(obj.isNull(), "not_object")
               .when(time_text.isNull(), "no_time")
               .when(time_long.isNull(), "bad_time")
-              .when(pick("monitor_id").isNull(), "no_monitor"))
+              .when(reading_field(obj, "monitor_id").isNull(), "no_monitor"))
     return parsed.select(
         *messages.columns,
         seconds.alias("action_time"),
-        pick("monitor_id").alias("monitor_id"),
-        pick("camera_id").alias("camera_id"),
+        reading_field(obj, "monitor_id").alias("monitor_id"),
+        reading_field(obj, "camera_id").alias("camera_id"),
         field(obj, "car").alias("car"),
         number(field(obj, "speed")).alias("speed"),
-        pick("road_id").alias("road_id"),
-        pick("area_id").alias("area_id"),
+        reading_field(obj, "road_id").alias("road_id"),
+        reading_field(obj, "area_id").alias("area_id"),
         reason.alias("_reason"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +109,27 @@ def exact_key_column(key: str) -> str:
     return f"{key}_hex"
 
 
+def _load_staged(df: DataFrame, url: str, table: str, column_types: str | None,
+                 properties: dict[str, str] | None, statement: Callable[[str], str]) -> None:
+    """Write ``df`` in parallel to a fresh staging table, run ``statement`` on it, drop it."""
+    spark = df.sparkSession
+    staging = f"{table}_stage_{uuid.uuid4().hex[:10]}"
+    writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
+              .mode("errorifexists"))
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    try:
+        writer.save()
+        _execute(spark, url, [statement(staging)], properties)
+    except Exception:
+        with contextlib.suppress(Exception):  # the write may have failed before the table was made
+            _execute(spark, url, [f"DROP TABLE {staging}"], properties)
+        raise
+    _execute(spark, url, [f"DROP TABLE {staging}"], properties)
+
+
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
                 dialect: str = "standard", column_types: str | None = None,
                 exact_keys: bool = False, greatest: str | None = None,
@@ -129,7 +150,6 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
     ``greatest`` names a running maximum: a stored row changes only for a
     greater value, so replaying a part of the input never lowers it.
     """
-    spark = df.sparkSession
     if exact_keys:
         text = [k for k in keys if isinstance(df.schema[k].dataType, StringType)]
         for k in text:
@@ -138,19 +158,30 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
             hex_types = ", ".join(f"{exact_key_column(k)} VARCHAR(4000)" for k in text)
             column_types = f"{column_types}, {hex_types}" if column_types else hex_types
         keys = [exact_key_column(k) if k in text else k for k in keys]
-    staging = f"{table}_stage_{uuid.uuid4().hex[:10]}"
-    writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
-              .mode("errorifexists"))
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    for k, v in (properties or {}).items():
-        writer = writer.option(k, v)
-    try:
-        writer.save()
-        _execute(spark, url, [merge_statement(table, staging, keys, df.columns, dialect, greatest)],
-                 properties)
-    except Exception:
-        with contextlib.suppress(Exception):  # the write may have failed before the table was made
-            _execute(spark, url, [f"DROP TABLE {staging}"], properties)
-        raise
-    _execute(spark, url, [f"DROP TABLE {staging}"], properties)
+    _load_staged(df, url, table, column_types, properties, lambda staging: merge_statement(
+        table, staging, keys, df.columns, dialect, greatest))
+
+
+def insert_new_statement(target: str, staging: str, keys: Sequence[str], columns: Sequence[str],
+                         dialect: str = "standard") -> str:
+    """SQL that inserts the staging rows whose ``keys`` the target does not hold yet."""
+    quote = "`" if dialect == "mysql" else '"'
+    names = ", ".join(f"{quote}{c}{quote}" for c in columns)
+    same = " AND ".join(f"t.{quote}{k}{quote} = s.{quote}{k}{quote}" for k in keys)
+    return (f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same})")
+
+
+def insert_new_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
+                    dialect: str = "standard", column_types: str | None = None,
+                    properties: dict[str, str] | None = None) -> None:
+    """Append rows to ``table`` once, however often the same batch is replayed.
+
+    ``keys`` identify a row at its source (such as topic partition and
+    offset) and must be stored in the table, best with an index.  The rows
+    reach the table in one statement, so an interrupted batch leaves all of
+    them or none.  Columns that ``df`` lacks, such as a generated id, are
+    filled by the database.
+    """
+    _load_staged(df, url, table, column_types, properties, lambda staging: insert_new_statement(
+        table, staging, keys, df.columns, dialect))

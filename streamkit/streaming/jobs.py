@@ -113,10 +113,10 @@ def fever_history_stream(sensors: DataFrame, threshold: int = 38, min_count: int
                                         FEVER_OUTPUT, "Append", _time_mode(ttl_ms)))
 
 
-def repeat_violations_stream(lines: DataFrame, gap: int = 5,
-                             ttl_ms: int | None = None) -> DataFrame:
+def repeat_violations_stream(lines: DataFrame, gap: int = 5, ttl_ms: int | None = None,
+                             require_64_bit: bool = False) -> DataFrame:
     """Violation lines whose plate was seen within ``gap`` of its previous line."""
-    parsed = parse_violation_lines(lines, require_64_bit=False)
+    parsed = parse_violation_lines(lines, require_64_bit=require_64_bit)
     valid = parsed.where(F.col("_reason").isNull()).select(
         "msg_offset", "id", "car", "violation", "create_time")
     return (valid.groupBy("car")
@@ -159,21 +159,23 @@ def run_upsert(df: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame]
 class RefreshingDimension:
     """A dimension table reloaded when older than ``refresh_seconds``.
 
-    ``load`` builds the dimension (say, a JDBC scan of the limit table);
+    ``load`` builds the dimension (say, a JDBC scan of the limit table) and
+    ``reduce`` what is kept of it, by default the current row per monitor;
     :meth:`current` returns the cached copy, reloading it first when it is
     stale, so lookups are at most ``refresh_seconds`` behind the source.
     """
 
     def __init__(self, load: Callable[[], DataFrame], refresh_seconds: float = 10.0,
-                 clock: Callable[[], float] = time.monotonic):
-        self.load, self.refresh, self.clock = load, refresh_seconds, clock
+                 clock: Callable[[], float] = time.monotonic,
+                 reduce: Callable[[DataFrame], DataFrame] = current_limits):
+        self.load, self.refresh, self.clock, self.reduce = load, refresh_seconds, clock, reduce
         self._df: DataFrame | None = None
         self._at = float("-inf")
 
     def current(self) -> DataFrame:
         now = self.clock()
         if self._df is None or now - self._at >= self.refresh:
-            fresh = current_limits(self.load()).cache()
+            fresh = self.reduce(self.load()).cache()
             fresh.count()
             if self._df is not None:
                 self._df.unpersist()
