@@ -27,6 +27,7 @@ from streamkit.operators.sequence import materialize
 from streamkit.session import stored
 
 WINDOW = 10
+COPY_PARTS = 32  # parts over which the copies of one text are spread in a join
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 
@@ -115,7 +116,10 @@ def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text")
     hit = spans.select("text_key", covered(F.col("hits")).cast("bigint").alias("n_hit")).join(
         item_lists, "text_key", "left")
     none = F.array().cast("array<string>")
-    return rows.join(hit, "text_key", "left").drop("text_key").withColumns({
+    # A text may have any number of copies, so each finding meets them in several parts.
+    hit = hit.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1)).cast("array<bigint>")))
+    parted = rows.withColumn("_part", F.monotonically_increasing_id() % COPY_PARTS)
+    return parted.join(hit, ["text_key", "_part"], "left").drop("text_key", "_part").withColumns({
         "n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", none),
         "n_items": F.size(F.coalesce("items", none)).cast("bigint")})
 
