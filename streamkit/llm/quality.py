@@ -1,7 +1,8 @@
 """Quality verdicts from text statistics and robust multivariate outliers.
 
 Fixed rules reject texts that are too short or mostly repeat themselves.
-The rest are judged against their peers.  For every language and source the
+The rest are judged against their peers: the texts of their language and
+source, or a wider circle where these are few.  For every such group the
 minimum-covariance-determinant estimate finds the centre and spread of the
 three quarters of texts that lie closest together; a text is rejected if its
 Mahalanobis distance from that centre is far beyond what such a spread
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.llm.windows import covered, run_hashes
+from streamkit.operators.limits import sized_broadcast
 from streamkit.operators.sequence import materialize
 from streamkit.session import stored
 
@@ -165,11 +167,11 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang",
                      source: str = "source") -> DataFrame:
     """Every row of ``docs`` without its text, with statistics, ``base_failed`` and ``kept``.
 
-    Texts are compared within their language and source; sources with fewer
-    than ``MIN_GROUP`` different texts are pooled by language.  Where even
-    the pool is smaller there is no standard, and the fixed rules decide
-    alone.  Null languages and sources are groups like any other.  Columns of
-    ``docs`` named like the results, or like a step in between, are left out.
+    Texts are compared within their language and source, those of a source
+    with fewer than ``MIN_GROUP`` different texts with their whole language,
+    and those of a language with fewer with all texts.  Null languages and
+    sources are groups like any other.  Columns of ``docs`` named like the
+    results, or like a step in between, are left out.
     """
     taken = re.compile("x[1-5]|[mlc]_[0-4](_[0-4])?|count|group|d2|scale|volume|" + "|".join(RESULTS))
     docs = docs.drop(*[c for c in docs.columns if taken.fullmatch(c.lower())])
@@ -181,17 +183,25 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang",
                   "text-statistics")
     names = list(_vector())
     distinct = rows.where(~F.col("base_failed")).select("_lang", "_source", *names).distinct()
-    sizes = materialize(distinct.groupBy("_lang", "_source").count())
-    large = sizes.where(F.col("count") >= MIN_GROUP)
-    group = F.struct("_lang", F.when(F.col("count").isNotNull(), F.col("_source")).alias("_source"))
+    enough = F.col("count") >= MIN_GROUP
+    sources = materialize(distinct.groupBy("_lang", "_source").count().where(enough)
+                          .select("_lang", "_source", F.lit(True).alias("_own")))
+    languages = materialize(distinct.select("_lang", *names).distinct().groupBy("_lang").count()
+                            .where(enough).select("_lang", F.lit(True).alias("_pool")))
 
     def grouped(table: DataFrame) -> DataFrame:
-        return (table.join(large, ["_lang", "_source"], "left")
-                .withColumn("group", F.to_json(group)).drop("count"))
-
-    vectors = grouped(distinct)
-    enough = vectors.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group")
-    spread = robust_spread(materialize(vectors.join(enough, "group", "left_semi")), names)
+        group = F.struct(F.when(F.col("_pool"), F.col("_lang")).alias("lang"),
+                         F.when(F.col("_own"), F.col("_source")).alias("source"))
+        return (table.join(sized_broadcast(sources), ["_lang", "_source"], "left")
+                .join(sized_broadcast(languages), "_lang", "left")
+                .withColumn("group", F.to_json(group)).drop("_own", "_pool"))
+
+    of_lang, of_source = F.col("_lang").alias("lang"), F.col("_source").alias("source")
+    every = F.array(F.to_json(F.struct(of_lang, of_source)), F.to_json(F.struct(of_lang)), F.lit("{}"))
+    used = materialize(grouped(rows.select("_lang", "_source").distinct()).select("group").distinct())
+    vectors = (distinct.withColumn("group", F.explode(every))
+               .join(sized_broadcast(used), "group", "left_semi").select("group", *names).distinct())
+    spread = robust_spread(materialize(vectors), names)
     judged = _with_distance(grouped(rows), spread, names)
     far = F.coalesce(F.col("d2") / F.col("scale") > MAX_DISTANCE, F.lit(False))
     return judged.withColumns({"distance": F.col("d2") / F.col("scale"),

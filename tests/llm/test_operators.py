@@ -114,6 +114,20 @@ def test_quality_statistics_and_outliers(spark, docs):
     assert {r.doc_id for r in got.where("NOT kept").collect()} == set(range(1000, 1040))
 
 
+def test_quality_judges_small_sources_and_languages(spark):
+    rng = random.Random(12)
+
+    def text(mark=""):
+        return " ".join(f"{w}{rng.randrange(99)}{mark}" for w in rng.choices(WORDS, k=rng.randrange(80, 300)))
+
+    rows = [(i, text(), "en", "large") for i in range(300)]
+    rows += [(1000 + i, text(), "en", "small") for i in range(50)] + [(2000 + i, text(), "xx", "rare") for i in range(5)]
+    rows += [(3000 + i, text("$$$"), "en", "small") for i in range(5)] + [(3005, text("$$$"), "xx", "rare")]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("NOT kept").collect()} == set(range(3000, 3006))
+    assert got.where("distance IS NULL").count() == 0
+
+
 def test_columns_of_the_mapped_operators(docs):
     path = jobs.vocabulary_path()
     coded = bpe.encode_column(docs, "text", path, out="count")
