@@ -1,4 +1,4 @@
-"""The corpus pipeline: from raw documents to token counts, in five stages.
+"""The corpus pipeline: from raw documents to token ids, in five stages.
 
 Each stage is a function of a session, the documents the stage before it kept,
 and the folder of tables; its result is written as Parquet and read back, so a
@@ -41,8 +41,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token count and digests of the ids and of the text decoded from them."""
-    return bpe.token_digests(docs.select("doc_id", "text"), "text", vocabulary_path()).drop("text")
+    """Token ids of every document, their count, and digests of the ids and of the text decoded from them."""
+    coded = bpe.token_digests(docs.select("doc_id", "text"), "text", vocabulary_path(), tokens="tokens")
+    return coded.select("doc_id", "tokens", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 STAGES = [

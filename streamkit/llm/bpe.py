@@ -222,37 +222,45 @@ def decode_column(df: DataFrame, tokens: str, vocabulary_path: str, out: str = "
 
 
 class _Seen:
-    """Counts and digests the packed ids that pass through."""
+    """Counts and digests the packed ids that pass through, and keeps them if wanted."""
 
-    def __init__(self):
+    def __init__(self, keep: bool):
         self.tokens, self.digest = 0, hashlib.sha256()
+        self.kept: list[bytes] | None = [] if keep else None
 
     def passing(self, blocks: Iterator[bytes]) -> Iterator[bytes]:
         for block in blocks:
             self.tokens += len(block) // 4
             self.digest.update(block)
+            if self.kept is not None:
+                self.kept.append(block)
             yield block
 
 
-def token_digests(df: DataFrame, text: str, vocabulary_path: str) -> DataFrame:
+def token_digests(df: DataFrame, text: str, vocabulary_path: str, tokens: str | None = None) -> DataFrame:
     """Add ``n_tokens`` and SHA-256 digests of the ids and of the text decoded from them.
 
     Both are computed block by block, so a very long text never exists as a
     token list.  ``ids_sha256`` is over the ids as little-endian unsigned
-    32-bit integers, ``decoded_sha256`` over the decoded text in UTF-8.
+    32-bit integers, ``decoded_sha256`` over the decoded text in UTF-8.  With
+    ``tokens``, the same pass also adds the ids themselves under that name.
     """
     def make(bpe: ByteBPE, values: Iterator[str | None]):
-        counts, ids, texts = [], [], []
+        counts, ids, texts, lists = [], [], [], []
         for value in values:
-            seen = _Seen()
+            seen = _Seen(tokens is not None)
             of_text = hashlib.sha256()
             for part in bpe.decode_blocks(seen.passing(bpe.packed_blocks(value or ""))):
                 of_text.update(part.encode("utf-8", "surrogatepass"))
             counts.append(seen.tokens)
             ids.append(seen.digest.hexdigest())
             texts.append(of_text.hexdigest())
-        return [counts, ids, texts]
+            if tokens is not None:
+                lists.append(np.frombuffer(b"".join(seen.kept), "<i4"))
+        return [counts, ids, texts] if tokens is None else [counts, ids, texts, lists]
 
     fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
               StructField("decoded_sha256", StringType())]
+    if tokens is not None:
+        fields.append(StructField(tokens, ArrayType(IntegerType())))
     return _with_columns(df, text, fields, vocabulary_path, make)

@@ -13,6 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamkit.llm import (bpe, decontaminate, jobs, language, near_dedup, pii, quality, sharding, toxicity,
                            url_filter, warc)
 
@@ -143,6 +144,14 @@ def test_columns_of_the_mapped_operators(docs):
     assert {r.lang for r in named.collect()} == {"und"}
 
 
+def test_the_pipeline_returns_token_ids(spark, docs):
+    path = jobs.vocabulary_path()
+    got = corpus_pipeline.tokenize(spark, docs, "")
+    back = {r.doc_id: r.text for r in bpe.decode_column(got, "tokens", path).collect()}
+    assert back == {r.doc_id: r.text or "" for r in docs.collect()}
+    assert got.where("size(tokens) != n_tokens").count() == 0
+
+
 def test_url_verdicts_follow_links(spark):
     def page(link):
         return f'<html><head><link rel="canonical" href="{link}"></head>'
