@@ -297,8 +297,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep the row with the least key of each near-duplicate class, all columns unchanged.
 
-    Keys must be unique and not null.
+    Keys may be null (they come last) or repeat: rows are told apart by a
+    number of their own, stored with them so that every pass sees the same
+    one, and each is compared by its own text.
     """
-    classes = near_duplicate_classes(docs, key, text)
-    kept = classes.where(F.col(key) == F.col("class_id")).select(key)
-    return docs.join(kept, key, "left_semi")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-duplicate-rows")
+    classes = near_duplicate_classes(rows, "_row", text)
+    order = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    kept = (classes.join(rows.select("_row", key), "_row").groupBy("class_id")
+            .agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -42,6 +42,14 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 5, 6, 7, 8]
 
 
+def test_one_row_of_a_class_stays_whatever_its_key(spark):
+    rng = random.Random(13)
+    a, b, c = (" ".join(rng.choices(WORDS, k=150)) for _ in range(3))
+    rows = [(None, a), (None, a + " end"), (None, b), (5, c), (5, c), (5, c + " end"), (5, "other"), (None, c), (7, "other")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept) == sorted([(0, a), (0, b), (5, c), (5, "other")])
+
+
 def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 7)
     rng = random.Random(9)
