@@ -16,14 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from streamkit.operators.limits import sized_broadcast
+from streamkit.operators.sequence import materialize
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 SAMPLE = 4000
+LEAST_SAMPLE = 100
 STEPS = 1500
 BATCH = 64
 BLOCK = 32
@@ -143,16 +147,26 @@ def fit(texts: list[str], languages: list[str]) -> ByteNetwork:
     return network
 
 
-def labelled_sample(docs: DataFrame, most: int = SAMPLE) -> DataFrame:
-    """At most ``most`` texts with a language, the smallest hashes of ``doc_id`` first.
+def labelled_sample(docs: DataFrame, most: int = SAMPLE, least: int = LEAST_SAMPLE) -> DataFrame:
+    """Texts of every language, those with the smallest hashes of ``doc_id`` first.
 
-    The ids are chosen before any text is read; texts without a letter are left out.
+    Each of n languages gives at most ``most / n`` texts, or ``least`` if that
+    is more, so a rare language gives all it has and the sample holds at most
+    ``max(most, least * n)`` texts.  The ids are chosen before any text is
+    read; texts without a letter are left out.
     """
-    picked = (docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id")
-              .orderBy(F.xxhash64("doc_id", F.lit(13)), "doc_id").limit(most).distinct())
-    return (docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
-            .join(F.broadcast(picked), "doc_id")
-            .where(F.regexp_like("text", F.lit(r"\p{L}"))).select("text", "lang"))
+    known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
+    counts = materialize(known.groupBy("lang").count())
+    share = max(least, most // max(1, counts.count()))
+    # Twice the share passes the threshold on average; the exact cut sorts only these.
+    place = F.xxhash64("doc_id", F.lit(13))
+    near = (known.select("doc_id", "lang").join(sized_broadcast(counts), "lang")
+            .where(place / 2.0 ** 64 + 0.5 <= 2.0 * share / F.col("count")).select("doc_id", "lang").distinct())
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    picked = near.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= share).drop("_at")
+    return (known.select("doc_id", "text", "lang").join(sized_broadcast(materialize(picked)), ["doc_id", "lang"])
+            .where(F.regexp_like("text", F.lit(r"\p{L}")))
+            .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("text", "lang"))
 
 
 def learned_network(docs: DataFrame) -> ByteNetwork:

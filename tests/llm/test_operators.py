@@ -137,6 +137,13 @@ def test_quality_judges_small_sources_and_languages(spark):
     assert got.where("distance IS NULL").count() == 0
 
 
+def test_rare_languages_are_in_the_bounded_sample(spark):
+    df = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+                                    F.when(F.col("id") % 6000 == 0, "xb").otherwise("xa").alias("lang"))
+    got = {r.lang: r["count"] for r in language.labelled_sample(df).groupBy("lang").count().collect()}
+    assert got == {"xa": 2000, "xb": 5}
+
+
 def test_columns_of_the_mapped_operators(docs):
     path = jobs.vocabulary_path()
     coded = bpe.encode_column(docs, "text", path, out="count")
