@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 SCHEMA = ("record_type string, record_id string, refers_to string, target_uri string, date string, "
           "content_type string, block_digest string, source_digest string, content_length bigint, "
           "block string")
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)")
+# All that a head can hold besides tags without text.  The head itself has no sure end: its tags may be left out.
+HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)")
 BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|"
                    r"main|aside|blockquote|pre|title)\b[^>]*>")
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")

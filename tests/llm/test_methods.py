@@ -142,6 +142,12 @@ def test_languages_on_held_out_texts():
     assert names[-3:] == ["und"] * 3 and all(0 <= s <= 1 for s in scores)
 
 
+def test_page_text_without_the_end_of_the_head():
+    rest = "<title>T</title><style>p {}</style>"
+    for start in (f"<html><head>{rest}</head><body>", f"<html><head>{rest}<body>", f"<head>{rest}", rest):
+        assert warc.page_text(f"{start}<p>All the text</p></body></html>") == "All the text"
+
+
 def test_derivatives_point_to_their_source():
     page = "<html lang='en'><head><title>A &amp; B</title></head><body><p>One<br>two</p><script>x</script><a href='/c'>c</a>"
     block = f"HTTP/1.1 200 OK\r\nServer: test\r\n\r\n{page}"
