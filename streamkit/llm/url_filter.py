@@ -10,8 +10,13 @@ is explicitly allowed, else block if any is blocked, else allow.
 
 from __future__ import annotations
 
+import html
+import re
 import string
+from collections.abc import Iterator
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,9 @@ from streamkit.operators.sequence import materialize
 
 CANONICAL = r"""(?i)<link\b[^>]*\brel=["']?canonical["']?[^>]*>"""
 REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*>"""
+BASE = r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)"""
+ENTITY = re.compile(r"&#?\w+;")
+SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 def url_host(url: Column | str) -> Column:
@@ -37,16 +45,35 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def link_target(page: str, base: str, link: str) -> str | None:
+    """The full address behind a link as written in a page; ``base`` is the page's base address or empty."""
+    base, link = (ENTITY.sub(lambda m: html.unescape(m[0]), x) for x in (base, link))
+    try:
+        return link if SCHEME.match(link) else urljoin(urljoin(page, base), link)
+    except ValueError:  # such as a broken IPv6 host
+        return None
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Canonical links and refresh redirects in ``html``: ``src`` and ``dst`` URLs.
 
-    Fragments are cut off; links to relative addresses are left out.
+    Relative links count from the page's address, or from its base address if
+    it names one.  Fragments are cut off.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL, 0),
                                  r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", REFRESH, 0),
                                r"""(?i)\burl=["']?([^"'\s>]+)""", 1)
-    return (pages.select("url", F.explode(F.array(canonical, refresh)).alias("to"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = map(link_target, *(batch.column(c).to_pylist() for c in ("url", "base", "link")))
+            yield pa.RecordBatch.from_arrays([batch.column("url"), pa.array(found, pa.string())], names=["url", "to"])
+
+    return (pages.where("url IS NOT NULL")
+            .select("url", F.regexp_extract("html", BASE, 1).alias("base"),
+                    F.explode(F.array(canonical, refresh)).alias("link"))
+            .where("link != ''").mapInArrow(run, "url string, to string")
             .where(F.contains("to", F.lit("://")))
             .select(without_fragment("url").alias("src"), without_fragment("to").alias("dst")))
 

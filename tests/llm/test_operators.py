@@ -184,6 +184,17 @@ def test_url_verdicts_follow_links(spark):
                    9: (None, "allow")}
 
 
+def test_relative_and_escaped_links_are_followed(spark):
+    rows = [("http://a.io/x/1", '<link rel="canonical" href="/new">'), ("http://a.io/x/2", '<link rel=canonical href="3?a=1&amp;b=2">'),
+            ("http://a.io/x/4", '<meta http-equiv="refresh" content="0; url=//b.io/#top">'),
+            ("http://a.io/x/5", '<base href="http://c.io/d/"><link rel="canonical" href="e">'),
+            ("http://a.io/x/6", '<link rel="canonical" href="http://[broken">'), ("http://a.io/x/7", '<link rel="canonical" href="//[broken">'),
+            (None, '<link rel="canonical" href="/new">'), ("http://a.io/x/8", None)]
+    got = {(r.src[-1], r.dst) for r in url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got == {("1", "http://a.io/new"), ("2", "http://a.io/x/3?a=1&b=2"), ("4", "http://b.io/"), ("5", "http://c.io/d/e"),
+                   ("6", "http://[broken")}
+
+
 def test_archive_files(spark, scratch_dir):
     df = spark.createDataFrame([("<urn:uuid:1>", "http://h/", "2025-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\n\r\n<p>Hé"),
                                 (None, None, None, None)], "record_id string, target_uri string, date string, block string")
