@@ -65,10 +65,11 @@ def split_response(block: str) -> tuple[str, list[tuple[str, str]], str]:
     return status, [(n.strip(), v.strip()) for n, colon, v in pairs if colon], body
 
 
-def derive(record_id: str | None, uri: str | None, date: str | None, block: str | None) -> list[dict]:
-    """The metadata and the conversion record of one response."""
+def derive(record_id: str | None, uri: str | None, date: str | None, block: str | None,
+           payload_digest: str | None = None) -> list[dict]:
+    """The metadata and the conversion record of one response; its payload digest is computed if not given."""
     status, headers, body = split_response(block or "")
-    source = digest(body.encode("utf-8", "surrogatepass"))
+    source = digest(body.encode("utf-8", "surrogatepass")) if payload_digest is None else payload_digest
     title = TITLE.search(body)
     lang = LANG.search(body)
     facts = [("http-status", status.partition(" ")[2]), *((f"http-{n.lower()}", v) for n, v in headers),
@@ -92,9 +93,13 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: str
 def derivatives(responses: DataFrame) -> DataFrame:
     """Two records per row of ``(record_id, target_uri, date, block)``.
 
-    ``block`` is the HTTP response as text.  An empty or null block gives
-    records with empty blocks; other columns are ignored.
+    ``block`` is the HTTP response as text.  An optional column
+    ``payload_digest`` holds the archive's own digests, which are over the
+    bytes before decoding; where it is null, the digest is that of the text in
+    UTF-8.  An empty or null block gives records with empty blocks; other
+    columns are ignored.
     """
+    known = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
     schema = pa.schema([(f.split()[0], pa.int64() if f.endswith("bigint") else pa.string())
                         for f in SCHEMA.split(", ")])
 
@@ -102,11 +107,12 @@ def derivatives(responses: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500).to_pydict()
-                rows = zip(*(part[c] for c in ("record_id", "target_uri", "date", "block")), strict=True)
+                rows = zip(*(part[c] for c in ("record_id", "target_uri", "date", "block", "payload_digest")),
+                           strict=True)
                 yield pa.RecordBatch.from_pylist([r for row in rows for r in derive(*row)], schema)
 
     return responses.select("record_id", "target_uri", F.col("date").cast("string").alias("date"),
-                            "block").mapInArrow(run, SCHEMA)
+                            "block", known.cast("string").alias("payload_digest")).mapInArrow(run, SCHEMA)
 
 
 def write_warc(records: DataFrame, path: str) -> None:

@@ -195,6 +195,14 @@ def test_relative_and_escaped_links_are_followed(spark):
                    ("6", "http://[broken")}
 
 
+def test_the_digest_of_the_archive_is_passed_on(spark):
+    rows = [("<urn:uuid:1>", "HTTP/1.1 200 OK\r\n\r\nHé", "sha1:OFTHEBYTES"), ("<urn:uuid:2>", "Hé", None)]
+    df = spark.createDataFrame(rows, "record_id string, block string, payload_digest string").withColumns(
+        {"target_uri": F.lit("http://h/"), "date": F.lit("2025-01-01T00:00:00Z")})
+    got = {(r.refers_to, r.source_digest) for r in warc.derivatives(df).collect()}
+    assert got == {("<urn:uuid:1>", "sha1:OFTHEBYTES"), ("<urn:uuid:2>", warc.digest("Hé".encode()))}
+
+
 def test_archive_files(spark, scratch_dir):
     df = spark.createDataFrame([("<urn:uuid:1>", "http://h/", "2025-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\n\r\n<p>Hé"),
                                 (None, None, None, None)], "record_id string, target_uri string, date string, block string")
