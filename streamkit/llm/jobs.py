@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm import bpe, decontaminate, language, near_dedup, pii, quality, sharding, toxicity, url_filter, warc
+from streamkit.llm import (bpe, decontaminate, language, lexical, mixing, near_dedup, pii, quality, sharding,
+                           toxicity, url_filter, vector_codes, warc)
 from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
@@ -94,3 +96,26 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 def page_derivatives(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of every archived response."""
     return warc.derivatives(responses)
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all vectors, what they lose per vector and label, and the codebooks' digest."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = vector_codes.compress_vectors(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item's words."""
+    index = lexical.build_index(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = lexical.search(index, read_table(spark, tables_dir, "benchmark"))
+    return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    rows, pieces = mixing.mixed_blocks(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return rows.join(taken, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
