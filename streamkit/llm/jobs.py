@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streamkit.llm import (bpe, decontaminate, language, lexical, mixing, near_dedup, pii, quality, sharding,
                            toxicity, url_filter, vector_codes, warc)
-from streamkit.session import stored
+from streamkit.session import fresh_subdir, stored
 from streamkit.sources.tables import read_table
 
 SHARDS = 40
@@ -108,7 +108,8 @@ def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark item's words."""
-    index = lexical.build_index(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    index = fresh_subdir(spark, "lexical-index")
+    lexical.build_index(read_table(spark, tables_dir, "documents"), index)
     found = lexical.search(index, read_table(spark, tables_dir, "benchmark"))
     return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
 

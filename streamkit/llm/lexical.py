@@ -24,16 +24,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from streamkit.operators.aggregates import top_n_per_group
-from streamkit.session import stored
+from streamkit.session import fresh_subdir, stored
 
 # Queries searched in one pass, and their distinct words at most (about):
 # together they bound the table of weights that each task holds.
 PASS_QUERIES, PASS_WORDS = 500, 20_000
+PASS_STRATA = 200  # strata a task reads, orders by their bounds and visits at once
 # A word is a run of digits, letters and characters beyond ASCII; only A-Z change case.
 LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
@@ -47,6 +48,14 @@ def _texts(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     return batch.column(name).cast(pa.binary()).to_pylist()
 
 
+class _Codes(dict):
+    """Numbers words in the order they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = len(self)
+        return code
+
+
 def corpus_size(docs: DataFrame, text: str = "text") -> tuple[int, int]:
     """How many texts have a word, and the words of all texts together."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,21 +67,27 @@ def corpus_size(docs: DataFrame, text: str = "text") -> tuple[int, int]:
     return got[0] or 0, got[1] or 0
 
 
-def build_index(docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
-    """The index of all texts with a word, one row per task's batch of texts and stratum.
+def build_index(docs: DataFrame, path: str, text: str = "text", row_id: str = "doc_id") -> None:
+    """Write the index of all texts with a word, one row per task's batch of texts and stratum.
 
     Columns: ``m``; ``ids``, ascending with nulls last; ``words``; ``df``, in
     how many of the stratum's texts each word occurs; and the postings of one
     word after the other, each by rising ``tf``: ``tf`` and ``member``, the
-    place in ``ids``.  The table is stored, so searches share it.
+    place in ``ids``.
     """
     texts, total = corpus_size(docs, text)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch.column(row_id), null_placement="at_end"))
-            counts = [Counter(words_of(t)) for t in _texts(batch, text)]
-            sizes = np.array([c.total() for c in counts])
+            codes, word, tf = _Codes(), [], []
+            for t in _texts(batch, text):
+                counts = Counter(words_of(t))
+                word.append(np.fromiter(map(codes.__getitem__, counts), "int32", len(counts)))
+                tf.append(np.fromiter(counts.values(), "int32", len(counts)))
+            sizes = np.array([n.sum() for n in tf])
+            doc = np.repeat(np.arange(len(tf), dtype="int32"), [len(n) for n in tf])
+            word, tf = np.concatenate(word), np.concatenate(tf)
             found = np.flatnonzero(sizes)
             if not found.size:
                 continue
@@ -83,10 +98,6 @@ def build_index(docs: DataFrame, text: str = "text", row_id: str = "doc_id") ->
             place = np.zeros(len(m), "int32")
             place[by_m] = np.arange(len(by_m)) - first[np.searchsorted(strata, m[by_m])]
 
-            doc = np.repeat(np.arange(len(counts)), [len(c) for c in counts])
-            tf = np.fromiter((n for c in counts for n in c.values()), "int32", len(doc))
-            coded = pa.array([w for c in counts for w in c], pa.binary()).dictionary_encode()
-            word = coded.indices.to_numpy()
             order = np.lexsort((tf, word, m[doc]))
             doc, tf, word = doc[order], tf[order], word[order]
             starts = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (m[doc[1:]] != m[doc[:-1]])])
@@ -96,16 +107,24 @@ def build_index(docs: DataFrame, text: str = "text", row_id: str = "doc_id") ->
                 ends = np.r_[np.searchsorted(norm, strata), len(values)].astype("int32")
                 return pa.ListArray.from_arrays(pa.array(ends), values)
 
-            names = coded.dictionary.cast(pa.string()).take(pa.array(word[starts]))
+            names = pa.array(codes, pa.binary()).cast(pa.string()).take(pa.array(word[starts]))
             yield pa.RecordBatch.from_pydict({
                 "m": strata, "ids": by_stratum(batch.column(row_id).take(pa.array(by_m)), m[by_m]),
                 "words": by_stratum(names, m[doc[starts]]), "df": by_stratum(pa.array(df), m[doc[starts]]),
                 "tf": by_stratum(pa.array(tf), m[doc]), "member": by_stratum(pa.array(place[doc]), m[doc])})
 
     kind = docs.schema[row_id].dataType.simpleString()
-    return stored(docs.select(row_id, text).mapInArrow(
-        index, f"m long, ids array<{kind}>, words array<string>, df array<int>, tf array<int>, member array<int>"),
-        "lexical-index")
+    docs.select(row_id, text).mapInArrow(
+        index, f"m long, ids array<{kind}>, words array<string>, df array<int>, tf array<int>, member array<int>"
+    ).write.parquet(path)
+
+
+def _read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index, its wide rows read few at a time: these settings need a session of their own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PASS_STRATA))
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(PASS_STRATA))
+    return session.read.parquet(path)
 
 
 def _query_words(items: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -123,15 +142,16 @@ def _query_words(items: DataFrame, item_id: str, text: str) -> DataFrame:
     return joined.mapInArrow(count, f"item {kind}, words array<string>, times array<long>").where(F.size("words") > 0)
 
 
-def search(index: DataFrame, items: DataFrame, k: int = 10, item_id: str = "item_id", item_text: str = "text",
+def search(path: str, items: DataFrame, k: int = 10, item_id: str = "item_id", item_text: str = "text",
            row_id: str = "doc_id") -> DataFrame:
-    """The ``k`` best texts of the index for every query: ``item_id``, ``rank``, ``doc_id``, ``score``.
+    """The ``k`` best texts of the index at ``path`` for every query: ``item_id``, ``rank``, ``doc_id``, ``score``.
 
     A text's score sums, over the query's words with their repeats, the word's
     weight times its impact; scores of 0 are no result, and equal scores go by
     rising id, nulls last.  Queries are searched in passes of a bounded size.
     Queries without a word and empty indexes give no rows.
     """
+    index = _read_index(items.sparkSession, path)
     texts = index.agg(F.sum(F.size("ids"))).first()[0] or 0
     queries = stored(_query_words(items, item_id, item_text), "queries")
     n, words = queries.agg(F.count(F.lit(1)), F.sum(F.size("words"))).first()
@@ -142,7 +162,10 @@ def search(index: DataFrame, items: DataFrame, k: int = 10, item_id: str = "item
         part = _search_pass(index, asked, texts, k, queries.schema["item"].dataType)
         best = part if best is None else best.unionAll(part)
     ranked = top_n_per_group(best, ["item"], [F.desc("score"), F.asc_nulls_last("id")], k)
-    return ranked.select(F.col("item").alias(item_id), "rank", F.col("id").alias(row_id), "score")
+    found = fresh_subdir(items.sparkSession, "search-results")
+    ranked.write.parquet(found)
+    return items.sparkSession.read.schema(ranked.schema).parquet(found).select(
+        F.col("item").alias(item_id), "rank", F.col("id").alias(row_id), "score")
 
 
 def _weights(index: DataFrame, vocabulary: pa.Array, texts: int) -> np.ndarray:

@@ -43,13 +43,14 @@ def random_text(rng, most):
 
 
 @pytest.mark.parametrize("pass_queries", [500, 7])
-def test_search_equals_scoring_everything(spark, monkeypatch, pass_queries):
+def test_search_equals_scoring_everything(spark, scratch_dir, monkeypatch, pass_queries):
     monkeypatch.setattr(lexical, "PASS_QUERIES", pass_queries)
     rng = random.Random(pass_queries)
     texts = [(i, random_text(rng, rng.choice([5, 40, 300]))) for i in range(400)]
     texts += [(1000 + i, texts[3][1]) for i in range(60)] + [(2000, None), (2001, ""), (2002, "..."), (2003, "w1 " * 50_000)]
     items = [(i, random_text(rng, 40)) for i in range(30)] + [(50, None), (51, "?!"), (52, "unknown"), (53, texts[3][1])]
-    index = lexical.build_index(spark.createDataFrame(texts, "doc_id long, text string").repartition(6))
+    index = f"{scratch_dir}/index"
+    lexical.build_index(spark.createDataFrame(texts, "doc_id long, text string").repartition(6), index)
     rows = lexical.search(index, spark.createDataFrame(items, "item_id long, text string")).collect()
     got = {}
     for r in sorted(rows, key=lambda r: (r.item_id, r["rank"])):
@@ -58,11 +59,13 @@ def test_search_equals_scoring_everything(spark, monkeypatch, pass_queries):
     assert got == plain_search(texts, items)
 
 
-def test_odd_tables(spark):
+def test_odd_tables(spark, scratch_dir):
     docs = spark.createDataFrame([("b", "one two"), (None, "one two"), ("a", "one two"), ("c", "three")],
                                  "doc_id string, text string")
     items = spark.createDataFrame([("q", "one"), ("q", "one"), ("q", "two")], "item_id string, text string")
-    found = lexical.search(lexical.build_index(docs), items)
-    assert [r.doc_id for r in found.orderBy("rank").collect()] == ["a", "b", None]
-    assert lexical.search(lexical.build_index(docs.limit(0)), items).count() == 0
-    assert lexical.search(lexical.build_index(docs), items.limit(0)).count() == 0
+    index, empty = f"{scratch_dir}/index", f"{scratch_dir}/empty"
+    lexical.build_index(docs, index)
+    lexical.build_index(docs.limit(0), empty)
+    assert [r.doc_id for r in lexical.search(index, items).orderBy("rank").collect()] == ["a", "b", None]
+    assert lexical.search(empty, items).count() == 0
+    assert lexical.search(index, items.limit(0)).count() == 0
