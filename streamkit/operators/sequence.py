@@ -164,6 +164,25 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return joined.select(*df.columns, F.greatest("_run", "_prior").alias(out))
 
 
+def with_run(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str,
+             bucket: Column | str, out: str = "run") -> DataFrame:
+    """The rows of which ``flag`` is true, with ``out``: the number of their unbroken run.
+
+    Rows of a key share a run if no row between them in ``order`` has a false
+    ``flag``.  The number is the count of false rows before the run; each
+    bucket adds those of earlier buckets to its own, so a run goes on across buckets.
+    """
+    d, b = _with_bucket(df, bucket)
+    broken = F.when(F.col(flag), 0).otherwise(1)
+    w_in = (Window.partitionBy(*keys, b).orderBy(*_order_cols(order))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = d.withColumn("_breaks", F.sum(broken).over(w_in)).where(flag)
+    w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    prior = (d.groupBy(*keys, b).agg(F.sum(broken).alias("_n"))
+             .select(*keys, b, F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_prior")))
+    return scanned.join(prior, [*keys, b]).select(*df.columns, (F.col("_breaks") + F.col("_prior")).alias(out))
+
+
 def running_list(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                  bucket: Column | str, out: str = "history") -> DataFrame:
     """Add ``out``: the list of the key's values up to and including this row, in order.

@@ -15,8 +15,10 @@ from streamkit.operators.limits import (
     validity_intervals,
     with_current_limit,
 )
+from streamkit.operators.sequence import balanced_buckets, with_run
 from streamkit.operators.windows import hop, with_event_time
-from streamkit.plans.readings import known_plate, readings_table
+from streamkit.plans.readings import distinct_readings, known_plate, readings_table
+from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
 
@@ -365,3 +367,93 @@ SELECT monitor_id, version, changed_at, old_limit, new_limit,
          / count(*) FILTER (WHERE after) AS over_share_after
 FROM j GROUP BY ALL
 """
+
+
+# Readings of one car scanned in one task: cars with more are cut into slices of their time.
+STREAK_BUCKET_ROWS = 1_000_000
+STREAK_MIN_READINGS = 3
+
+
+def speeding_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of three or more readings of a car above 110 % of the limit then in force.
+
+    Readings without a speed or a limit neither extend nor end a run.
+    """
+    return streaks(readings_table(spark, tables_dir), limits_table(spark, tables_dir))
+
+
+def streaks(readings: DataFrame, limits: DataFrame, min_readings: int = STREAK_MIN_READINGS,
+            rows_per_bucket: int = STREAK_BUCKET_ROWS) -> DataFrame:
+    r = distinct_readings(readings.where(known_plate() & F.col("speed").isNotNull()),
+                          "car", "monitor_id", "action_time", "speed")
+    limited = as_of_join(r, limits, F.timestamp_seconds("action_time")).where("speed_limit IS NOT NULL")
+    flagged = stored(limited.select("reading_id", "car", "monitor_id", "action_time", "speed",
+                                    over_limit(F.col("speed"), F.col("speed_limit")).alias("speeding")), "speeding")
+    bucketed = balanced_buckets(flagged, ["car"], "action_time", rows_per_bucket)
+    runs = with_run(bucketed, ["car"], ["action_time", "reading_id"], "speeding", "_bucket")
+    return (runs.groupBy("car", "run")
+            .agg(F.min(F.struct("action_time", "reading_id")).alias("first"), F.max("action_time").alias("end_time"),
+                 F.count(F.lit(1)).alias("readings"), F.size(F.collect_set("monitor_id")).alias("monitors"),
+                 F.max("speed").alias("max_speed"))
+            .where(F.col("readings") >= min_readings)
+            .select(F.col("first.reading_id").alias("first_reading_id"), "car",
+                    F.col("first.action_time").alias("start_time"), "end_time", "readings",
+                    F.col("monitors").cast("bigint").alias("monitors"), "max_speed"))
+
+
+SPEEDING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT reading_id, car, monitor_id, action_time, speed FROM speed_readings
+           WHERE car <> '' AND speed IS NOT NULL),
+l AS (SELECT d.*, (SELECT coalesce(v.speed_limit, -1) FROM monitor_limits v
+                   WHERE v.monitor_id = d.monitor_id AND v.updated_at <= to_timestamp(d.action_time)
+                   ORDER BY v.updated_at DESC, v.version DESC, v.speed_limit DESC NULLS LAST LIMIT 1)
+               AS speed_limit FROM d),
+f AS (SELECT *, CAST(speed_limit AS DOUBLE) * 1.1::DOUBLE < speed AS speeding FROM l WHERE speed_limit >= 0),
+r AS (SELECT *, sum(CASE WHEN speeding THEN 0 ELSE 1 END) OVER (
+                PARTITION BY car ORDER BY action_time, reading_id ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT arg_min(reading_id, (action_time, reading_id)) AS first_reading_id, car,
+       min(action_time) AS start_time, max(action_time) AS end_time, count(*) AS readings,
+       count(DISTINCT monitor_id) AS monitors, max(speed) AS max_speed
+FROM r WHERE speeding GROUP BY car, run HAVING count(*) >= 3
+"""
+
+
+def speeding_alert_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speeding alerts settled by the limit valid when the car passed: confirmed, withdrawn or added.
+
+    The alert was raised by the limit known when the reading arrived.
+    :func:`streamkit.streaming.jobs.alert_review_stream` is the live job.
+    """
+    r = distinct_readings(readings_table(spark, tables_dir), "car", "monitor_id", "speed", "action_time",
+                          "arrival_time").where("speed IS NOT NULL")
+    limits = limits_table(spark, tables_dir)
+    alerted = as_of_join(r, limits, F.col("arrival_time")).withColumnRenamed("speed_limit", "alert_limit")
+    both = as_of_join(alerted.drop("version"), limits, F.timestamp_seconds("action_time"))
+    return reviewed(both.withColumnRenamed("speed_limit", "true_limit"))
+
+
+def reviewed(readings: DataFrame) -> DataFrame:
+    """Readings over ``alert_limit`` or ``true_limit``, with the alert's ``status``."""
+    raised, due = (F.coalesce(over_limit(F.col("speed"), F.col(limit)), F.lit(False))
+                   for limit in ("alert_limit", "true_limit"))
+    status = F.when(raised & due, "confirmed").when(raised, "withdrawn").when(due, "added")
+    return readings.withColumn("status", status).where("status IS NOT NULL").select(
+        "reading_id", "car", "monitor_id", "speed", "alert_limit", "true_limit", "status")
+
+
+SPEEDING_ALERT_REVIEW_SQL = """
+WITH d AS (SELECT DISTINCT reading_id, car, monitor_id, speed, action_time, arrival_time FROM speed_readings),
+l AS (SELECT reading_id, car, monitor_id, speed,
+             (SELECT speed_limit FROM monitor_limits v
+              WHERE v.monitor_id = d.monitor_id AND v.updated_at <= d.arrival_time
+              ORDER BY v.updated_at DESC, v.version DESC, v.speed_limit DESC NULLS LAST LIMIT 1) AS alert_limit,
+             (SELECT speed_limit FROM monitor_limits v
+              WHERE v.monitor_id = d.monitor_id AND v.updated_at <= to_timestamp(d.action_time)
+              ORDER BY v.updated_at DESC, v.version DESC, v.speed_limit DESC NULLS LAST LIMIT 1) AS true_limit
+      FROM d),
+s AS (SELECT *, coalesce(alert_limit * 1.1::DOUBLE < speed, false) AS raised,
+             coalesce(true_limit * 1.1::DOUBLE < speed, false) AS due FROM l)
+SELECT reading_id, car, monitor_id, speed, alert_limit, true_limit,
+       CASE WHEN raised AND due THEN 'confirmed' WHEN raised THEN 'withdrawn' ELSE 'added' END AS status
+FROM s WHERE raised OR due
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from streamkit.functions.time import utc_date
 from streamkit.operators.aggregates import top_n_per_group, window_top_n
+from streamkit.operators.closing import published_top_n, published_totals
+from streamkit.operators.totals import with_rows_below
 from streamkit.operators.windows import (
     cumulate_totals,
     hop,
@@ -15,6 +17,7 @@ from streamkit.operators.windows import (
     tumble,
     with_event_time,
 )
+from streamkit.session import stored
 from streamkit.sources.tables import read_table
 
 
@@ -176,3 +179,87 @@ SELECT page_id, cnt, CAST(rn AS INTEGER) AS rn, window_start,
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC NULLS LAST, page_id)
          AS rn FROM w) WHERE rn <= 2
 """
+
+
+def hourly_top_pages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two most clicked pages of each hour as published when the hour closes, 10 seconds late.
+
+    :func:`streamkit.streaming.jobs.window_top_n_stream` is the live job.
+    """
+    clicks = read_table(spark, tables_dir, "page_clicks")
+    return published_top_n(clicks, "ts", "arrival_time", "page_id", "clicks", "1 hour", "10 seconds", 2)
+
+
+HOURLY_TOP_PAGES_STREAM_SQL = """
+WITH c AS (SELECT *, time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end FROM page_clicks),
+closed AS (SELECT e.window_end, min(r.arrival_time) AS emitted_at
+           FROM (SELECT DISTINCT window_end FROM c) e
+           JOIN page_clicks r ON r.ts >= e.window_end + INTERVAL 10 SECOND GROUP BY ALL),
+w AS (SELECT page_id, window_end, emitted_at, CAST(sum(clicks) AS BIGINT) AS cnt
+      FROM c JOIN closed USING (window_end)
+      WHERE page_id IS NOT NULL AND arrival_time <= emitted_at GROUP BY ALL)
+SELECT page_id, cnt, CAST(rn AS INTEGER) AS rn, window_end - INTERVAL 1 HOUR AS window_start, window_end,
+       emitted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC NULLS LAST, page_id) AS rn
+  FROM w) WHERE rn <= 2
+"""
+
+
+def purchase_day_to_date_emission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-to-date count and total per user as published when each hour closes, 3 seconds late.
+
+    A late purchase is missing from the hours closed before it arrives and
+    counts in the later ones of its day.
+    """
+    out = published_totals(purchases_table(spark, tables_dir), "event_time", "arrival_time", ["username"],
+                           {"cnt": F.lit(1)}, {"total_price": F.col("price")}, "1 hour", "1 day", "3 seconds")
+    return out.select("username", "window_start", "window_end", "cnt",
+                      F.col("total_price").cast("bigint").alias("total_price"), "emitted_at")
+
+
+PURCHASE_DAY_TO_DATE_EMISSION_SQL = """
+WITH p AS (SELECT *, time_bucket(INTERVAL 1 DAY, event_time) AS window_start FROM purchase_events
+           WHERE event_time IS NOT NULL),
+e AS (SELECT window_start, window_start + k * INTERVAL 1 HOUR AS window_end
+      FROM (SELECT DISTINCT window_start FROM p), range(1, 25) AS t(k)),
+closed AS (SELECT e.window_start, e.window_end, min(p.arrival_time) AS emitted_at
+           FROM e JOIN p ON p.event_time >= e.window_end + INTERVAL 3 SECOND GROUP BY ALL)
+SELECT username, window_start, window_end, count(*) AS cnt, CAST(sum(price) AS BIGINT) AS total_price,
+       emitted_at
+FROM p JOIN closed USING (window_start) WHERE event_time < window_end AND arrival_time <= emitted_at
+GROUP BY ALL
+"""
+
+
+def purchase_user_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buyer's recency, frequency and revenue, each scored from 1 to 5 among all buyers.
+
+    A score is the fifth of the buyers in which a value lies, counted by the
+    buyers strictly below it, so equal values score the same.
+    """
+    name = F.translate(F.trim("username"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    users = stored(_distinct_purchases(spark, tables_dir).groupBy(name.alias("username")).agg(
+        F.max("event_time").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("revenue")), "buyers")
+    count = users.count()
+    scored = users
+    for value, score in [("last_purchase", "recency_score"), ("purchases", "frequency_score"),
+                         ("revenue", "revenue_score")]:
+        fifth = F.expr(f"5 * {score} div {max(count, 1)}")
+        scored = with_rows_below(scored, value, score).withColumn(score, (fifth + 1).cast("int"))
+    return scored
+
+
+PURCHASE_USER_SCORES_SQL = """
+WITH d AS (SELECT DISTINCT purchase_id, username, price, event_time FROM purchase_events
+           WHERE event_time IS NOT NULL),
+u AS (SELECT translate(trim(username, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS username, max(event_time) AS last_purchase, count(*) AS purchases,
+             CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue FROM d GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER)
+            AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER)
+            AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM u
+"""
