@@ -14,9 +14,12 @@ from streamkit.operators.windows import tumble
 
 def keyed_sum(df: DataFrame, keys: Sequence[str], value: Column | None = None,
               name: str = "total") -> DataFrame:
-    """Sum of ``value`` per key (count of rows when ``value`` is omitted)."""
-    v = F.lit(1) if value is None else value
-    return df.groupBy(*keys).agg(F.sum(v).cast("bigint").alias(name))
+    """Sum of ``value`` per key (count of rows when ``value`` is omitted).
+
+    The sum of whole numbers is a whole number, that of fractions a fraction.
+    """
+    total = F.count(F.lit(1)) if value is None else F.sum(value)
+    return df.groupBy(*keys).agg(total.alias(name))
 
 
 def keyed_max(df: DataFrame, keys: Sequence[str], value: str, numeric: bool = False,

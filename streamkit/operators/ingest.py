@@ -197,7 +197,7 @@ def ingest_json(df: DataFrame, schema: str | StructType, aliases: dict[str, str]
     struct = _fields(schema)
     parsed = with_json_object(df, value)
     obj = F.col("_j")
-    cols, bad = [], F.col("_j").isNull() & F.col(value).isNotNull()
+    cols, bad = [], F.col("_j").isNull()
     for f in struct.fields:
         text = field(obj, f.name)
         if f.name in aliases:

@@ -34,7 +34,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,17 +46,11 @@ _B = "_bucket"
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and let later passes read the result.
 
-    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
-    written there and the lineage is cut, so a lost executor does not
-    replay it.  Without one the rows are persisted in executor memory and
-    disk instead; a lost block is then recomputed from the lineage.
+    The rows are written to the shared checkpoint folder
+    (``spark.checkpoint.dir``, which must be set) and the lineage is cut, so
+    a lost executor does not replay it.
     """
-    try:
-        shared_dir(df.sparkSession)
-    except RuntimeError:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -145,6 +138,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out
 
 
+def silences(df: DataFrame, key: str, time: str, gap: int) -> DataFrame:
+    """Where more than ``gap`` passes between a key's times, and each key's last time.
+
+    ``time`` is a whole number.  Output: the key, ``last`` (the time before
+    the silence) and ``next`` (the first one after it, null if there is
+    none).  Two times in one cell of ``gap`` units are never that far apart,
+    so the rows are first reduced to the least and greatest time per key and cell;
+    a key then has as many rows as cells, however often it reports.
+    """
+    cell = F.col(time) - F.pmod(F.col(time), F.lit(gap))
+    cells = df.groupBy(key, cell.alias("_cell")).agg(F.min(time).alias("_first"), F.max(time).alias("last"))
+    later = F.lead("_first").over(Window.partitionBy(key).orderBy("_cell"))
+    return cells.select(key, "last", later.alias("next")).where("next IS NULL OR next - last > " + str(gap))
+
+
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                 bucket: Column | str, out: str = "running_max") -> DataFrame:
     """Add ``out``: the max of non-null ``value`` over the key's rows up to this one.

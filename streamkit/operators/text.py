@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import split_dropping_trailing
+from streamkit.operators.aggregates import keyed_sum
 
 
 def tokenize(df: DataFrame, text: str = "value", sep: str = " ") -> DataFrame:
@@ -22,4 +23,4 @@ def tokenize(df: DataFrame, text: str = "value", sep: str = " ") -> DataFrame:
 def word_count(df: DataFrame, text: str = "value", sep: str = " ") -> DataFrame:
     """Occurrences of each word over all rows (repeated rows count every time)."""
     words = df.select(F.explode(split_dropping_trailing(text, sep)).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+    return keyed_sum(words, ["word"], name="word_count")

@@ -19,6 +19,7 @@ from streamkit.operators.sequence import (
     balanced_buckets,
     materialize,
     running_max,
+    silences,
     with_previous,
 )
 from streamkit.operators.sketches import approx_percentiles, frequent_items
@@ -31,6 +32,7 @@ PERCENTS = {"p50": 50, "p85": 85, "p95": 95}
 SCAN_BUCKET_ROWS = 1_000_000
 TRANSITION_MAX_SECONDS = 1800
 TRIP_GAP_SECONDS = 1800
+SILENCE_SECONDS = 1800
 
 
 def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,14 +424,10 @@ GROUP BY ALL
 
 def camera_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods over 30 minutes between consecutive distinct reading times of a monitor."""
-    times = materialize(readings_table(spark, tables_dir)
-                        .select("monitor_id", "action_time").distinct())
-    times = balanced_buckets(times, ["monitor_id"], "action_time", SCAN_BUCKET_ROWS)
-    scanned = with_previous(times, ["monitor_id"], ["action_time"], ["action_time"], "_bucket")
-    gaps = scanned.where(F.col("action_time") - F.col("prev_action_time") > 1800)
-    return gaps.select("monitor_id", F.col("prev_action_time").alias("gap_start"),
-                       F.col("action_time").alias("gap_end"),
-                       (F.col("action_time") - F.col("prev_action_time")).alias("gap_seconds"))
+    quiet = silences(readings_table(spark, tables_dir), "monitor_id", "action_time", SILENCE_SECONDS)
+    return quiet.where(F.col("next").isNotNull()).select(
+        "monitor_id", F.col("last").alias("gap_start"), F.col("next").alias("gap_end"),
+        (F.col("next") - F.col("last")).alias("gap_seconds"))
 
 
 CAMERA_SILENCE_GAPS_SQL = """
@@ -441,6 +439,34 @@ FROM p WHERE gap_end - gap_start > 1800
 """
 
 
+def camera_outage_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alarm for each time a monitor sent nothing for 30 minutes, with the arrival that cleared it.
+
+    The clock is the arrival time and stops at the latest arrival of all.
+    :func:`streamkit.streaming.jobs.outage_alarms_stream` is the live job,
+    which raises alarms by the clock on the wall.
+    """
+    arrivals = readings_table(spark, tables_dir).select("monitor_id", F.unix_micros("arrival_time").alias("at"))
+    gap = SILENCE_SECONDS * 1_000_000
+    now = arrivals.agg(F.max("at")).first()[0]
+    due = silences(arrivals, "monitor_id", "at", gap).where(
+        F.col("next").isNotNull() | (F.col("last") + gap <= F.lit(now)))
+    return due.select("monitor_id", F.timestamp_micros("last").alias("last_arrival"),
+                      F.timestamp_micros(F.col("last") + gap).alias("raised_at"),
+                      F.timestamp_micros("next").alias("cleared_at"))
+
+
+CAMERA_OUTAGE_ALARMS_SQL = """
+WITH a AS (SELECT monitor_id, arrival_time,
+                  lead(arrival_time) OVER (PARTITION BY monitor_id ORDER BY arrival_time) AS next
+           FROM speed_readings)
+SELECT monitor_id, arrival_time AS last_arrival, arrival_time + INTERVAL 30 MINUTE AS raised_at,
+       next AS cleared_at
+FROM a WHERE next > arrival_time + INTERVAL 30 MINUTE
+   OR next IS NULL AND arrival_time + INTERVAL 30 MINUTE <= (SELECT max(arrival_time) FROM speed_readings)
+"""
+
+
 def car_transitions(readings: DataFrame) -> DataFrame:
     """Each move of one plate between two different monitors within 30 minutes.
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamkit.operators.sequence import balanced_buckets, running_max, threshold_history
-from streamkit.sources.tables import read_table
+from streamkit.session import fresh_subdir, stateful_session
+from streamkit.sources.tables import read_table, stream_table, table_path
+from streamkit.streaming.jobs import run_running_max, saved_maxima
 
 # Rows per bucket of a sensor's arrival-order scan: a sensor with more
 # readings than this is scanned in several sequence ranges, in parallel.
@@ -52,6 +54,23 @@ FROM sensor_readings
 RESUMABLE_SENSOR_RUNNING_MAX_SQL = SENSOR_RUNNING_MAX_SQL
 
 
+def saved_sensor_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest value per sensor, out of the saved state of the running-maximum job.
+
+    The job reads the whole table as a stream, saves its state and stops;
+    the rows come from that state.
+    """
+    run = fresh_subdir(spark, "running-max")
+    live = stream_table(stateful_session(spark), table_path(tables_dir, "sensor_readings"), "sensor_readings")
+    run_running_max(live, f"{run}/output", f"{run}/state", available_now=True).awaitTermination()
+    return saved_maxima(spark, f"{run}/state")
+
+
+SAVED_SENSOR_MAXIMA_SQL = """
+SELECT sensor_key, max(value) AS saved_max FROM sensor_readings WHERE value IS NOT NULL GROUP BY sensor_key
+"""
+
+
 def fever_history(readings: DataFrame, threshold: int = FEVER_THRESHOLD,
                   min_count: int = FEVER_MIN_COUNT) -> DataFrame:
     """From a sensor's ``min_count``-th reading above ``threshold`` on, the list so far.

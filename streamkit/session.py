@@ -41,6 +41,15 @@ def build_session(master: str | None = None, app_name: str = "streamkit",
     return builder.getOrCreate()
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose streams keep their state in RocksDB, as stateful
+    processors need, whatever ``spark`` itself is set to."""
+    session = spark.newSession()
+    key = "spark.sql.streaming.stateStore.providerClass"
+    session.conf.set(key, RECOMMENDED_CONF[key])
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

@@ -53,12 +53,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of parquet files of one table as a stream.
+    """Read a folder of parquet files of one table, or a table's own path, as a stream.
 
     New files dropped into ``path`` become new micro-batches.  Unlike a
     socket this source is replayable, so a checkpointed query resumes
     without loss after a restart.
     """
+    if path.endswith(".parquet"):
+        # A table may be a single file, which only a pattern can name here.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

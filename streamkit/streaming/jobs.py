@@ -13,21 +13,23 @@ import uuid
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamkit.operators.aggregates import top_n_per_group
 from streamkit.operators.dedupe import dedupe
 from streamkit.operators.ingest import parse_violation_lines
 from streamkit.operators.limits import current_limits, sized_broadcast
 from streamkit.operators.speed import sliding_average_speed
 from streamkit.operators.windows import tumble, with_event_time
+from streamkit.session import stateful_session
 from streamkit.streaming.stateful import (
     FEVER_OUTPUT,
+    OUTAGE_OUTPUT,
     REPEAT_OUTPUT,
     RUNNING_MAX_OUTPUT,
     FeverHistoryProcessor,
+    OutageProcessor,
     RepeatWithinProcessor,
     RunningMaxProcessor,
 )
@@ -105,6 +107,18 @@ def run_running_max(sensors: DataFrame, sink: str, checkpoint: str,
                     available_now=available_now)
 
 
+def saved_maxima(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The largest value per sensor in the state that :func:`run_running_max` saved, as a table.
+
+    The job must be stopped; the table shows its last finished micro-batch.  Reading
+    changes nothing, so the job can resume from the same ``checkpoint``.
+    Sensors that sent only nulls have no state.
+    """
+    state = (stateful_session(spark).read.format("statestore").option("path", checkpoint)
+             .option("stateVarName", "best").load())
+    return state.select(F.col("key.sensor_key").alias("sensor_key"), F.col("value.v").alias("saved_max"))
+
+
 def fever_history_stream(sensors: DataFrame, threshold: int = 38, min_count: int = 3,
                          ttl_ms: int | None = None) -> DataFrame:
     """Per-sensor fever history on a stream (list state per sensor)."""
@@ -184,42 +198,74 @@ class RefreshingDimension:
 
 
 def refreshing_lookup(readings: DataFrame, dimension: RefreshingDimension,
-                      write_batch: Callable[[DataFrame], None], checkpoint: str,
+                      write_batch: Callable[[DataFrame, int], None], checkpoint: str,
                       trigger: str | None = None, available_now: bool = False
                       ) -> StreamingQuery:
-    """Enrich each micro-batch with the monitor's current limit row, reloaded every 10 s."""
+    """Enrich each micro-batch with the monitor's current limit row, reloaded every 10 s.
+
+    ``write_batch`` also gets the batch number, by which it can store a replay only once.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         dim = dimension.current().select("monitor_id", "speed_limit", "version")
-        write_batch(batch.join(sized_broadcast(dim), "monitor_id", "left"))
+        write_batch(batch.join(sized_broadcast(dim), "monitor_id", "left"), batch_id)
 
     writer = readings.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, available_now)
 
 
+def window_top_n_stream(df: DataFrame, time: str, item: str, value: str, size: str, n: int, delay: str,
+                        rank: str = "rn", parts: int = 64) -> DataFrame:
+    """Top ``n`` items per tumbling window of a stream, as a stream of closed windows for any sink.
+
+    Three aggregates follow each other, all closed by the same watermark:
+    sums per item and window, the best of each of ``parts`` groups of items,
+    and the best of those, so no group has to list all items of a window.
+    Items rank by sum descending, nulls last, ties by item.
+    """
+    def best(rows: str) -> Column:
+        return F.slice(F.array_sort(rows), 1, n)
+
+    sums = (with_event_time(df, time, delay).where(F.col(item).isNotNull())
+            .groupBy(F.window("event_time", size).alias("w"), item).agg(F.sum(value).cast("bigint").alias("cnt")))
+    ordered = F.struct(F.col("cnt").isNull().alias("none"), (-F.col("cnt")).alias("less"), F.col(item).alias("item"))
+    some = (sums.groupBy(F.window(F.window_time("w"), size).alias("w2"), F.pmod(F.xxhash64(item), F.lit(parts)).alias("p"))
+            .agg(best(F.collect_list(ordered)).alias("best")))
+    top = (some.groupBy(F.window(F.window_time("w2"), size).alias("w3"))
+           .agg(best(F.flatten(F.collect_list("best"))).alias("best")))
+    return top.select("w3", F.posexplode("best").alias("at", "b")).select(
+        F.col("b.item").alias(item), (-F.col("b.less")).alias("cnt"), (F.col("at") + 1).alias(rank),
+        F.col("w3.start").alias("window_start"), F.col("w3.end").alias("window_end"))
+
+
 def run_window_top_n(df: DataFrame, time: str, item: str, value: str, size: str, n: int,
-                     delay: str, write_batch: Callable[[DataFrame], None], checkpoint: str,
+                     delay: str, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
                      rank: str = "rn", trigger: str | None = None,
                      available_now: bool = False) -> StreamingQuery:
-    """Top ``n`` items per tumbling window of a stream, ranked as each window closes.
+    """Hand the top ``n`` items of each closed window to ``write_batch`` with the batch number.
 
-    Sums per item and window are kept in state until the watermark passes
-    the window end; in ``append`` mode a closed window then arrives whole in
-    one micro-batch, where it is ranked (sum descending, nulls last, ties
-    by item) and handed to ``write_batch``.  Ranking per batch keeps no
-    per-window list of items in state.
+    A replayed micro-batch has the same number and rows, so the step can store it once
+    (:func:`streamkit.streaming.topics.batch_folders`).
     """
-    sums = tumble(with_event_time(df, time, delay), "event_time", [item],
-                  [F.sum(value).cast("bigint").alias("cnt")], size)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(top_n_per_group(batch, ["window_start", "window_end"],
-                                    [F.desc_nulls_last("cnt"), F.asc(item)], n, rank))
-
-    writer = (sums.writeStream.outputMode("append").foreachBatch(each)
+    top = window_top_n_stream(df, time, item, value, size, n, delay, rank)
+    writer = (top.writeStream.outputMode("append").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger, available_now)
 
 
+def outage_alarms_stream(readings: DataFrame, silence_seconds: int = 1800) -> DataFrame:
+    """Alarms of monitors that are silent for ``silence_seconds``, raised by the clock.
+
+    Write it in ``update`` mode on a timed trigger (an available-now trigger never ends),
+    into a table keyed by monitor and ``last_arrival``: the row of a raised
+    alarm is replaced by the one that clears it.  While a job reads what came
+    in during a stop, the clock is ahead of the rows and may raise an alarm
+    that a row not yet read prevents; its row then ends with ``cleared_at`` before ``raised_at``.
+    """
+    return (readings.select("monitor_id", F.unix_micros("arrival_time").alias("arrival_time")).groupBy("monitor_id")
+            .transformWithStateInPandas(OutageProcessor(silence_seconds * 1000), OUTAGE_OUTPUT, "Update",
+                                        "ProcessingTime"))
+
+
 def run_split_ingest(raw: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
                      table: str, quarantine: str, checkpoint: str, trigger: str | None = None,
                      available_now: bool = False) -> StreamingQuery:

@@ -27,6 +27,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 RUNNING_MAX_OUTPUT = "seq long, sensor_key string, value int, running_max int"
 FEVER_OUTPUT = "seq long, sensor_key string, history array<int>, history_size int"
+OUTAGE_OUTPUT = "monitor_id string, last_arrival timestamp, raised_at timestamp, cleared_at timestamp"
 REPEAT_OUTPUT = "msg_offset long, id long, car string, violation string, create_time long"
 
 
@@ -140,3 +141,53 @@ class RepeatWithinProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class OutageProcessor(StatefulProcessor):
+    """Raise an alarm once a key has been silent for ``gap_ms``, even if no row arrives any more.
+
+    State: the key's last arrival, and whether its alarm is raised.  A timer on
+    the clock is moved on by every arrival.  A raised alarm appears without
+    ``cleared_at`` and again with it when the key reports; a silence that is
+    already over when it is read, as after a stop of the job, appears once.
+    """
+
+    def __init__(self, gap_ms: int, key: str = "monitor_id", arrival: str = "arrival_time"):
+        self.gap_ms, self.key, self.arrival = gap_ms, key, arrival
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", StructType([
+            StructField("at", LongType(), False), StructField("raised", LongType(), False)]))
+
+    def _alarms(self, key, gaps: list[tuple[int, int | None]]) -> pd.DataFrame:
+        last = pd.Series([a for a, _ in gaps], dtype="int64")
+        cleared = pd.Series([b for _, b in gaps], dtype="Int64")
+        return pd.DataFrame({"monitor_id": [key[0]] * len(gaps), "last_arrival": pd.to_datetime(last, unit="us", utc=True),
+                             "raised_at": pd.to_datetime(last + self.gap_ms * 1000, unit="us", utc=True),
+                             "cleared_at": pd.to_datetime(cleared, unit="us", utc=True)})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        last, raised = self.last.get() if self.last.exists() else (None, 0)
+        seen = pd.concat([pdf[self.arrival] for pdf in rows]).astype("int64").sort_values()
+        gaps = []
+        for at in seen:
+            if last is not None and at > last and (raised or at - last > self.gap_ms * 1000):
+                gaps.append((last, int(at)))
+                raised = 0
+            last = int(at) if last is None else max(last, int(at))
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        if not raised:
+            self.handle.registerTimer(last // 1000 + self.gap_ms + 1)
+        self.last.update((last, raised))
+        if gaps:
+            yield self._alarms(key, gaps)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, _ = self.last.get()
+        self.last.update((last, 1))
+        yield self._alarms(key, [(last, None)])
+
+    def close(self) -> None:
+        pass

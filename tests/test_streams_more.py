@@ -48,6 +48,11 @@ def test_ingest_error_modes(spark):
     assert ingest_json(raw, "a INT, b STRING", on_error="keep").count() == 4
     with pytest.raises(Exception):
         ingest_json(raw, "a INT, b STRING").collect()
+    empty = spark.createDataFrame([(None,)], "value string")
+    assert ingest_json(empty, "a INT", on_error="drop").count() == 0
+    assert ingest_json(empty, "a INT", on_error="keep").count() == 1
+    with pytest.raises(Exception):
+        ingest_json(empty, "a INT").collect()
     lines = spark.createDataFrame([("1,a,2023-01-22 10:25:22,10",), ("2,b",), (" 3,c,x,4",)],
                                   "value string")
     typed = ingest_delimited(lines, "id INT, name STRING, date TIMESTAMP, age BIGINT",
@@ -82,7 +87,7 @@ def test_streaming_top_pages(spark, sf0001, scratch_dir):
     out = []
     stream = spark.readStream.schema(SCHEMAS["page_clicks"]).option("maxFilesPerTrigger", 1).parquet(src)
     q = jobs.run_window_top_n(stream, "ts", "page_id", "clicks", "1 hour", 2, "10 seconds",
-                              lambda b: out.append(b.toPandas()),
+                              lambda b, _: out.append(b.toPandas()),
                               os.path.join(scratch_dir, "ckpt"), available_now=True)
     q.awaitTermination()
     import pandas as pd

@@ -114,7 +114,7 @@ def test_refreshing_lookup_enriches_every_row(spark, sf0001, scratch_dir):
     out = []
     dim = jobs.RefreshingDimension(lambda: spark.read.parquet(f"{sf0001}/monitor_limits.parquet"))
     stream = spark.readStream.schema(SCHEMAS["speed_readings"]).parquet(src)
-    jobs.refreshing_lookup(stream, dim, lambda b: out.append(b.count()),
+    jobs.refreshing_lookup(stream, dim, lambda b, _: out.append(b.count()),
                            os.path.join(scratch_dir, "ckpt"), available_now=True).awaitTermination()
     assert sum(out) == spark.read.parquet(f"{sf0001}/speed_readings.parquet").count()
 

@@ -8,6 +8,7 @@ from bisect import bisect_left
 import pytest
 from pyspark.sql import functions as F
 
+from streamkit.operators.aggregates import keyed_sum
 from streamkit.operators.totals import with_rows_below, with_totals_before
 
 
@@ -33,3 +34,10 @@ def test_rows_below_with_many_ties(spark):
     got = with_rows_below(df, "v", "below").collect()
     assert len(got) == 2000 and all(r.below == bisect_left(ordered, r.v) for r in got)
     assert with_rows_below(df.limit(0), "v", "below").count() == 0
+
+
+def test_sums_keep_fractions(spark):
+    df = spark.createDataFrame([("a", 0.4, 2), ("a", 0.5, 3)], "k string, v double, n int")
+    assert keyed_sum(df, ["k"], F.col("v")).first().total == pytest.approx(0.9)
+    assert keyed_sum(df, ["k"], F.col("n")).first().total == 5
+    assert keyed_sum(df, ["k"]).first().total == 2
