@@ -24,6 +24,8 @@ from streamkit.operators.sequence import (
 )
 from streamkit.operators.sketches import approx_percentiles, frequent_items
 from streamkit.operators.speed import sliding_average_speed
+from streamkit.session import fresh_subdir
+from streamkit.sources.ranges import export_ranges
 from streamkit.sources.tables import read_table
 
 PERCENTS = {"p50": 50, "p85": 85, "p95": 95}
@@ -340,6 +342,15 @@ def publish_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data quality -----------------------------------------------------------
 
 
+def readings_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the readings in at most 16 id ranges of similar size, and list the ranges.
+
+    For a database table, :func:`streamkit.sources.ranges.read_jdbc_ranges` reads the
+    same ranges in parallel.
+    """
+    return export_ranges(readings_table(spark, tables_dir), "reading_id", fresh_subdir(spark, "readings-export"))
+
+
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily data-quality counts of the readings feed, by UTC arrival date."""
     r = readings_table(spark, tables_dir)
