@@ -70,16 +70,16 @@ def find_windows(docs: DataFrame, items: DataFrame, text: str = "text",
     lengths = sorted(r["len"] for r in windows.select("len").distinct().collect())
     least = lengths[0] if lengths else size
     run = (least + 1) // 2
-    docs = docs.drop("text_key", "n_words", "n_hit", "n_items", "items", "probes")
-    keyed = docs.withColumn("text_key", F.md5(F.coalesce(text, F.lit(""))))
-    rows = stored(keyed.withColumn("_words", word_list(text)).withColumns({
-        "n_words": F.size("_words").cast("bigint"),
-        "probes": run_hashes("_words", run, least - run + 1)}).drop("_words", text),
-        "benchmark-probes")
+    kept = [c for c in docs.columns if c not in (text, "text_key", "n_words", "n_hit", "n_items", "items")]
+    keyed = docs.select(F.struct(F.lit(0).alias("none"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(kept)])
+                        .alias("row"), F.col(text).alias("text"), F.md5(F.coalesce(text, F.lit(""))).alias("text_key"))
+    rows = stored(keyed.withColumn("words", word_list("text")).select(
+        "row", "text_key", F.size("words").cast("bigint").alias("n_words"),
+        run_hashes("words", run, least - run + 1).alias("probes")), "benchmark-probes")
 
     grams = windows.select("gram", "len").distinct()
     keys = materialize(_texts_to_scan(rows, grams, least, run))
-    texts = (keyed.select("text_key", F.col(text).alias("text"))
+    texts = (keyed.select("text_key", "text")
              .join(sized_broadcast(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
              .select("text_key", word_list("text").alias("words")))
     texts = stored(texts, "benchmark-candidates")
@@ -101,7 +101,7 @@ def find_windows(docs: DataFrame, items: DataFrame, text: str = "text",
     found = (spans.select("text_key", F.explode(F.array_distinct("hits.gram")).alias("gram"))
              .join(windows.select("gram", "item_id"), "gram").select("text_key", "item_id")
              .distinct())
-    return rows.drop("probes"), spans, found
+    return rows.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(kept)], "text_key", "n_words"), spans, found
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
@@ -118,8 +118,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text")
     none = F.array().cast("array<string>")
     # A text may have any number of copies, so each finding meets them in several parts.
     hit = hit.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1)).cast("array<bigint>")))
-    parted = rows.withColumn("_part", F.monotonically_increasing_id() % COPY_PARTS)
-    return parted.join(hit, ["text_key", "_part"], "left").drop("text_key", "_part").withColumns({
+    parted = rows.select(F.struct("*").alias("row"), "text_key",
+                         (F.monotonically_increasing_id() % COPY_PARTS).alias("_part"))
+    return parted.join(hit, ["text_key", "_part"], "left").select("row.*", "n_hit", "items").drop("text_key").withColumns({
         "n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", none),
         "n_items": F.size(F.coalesce("items", none)).cast("bigint")})
 
@@ -127,9 +128,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text")
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window, unchanged."""
     _, spans, _ = find_windows(docs.select(text), items, text)
-    return (docs.withColumn("_text_digest", F.md5(F.coalesce(text, F.lit(""))))
-            .join(sized_broadcast(spans.select(F.col("text_key").alias("_text_digest"))), "_text_digest", "left_anti")
-            .select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("row"), F.md5(F.coalesce(text, F.lit(""))).alias("text_key"))
+    return keyed.join(sized_broadcast(spans.select("text_key")), "text_key", "left_anti").select("row.*")
 
 
 def remove_spans(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
@@ -138,17 +138,17 @@ def remove_spans(docs: DataFrame, items: DataFrame, text: str = "text") -> DataF
     The characters between two removed words go with them; all others stay.
     """
     _, spans, _ = find_windows(docs.select(text), items, text)
-    keyed = docs.withColumn("_text_digest", F.md5(F.coalesce(text, F.lit(""))))
-    joined = keyed.join(spans.select(F.col("text_key").alias("_text_digest"), "hits"), "_text_digest", "left")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"),
+                        F.md5(F.coalesce(text, F.lit(""))).alias("text_key"))
+    joined = keyed.join(spans.select("text_key", "hits"), "text_key", "left")
     # Pieces alternate between words and breaks; a word's number is its rank among the words.
-    pieces = F.regexp_extract_all(text, F.lit(rf"({BREAKS}+|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), 1)
-    first = F.when(F.regexp_like(text, F.lit(f"^{BREAKS}")), 1).otherwise(0)
+    pieces = F.regexp_extract_all("text", F.lit(rf"({BREAKS}+|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), 1)
+    first = F.when(F.regexp_like("text", F.lit(f"^{BREAKS}")), 1).otherwise(0)
     inside = F.flatten(F.transform("hits", lambda x: F.sequence(
         2 * x["at"] + F.col("_first"), 2 * (x["at"] + x["len"] - 1) + F.col("_first"))))
     cut = F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), F.col("_gone")),
         lambda i: F.get("_pieces", i)), "")
     hit = (joined.where("hits IS NOT NULL").withColumns({"_pieces": pieces, "_first": first})
-           .withColumn("_gone", inside).withColumn(text, cut))
-    return (joined.where("hits IS NULL").select(*docs.columns)
-            .unionByName(hit.select(*docs.columns)))
+           .withColumn("_gone", inside).withColumn("row", F.col("row").withField(f"`{text}`", cut)))
+    return joined.where("hits IS NULL").select("row.*").unionByName(hit.select("row.*"))

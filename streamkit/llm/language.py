@@ -11,7 +11,6 @@ training touches a few table cells per window.  Everything is numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +27,11 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 SAMPLE = 4000
 LEAST_SAMPLE = 100
+TEXT_WINDOWS, LANGUAGE_WINDOWS = 8, 20_000
 STEPS = 1500
 BATCH = 64
 BLOCK = 32
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -102,7 +101,7 @@ class ByteNetwork:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and probability per text; ``und`` with 0 for a text without a letter."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         total = np.zeros((len(texts), len(self.languages)))
         held: list[np.ndarray] = []
         owner: list[np.ndarray] = []
@@ -130,7 +129,11 @@ class ByteNetwork:
 
 
 def fit(texts: list[str], languages: list[str]) -> ByteNetwork:
-    """Train on windows of labelled texts, every language weighing the same."""
+    """Train on windows of labelled texts, every language weighing the same.
+
+    A text gives up to ``TEXT_WINDOWS`` of its windows, drawn at random, and a language up to
+    ``LANGUAGE_WINDOWS``: bounds of the training set alone; predictions read whole texts.
+    """
     names = sorted(set(languages))
     network = ByteNetwork(names)
     if len(names) < 2:
@@ -139,9 +142,9 @@ def fit(texts: list[str], languages: list[str]) -> ByteNetwork:
     by_name: list[list[np.ndarray]] = [[] for _ in names]
     for text, name in zip(texts, languages, strict=True):
         cut = windows(text)
-        by_name[names.index(name)].append(cut[rng.permutation(len(cut))[:8]])
+        by_name[names.index(name)].append(cut[rng.permutation(len(cut))[:TEXT_WINDOWS]])
     parts = [np.concatenate(p) for p in by_name]
-    most = min(20_000, max(map(len, parts)))
+    most = min(LANGUAGE_WINDOWS, max(map(len, parts)))
     x = np.concatenate([p[rng.integers(0, len(p), most)] for p in parts])
     network.train(x, np.repeat(np.arange(len(names)), most))
     return network

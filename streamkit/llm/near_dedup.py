@@ -301,9 +301,11 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     number of their own, stored with them so that every pass sees the same
     one, and each is compared by its own text.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-duplicate-rows")
-    classes = near_duplicate_classes(rows, "_row", text)
-    order = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col("_row").alias("row"))
-    kept = (classes.join(rows.select("_row", key), "_row").groupBy("class_id")
-            .agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row")))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                  "near-duplicate-rows")
+    classes = near_duplicate_classes(rows.select("row", F.col("doc")[text].alias("text")), "row", "text")
+    keys = rows.select("row", F.col("doc")[key].alias("key"))
+    order = F.struct(F.col("key").isNull().alias("last"), "key", "row")
+    kept = (classes.join(keys, "row").groupBy("class_id")
+            .agg(F.min(order).alias("first")).select(F.col("first.row").alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

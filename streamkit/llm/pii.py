@@ -9,7 +9,7 @@ in proportion to its length, however long its runs of digits are.
 
 Kinds: ``email``, ``ip``, ``card`` (14 to 19 digits, Luhn), ``phone`` (a plus
 sign and 10 to 15 digits), and beyond these ``login`` (user and password in a
-URL), ``account`` (IBAN, mod 97) and ``secret`` (a value given for a key,
+URL), ``account`` (IBAN: its country's length, and mod 97) and ``secret`` (a value given for a key,
 token or password).  Positions count code points; ends are exclusive.
 """
 
@@ -37,7 +37,19 @@ NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 USER = re.compile(r"[^\s/@:?#]+:[^\s/@?#]+(?=@)")
-IBAN = re.compile(r"[\s:=#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+GAP = re.compile(r"[\s:=#]*")
+ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9])+")
+# Length of an international bank account number by country.
+ACCOUNT_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29,
+    "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29,
+    "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28,
+    "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20,
+    "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19,
+    "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29,
+    "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24,
+    "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+    "YE": 30}
 VALUE = re.compile(r"""\s*[:=]\s*["']?([A-Za-z0-9+/_.=-]{8,})""")
 
 
@@ -53,6 +65,21 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int) -> int | None:
+    """Where the valid account number that begins at ``start`` ends, if there is one.
+
+    The country gives its length, so words that follow are never read into it.
+    """
+    size = ACCOUNT_LENGTHS.get(text[start:start + 2])
+    found = size and ACCOUNT.match(text, start, start + 2 * size)
+    if not found:
+        return None
+    places = [i for i, c in enumerate(found.group(), start) if c != " "][:size]
+    if len(places) < size or text[places[-1] + 1:places[-1] + 2].isalnum():
+        return None
+    return places[-1] + 1 if mod97(text[start:places[-1] + 1]) else None
+
+
 @lru_cache(maxsize=1)
 def anchors() -> ahocorasick.Automaton:
     """The automaton of all anchors; cue words in lower, upper and title case."""
@@ -85,6 +112,10 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
             if at < done["run"]:
                 continue
             done["run"] = DIGITS.match(text, at).end()
+            begin = at - 2
+            if begin >= done["account"] and not text[begin - 1:begin].isalnum() and (end := account_end(text, begin)):
+                done["account"] = end
+                add("account", begin, end)
             for kind, pattern in (("ip", ADDRESS), ("card", NUMBER)):
                 start = max(at, done[kind])
                 if start < done["run"] and (found := pattern.match(text, start)):
@@ -109,13 +140,17 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
                 done["phone"] = found.end()
                 if 10 <= sum(map(str.isdigit, found.group())) <= 15:
                     add("phone", at, found.end())
+        elif anchor == "account":
+            begin = GAP.match(text, last + 1).end()
+            if begin >= done["account"] and (end := account_end(text, begin)):
+                done["account"] = end
+                add("account", begin, end)
         elif at >= done[anchor]:
-            pattern = {"login": USER, "account": IBAN, "secret": VALUE}[anchor]
+            pattern = {"login": USER, "secret": VALUE}[anchor]
             if found := pattern.match(text, last + 1):
                 start, end = found.span(pattern.groups)
                 done[anchor] = end
-                if anchor != "account" or mod97(found.group(1)):
-                    add(anchor, start, end)
+                add(anchor, start, end)
     return sorted(spans)
 
 

@@ -19,7 +19,6 @@ uniform texts does not reject small differences.
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 from operator import add
 
@@ -145,19 +144,18 @@ def robust_spread(rows: DataFrame, names: list[str]) -> DataFrame:
     first = rows.join(middle.select("group", *[F.col(n).alias(f"q_{n}") for n in names]), "group")
     far = reduce(add, [((F.col(n) - F.col(f"q_{n}")[1]) / (
         F.col(f"q_{n}")[2] - F.col(f"q_{n}")[0] + LEAST_SPREAD[n])) ** 2 for n in names])
-    measured, volume = first.withColumn("d2", far), None
+    measured, before = first.withColumn("d2", far), None
     while True:
         measured = measured.select("group", *names, "d2")
         edge = measured.groupBy("group").agg(F.percentile_approx("d2", CORE, 1000).alias("edge"))
         spread = _spread(measured.join(edge, "group").where("d2 <= edge"), names)
-        now = spread.agg(F.sum("volume")).first()[0]
         measured = _with_distance(rows, spread, names)
-        if volume is None or now is None or now < volume - 0.01 * abs(volume):
-            if now is None:
-                break
-            volume = now
-            continue
-        break
+        now = spread.select("group", "volume")
+        # The steps end when no group's determinant shrinks by more than a hundredth.
+        if before is not None and now.join(before.withColumnRenamed("volume", "was"), "group").where(
+                F.col("volume") < F.col("was") - 0.01).isEmpty():
+            break
+        before = now
     scale = measured.groupBy("group").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
     return materialize(spread.join(scale, "group"))
@@ -171,16 +169,15 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang",
     with fewer than ``MIN_GROUP`` different texts with their whole language,
     and those of a language with fewer with all texts.  Null languages and
     sources are groups like any other.  Columns of ``docs`` named like the
-    results, or like a step in between, are left out.
+    results are replaced.
     """
-    taken = re.compile("x[1-5]|[mlc]_[0-4](_[0-4])?|count|group|d2|scale|volume|" + "|".join(RESULTS))
-    docs = docs.drop(*[c for c in docs.columns if taken.fullmatch(c.lower())])
-    rows = with_statistics(docs, text)
+    rest = [c for c in docs.columns if c != text and c.lower() not in RESULTS]
+    rows = with_statistics(docs.select(
+        F.struct(*rest).alias("row"), F.col(text).alias("text"),
+        F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("_lang"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source")), "text")
     bad = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    rows = stored(rows.withColumn("base_failed", bad).withColumns(_vector())
-                  .withColumns({"_lang": F.coalesce(F.col(lang).cast("string"), F.lit("")),
-                                "_source": F.coalesce(F.col(source).cast("string"), F.lit(""))}),
-                  "text-statistics")
+    rows = stored(rows.withColumn("base_failed", bad).withColumns(_vector()), "text-statistics")
     names = list(_vector())
     distinct = rows.where(~F.col("base_failed")).select("_lang", "_source", *names).distinct()
     enough = F.col("count") >= MIN_GROUP
@@ -206,4 +203,4 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang",
     far = F.coalesce(F.col("d2") / F.col("scale") > MAX_DISTANCE, F.lit(False))
     return judged.withColumns({"distance": F.col("d2") / F.col("scale"),
                                "kept": ~F.col("base_failed") & ~far}).select(
-        *[c for c in docs.columns if c != text], *RESULTS)
+        "row.*", *RESULTS)

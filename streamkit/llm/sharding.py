@@ -82,7 +82,7 @@ def assign_shards(df: DataFrame, shards: int, size: Column, group: Column,
     full = (slim.groupBy(range_of(F.col("key"), cuts).alias("_range"))
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 2 * range_rows)
             .select("_range", F.ceil(F.col("_n") / range_rows).alias("_slices")))
-    rows = (df.withColumns({"_key": key, "_size": size, "_id": F.col(row_id)})
+    rows = (df.select(F.struct("*").alias("row"), key.alias("_key"), size.alias("_size"), F.col(row_id).alias("_id"))
             .withColumn("_range", range_of(F.col("_key"), cuts))
             .join(F.broadcast(full), "_range", "left").join(F.broadcast(hot), "_key", "left")
             .withColumns({
@@ -108,7 +108,7 @@ def assign_shards(df: DataFrame, shards: int, size: Column, group: Column,
                  Window.partitionBy("shard").orderBy(*place).rowsBetween(*so_far))
                  - F.col("_n")).alias("_first")))
     return dealt.join(F.broadcast(first), [*place, "shard"]).select(
-        *df.columns, "shard", (F.col("_first") + F.col("_row") - 1).cast("bigint").alias("slot"))
+        "row.*", "shard", (F.col("_first") + F.col("_row") - 1).cast("bigint").alias("slot"))
 
 
 def write_shards(df: DataFrame, path: str, shards: int, text: str = "text",

@@ -24,9 +24,10 @@ from streamkit.operators.graph import connected_components
 from streamkit.operators.limits import sized_broadcast
 from streamkit.operators.sequence import materialize
 
-CANONICAL = r"""(?i)<link\b[^>]*\brel=["']?canonical["']?[^>]*>"""
-REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*>"""
-BASE = r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)"""
+# A tag's name, the sign by which it is chosen, and the attribute that holds its address.
+CANONICAL = ("link", r"""\brel=["']?canonical\b""", "href")
+REFRESH = ("meta", r"""\bhttp-equiv=["']?refresh\b""", "url")
+BASE = ("base", "", "href")
 ENTITY = re.compile(r"&#?\w+;")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
 
@@ -54,16 +55,33 @@ def link_target(page: str, base: str, link: str) -> str | None:
         return None
 
 
+def tag_address(page: str, tag: str, sign: str, attribute: str) -> Column:
+    """The address in the first tag of this kind with the sign; null or empty if there is none.
+
+    Tags are found first, up to the last ``>`` of the page, and searched one by
+    one, so a page costs time in proportion to its length even if it never closes a tag.
+    """
+    closed = F.left(F.col(page), F.length(page) - F.length(F.substring_index(page, ">", -1)))
+    tags = F.regexp_extract_all(closed, F.lit(rf"(?i)<{tag}\b[^>]*>"), 0)
+    chosen = F.get(F.filter(tags, lambda t: F.regexp_like(t, F.lit(f"(?i){sign}"))), F.lit(0))
+    return F.regexp_extract(chosen, rf"""(?i)\b{attribute}=["']?([^"'\s>]+)""", 1)
+
+
+def same_address(url: Column | str) -> Column:
+    """The address without its fragment, scheme and host in lower case, as both mean the same page."""
+    url = F.substring_index(url, "#", 1)
+    site = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", 0)
+    lower = F.translate(site, string.ascii_uppercase, string.ascii_lowercase)
+    return F.concat(lower, F.substring(url, F.length(site) + 1, F.length(url)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Canonical links and refresh redirects in ``html``: ``src`` and ``dst`` URLs.
 
     Relative links count from the page's address, or from its base address if
-    it names one.  Fragments are cut off.
+    it names one.  Both are written as in :func:`same_address`.
     """
-    canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL, 0),
-                                 r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(F.regexp_extract("html", REFRESH, 0),
-                               r"""(?i)\burl=["']?([^"'\s>]+)""", 1)
+    canonical, refresh, base = (tag_address("html", *kind) for kind in (CANONICAL, REFRESH, BASE))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,15 +89,11 @@ def page_links(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("url"), pa.array(found, pa.string())], names=["url", "to"])
 
     return (pages.where("url IS NOT NULL")
-            .select("url", F.regexp_extract("html", BASE, 1).alias("base"),
+            .select("url", F.coalesce(base, F.lit("")).alias("base"),
                     F.explode(F.array(canonical, refresh)).alias("link"))
             .where("link != ''").mapInArrow(run, "url string, to string")
             .where(F.contains("to", F.lit("://")))
-            .select(without_fragment("url").alias("src"), without_fragment("to").alias("dst")))
-
-
-def without_fragment(url: str) -> Column:
-    return F.substring_index(F.col(url), "#", 1)
+            .select(same_address("url").alias("src"), same_address("to").alias("dst")))
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """
     links = page_links(pages)
     if redirects is not None:
-        links = links.union(redirects.select(without_fragment("src"), without_fragment("dst")))
+        links = links.union(redirects.select(same_address("src"), same_address("dst")))
     groups = materialize(connected_components(links))
     members = matched_rules(groups.withColumns({"host": url_host("node"), "path": url_path("node")}),
                             rules)
@@ -125,6 +139,6 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     inherited = groups.join(verdicts, "component").select(F.col("node").alias("_url"), "group_verdict")
     judged = matched_rules(pages.select("page_id", "url", url_host("url").alias("host"),
                                         url_path("url").alias("path")), rules)
-    return (judged.withColumn("_url", without_fragment("url")).join(inherited, "_url", "left")
+    return (judged.withColumn("_url", same_address("url")).join(inherited, "_url", "left")
             .select("page_id", "url", "host", "path", "rule",
                     F.coalesce("decision", "group_verdict", F.lit("allow")).alias("verdict")))

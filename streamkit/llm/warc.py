@@ -25,13 +25,19 @@ SCHEMA = ("record_type string, record_id string, refers_to string, target_uri st
           "content_type string, block_digest string, source_digest string, content_length bigint, "
           "block string")
 # All that a head can hold besides tags without text.  The head itself has no sure end: its tags may be left out.
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)")
+# What is not closed ends with the page, so no sign is looked at twice.
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)")
 BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|"
                    r"main|aside|blockquote|pre|title)\b[^>]*>")
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
-LANG = re.compile(r"""(?i)<html\b[^>]*\blang=["']?([A-Za-z-]+)""")
-LINK = re.compile(r"""(?i)<a\b[^>]*\bhref=["']?([^"'\s>]+)""")
+TITLE = re.compile(r"(?i)<title\b[^>]*>")
+TITLE_END = re.compile(r"(?i)</title|\Z")
+# Tags are found first and their attributes inside them: one pattern for both would
+# start over at every tag of a page that never closes any.
+ROOT = re.compile(r"(?i)<html\b[^>]*>")
+LANG = re.compile(r"""(?i)\blang=["']?([A-Za-z-]+)""")
+ANCHOR = re.compile(r"(?i)<a\b[^>]*>")
+HREF = re.compile(r"""(?i)\bhref=["']?([^"'\s>]+)""")
 SPACE = re.compile(r"[^\S\n ]")
 LINES = re.compile(r"\n[ \n]+")
 
@@ -44,9 +50,16 @@ def single_spaced(text: str) -> str:
     return text
 
 
+def closed_tags(page: str) -> tuple[str, str]:
+    """The page up to its last ``>``, where every tag is closed, and the rest, which has none."""
+    end = page.rfind(">") + 1
+    return page[:end], page[end:]
+
+
 def page_text(page: str) -> str:
     """Visible text of an HTML page, one line per block element."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub("", page)))
+    tagged, rest = closed_tags(HIDDEN.sub("", page))
+    text = TAG.sub("", BREAK.sub("\n", tagged)) + rest
     return LINES.sub("\n", single_spaced(html.unescape(text)).replace(" \n", "\n")).strip()
 
 
@@ -70,12 +83,16 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: str
     """The metadata and the conversion record of one response; its payload digest is computed if not given."""
     status, headers, body = split_response(block or "")
     source = digest(body.encode("utf-8", "surrogatepass")) if payload_digest is None else payload_digest
-    title = TITLE.search(body)
-    lang = LANG.search(body)
+    tagged, _ = closed_tags(body)
+    title = TITLE.search(tagged)
+    title = body[title.end():TITLE_END.search(body, title.end()).start()] if title else ""
+    root = ROOT.search(tagged)
+    lang = root and LANG.search(root[0])
+    links = (HREF.search(tag) for tag in ANCHOR.findall(tagged))
     facts = [("http-status", status.partition(" ")[2]), *((f"http-{n.lower()}", v) for n, v in headers),
-             ("title", single_spaced(html.unescape(title[1]).replace("\n", " ")).strip() if title else ""),
+             ("title", single_spaced(html.unescape(title).replace("\n", " ")).strip()),
              ("language", lang[1] if lang else ""),
-             *(("outlink", html.unescape(u)) for u in LINK.findall(body))]
+             *(("outlink", html.unescape(u[1])) for u in links if u)]
     blocks = {"metadata": "".join(f"{n}: {v}\r\n" for n, v in facts if v),
               "conversion": page_text(body)}
     kinds = {"metadata": "application/warc-fields", "conversion": "text/plain"}

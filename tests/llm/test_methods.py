@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -157,3 +158,27 @@ def test_derivatives_point_to_their_source():
                              "outlink: /c\r\n")
     assert text["source_digest"] == warc.digest(page.encode())
     assert [r["block"] for r in warc.derive(None, None, None, None)] == ["", ""]
+
+
+@pytest.mark.parametrize("after", [" EUR 50", " BIC COBADEFF", "\nDE", "", " Thanks", ", 5"])
+def test_account_numbers_end_where_their_country_says(after):
+    # A made-up number that passes the check, with and without a cue, in groups and in one piece.
+    for before in ("IBAN ", "iban: ", "to "):
+        for number in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"):
+            text = before + number + after
+            assert pii.mask(text, pii.find_spans(text)) == f"{before}[account]{after}"
+    wrong = "DE88 3704 0044 0532 0130 00" + after
+    assert pii.mask(wrong, pii.find_spans(wrong)) == wrong
+
+
+def test_numeric_signs_are_no_letters():
+    network = language.fit(["one two", "eins zwei"], ["en", "de"])
+    assert network.predict(["½ ² ①", "汉", None])[0][::2] == ["und", "und"]
+
+
+@pytest.mark.parametrize("sign", ["<a ", "<a href", "<!--", "<title ", "<title>", "<html ", "<p ", "<script", "</script ", "<"])
+def test_hostile_pages_take_time_in_proportion(sign):
+    start = time.monotonic()
+    for page in (sign * (1_000_000 // len(sign)), "<p>" + sign * (1_000_000 // len(sign)), sign * (1_000_000 // len(sign)) + ">"):
+        warc.derive("r", "u", "d", "HTTP/1.1 200 OK\r\n\r\n" + page)
+    assert time.monotonic() - start < 10

@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -216,3 +217,35 @@ def test_archive_files(spark, scratch_dir):
         assert head.startswith(b"WARC/1.1\r\n") and rest[size:size + 4] == b"\r\n\r\n"
         data, records = rest[size + 4:], records + 1
     assert records == 4
+
+
+def test_columns_of_the_caller_keep_their_values(spark):
+    names = ["_row", "row", "_size", "_key", "_part", "_words", "x1", "group", "text_key2", "_text_digest", "count"]
+    base = " ".join(WORDS[:60])
+    df = spark.createDataFrame([(i, base if i < 2 else f"{base} {i} " * i, "en", "s", *names) for i in range(5)],
+                               "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([(1, " ".join(WORDS[5:15]))], "item_id int, text string")
+    results = [near_dedup.drop_near_duplicates(df), sharding.assign_shards(df, 2, sharding.row_size("text"), F.col("text")),
+               quality.quality_verdicts(df), decontaminate.contamination_report(df, items),
+               decontaminate.drop_contaminated(df, items.limit(0)), decontaminate.remove_spans(df, items)]
+    for result in results:
+        rows = result.select(*names).collect()
+        assert rows and all(list(r) == names for r in rows)
+
+
+def test_hosts_in_another_case_are_the_same_page(spark):
+    rows = [(1, "http://a.com/x", '<link rel="canonical" href="http://Hub.io/">'),
+            (2, "HTTP://HUB.io/", '<link rel=canonical href="http://bad.org/">')]
+    rules = spark.createDataFrame([("block", "bad.org", "/")], "verdict string, host string, path string")
+    got = url_filter.filter_urls(spark.createDataFrame(rows, "page_id int, url string, html string"), rules).collect()
+    assert {(r.page_id, r.url, r.verdict) for r in got} == {(1, "http://a.com/x", "block"), (2, "HTTP://HUB.io/", "block")}
+
+
+def test_links_of_hostile_pages_are_found_in_time(spark):
+    # A megabyte of tags that are never closed, before or after a real link.
+    link, open_ = '<link rel="canonical" href="http://h/">', "<link " * 170_000
+    rows = [("http://a/", link + open_), ("http://b/", "<base " * 170_000), ("http://c/", open_ + ">" + link),
+            ("http://d/", "<meta http-equiv=" * 60_000)]
+    start = time.monotonic()
+    got = url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.src for r in got} == {"http://a/", "http://c/"} and time.monotonic() - start < 30
