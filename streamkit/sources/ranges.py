@@ -64,7 +64,7 @@ def export_ranges(df: DataFrame, key: str, path: str, ranges: int = 16) -> DataF
     """
     cuts = even_cuts(df.select(key), key, ranges)
     df.withColumn("part", range_of(key, cuts)).write.partitionBy("part").parquet(path)
-    written = df.sparkSession.read.schema(df.select(key).schema.add("part", "int")).parquet(path)
+    written = df.sparkSession.read.schema(df.select(key, F.lit(0).alias("part")).schema).parquet(path)
     per = written.groupBy("part").agg(
         F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count(F.lit(1)).alias("rows")).collect()
     rows = [(i, r.first_id, r.last_id, r.rows) for i, r in enumerate(sorted(per), 1)]
