@@ -13,8 +13,10 @@
    bucket, and buckets with the same members count once.
 4. Inside a bucket similarities are exact (element sets, compared as
    matrices), and only the links that join two parts are kept: a bucket of n
-   texts gives at most n - 1 links, never its pairs.  A crowded bucket is
-   cut into blocks, and each pair of blocks is a task of its own.
+   texts gives at most n - 1 links, never its pairs.  In a crowded bucket all
+   texts are first compared with a few pivots, which joins the variants of
+   one template in time proportional to their number.  Then only parts that
+   are still apart are compared, in blocks, each pair of blocks a task of its own.
 5. Connected components of the links are the classes.  Bands are taken in
    two steps; a bucket whose members already share a class is skipped,
    so large groups are compared once and not once per band.
@@ -35,6 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.operators.aggregates import top_n_per_group
 from streamkit.operators.graph import connected_components
 from streamkit.operators.limits import sized_broadcast
 from streamkit.operators.sequence import materialize
@@ -45,6 +48,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 22, 4
 BAND_STEPS = (3, BANDS)
 BLOCK_MEMBERS = 512
+PIVOTS = 8
 CACHED_WORDS = 400_000
 COLUMNS = 8192
 CHUNK_ELEMENTS = 100_000
@@ -227,16 +231,50 @@ def _buckets(members: DataFrame) -> DataFrame:
     return found.groupBy("n", "s", "x").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Verified links ``(src, dst)`` inside the buckets of ``(bucket, rep, part)``."""
-    kind = sets.schema["rep"].dataType.simpleString()
-    open_ = members.join(_buckets(members), "bucket")
+def _with_pivots(crowded: DataFrame) -> DataFrame:
+    """Deal the members of ``(bucket, rep, part, n)`` into blocks, each with the bucket's pivots."""
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    dealt = (open_.withColumn("blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64("rep", F.lit(7)), F.col("blocks")).cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = F.pmod(F.xxhash64("rep", F.lit(7)), blocks).cast("int")
+    pivots = top_n_per_group(crowded, ["bucket"], [F.xxhash64("rep", F.lit(11)), F.col("rep")], PIVOTS)
+    first = F.lit(-1).alias("a")
+    return crowded.select("bucket", "rep", "part", block.alias("own"), first, block.alias("b")).union(
+        pivots.select("bucket", "rep", "part", F.lit(-1).alias("own"), first,
+                      F.explode(F.sequence(F.lit(0), blocks - 1)).alias("b")))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal ``(bucket, rep, part, n)`` into pairs of blocks that hold different parts.
+
+    A part that fills a block has blocks of its own, which are not compared with
+    each other; the small parts of a bucket share blocks.
+    """
+    few = members.where(F.col("n") <= BLOCK_MEMBERS).select(
+        "bucket", "rep", "part", F.lit(0).alias("own"), F.lit(0).alias("a"), F.lit(0).alias("b"))
+    crowded = members.where(F.col("n") > BLOCK_MEMBERS)
+    sizes = crowded.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("m")).withColumn(
+        "home", F.when(F.col("m") >= BLOCK_MEMBERS, F.col("part")))
+    lists = (sizes.groupBy("bucket", "home").agg(F.ceil(F.sum("m") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+             .select("bucket", F.explode(F.array_repeat(F.struct("home"), F.col("blocks"))).alias("block"))
+             .groupBy("bucket").agg(F.sort_array(F.collect_list("block")).alias("homes")))
+    numbers = F.sequence(F.lit(0), F.size("homes") - 1)
+
+    def at_home(i):
+        return F.get("homes", i)["home"].eqNullSafe(F.col("home"))
+
+    mine = F.filter(numbers, at_home)
+    others = F.filter(numbers, lambda i: F.col("home").isNull() | ~at_home(i))
+    dealt = (crowded.join(sizes.where("home IS NOT NULL").select("bucket", "part", "home"), ["bucket", "part"], "left")
+             .join(sized_broadcast(lists), "bucket")
+             .select("bucket", "rep", "part", F.get(mine, F.pmod(F.xxhash64("rep", F.lit(7)), F.size(mine)).cast("int"))
+                     .alias("own"), F.explode(others).alias("with"))
              .select("bucket", "rep", "part", "own", F.least("own", "with").alias("a"),
                      F.greatest("own", "with").alias("b")))
+    return few.union(dealt)
+
+
+def _links(dealt: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Verified links ``(src, dst)`` between the blocks ``a`` and ``b`` of each bucket."""
+    kind = sets.schema["rep"].dataType.simpleString()
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("rep", kind="stable")
@@ -278,15 +316,21 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         bands = sketches.select("rep", "copy", F.slice("bands", done + 1, upto - done).alias("b"))
         members = (bands.join(firsts, ["rep", "copy"], "left_semi")
                    .select("rep", F.explode("b").alias("bucket")))
-        if classes is None:
-            members = members.withColumn("part", F.col("rep"))
-        else:
-            members = members.join(classes, "rep", "left").select(
-                "rep", "bucket", F.coalesce("part", "rep").alias("part"))
-        found = materialize(_links(members, sketches, similarity))
-        links = found if links is None else links.union(found)
-        classes = connected_components(links).select(F.col("node").alias("rep"),
-                                                     F.col("component").alias("part"))
+        for deal in (_with_pivots, _in_blocks):
+            if classes is None:
+                parted = members.withColumn("part", F.col("rep"))
+            else:
+                parted = members.join(classes, "rep", "left").select(
+                    "rep", "bucket", F.coalesce("part", "rep").alias("part"))
+            buckets = materialize(_buckets(parted))
+            if deal is _with_pivots:
+                buckets = buckets.where(F.col("n") > BLOCK_MEMBERS)
+                if buckets.isEmpty():
+                    continue
+            found = materialize(_links(deal(parted.join(sized_broadcast(buckets), "bucket")), sketches, similarity))
+            links = found if links is None else links.union(found)
+            classes = connected_components(links).select(F.col("node").alias("rep"),
+                                                         F.col("component").alias("part"))
         done = upto
     reps = firsts.join(classes, "rep", "left").select(
         "copy", "rep", F.coalesce("part", "rep").alias("class_id"))

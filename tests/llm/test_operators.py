@@ -64,6 +64,28 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     assert {r.class_id for r in near_dedup.near_duplicate_classes(df).collect()} == {0}
 
 
+def test_classes_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 6)
+    rng = random.Random(17)
+    texts = []
+    for _ in range(12):  # families of variants, some near the limit, and single texts
+        base = [f"w{rng.randrange(10 ** 6)}" for _ in range(120)]
+        for _ in range(rng.choice([1, 2, 25])):
+            text = list(base)
+            for at in rng.sample(range(0, 120, 6), rng.randrange(4)):
+                text[at] = f"own{rng.randrange(10 ** 6)}"
+            texts.append(" ".join(text))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in texts]
+    least = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]) and least[i] != least[j]:
+                low, high = sorted((least[i], least[j]))
+                least = [low if x == high else x for x in least]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(df).collect()} == dict(enumerate(least))
+
+
 def test_shards_are_even_and_gapless_whatever_the_skew(spark):
     df = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(
