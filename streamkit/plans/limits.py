@@ -422,7 +422,6 @@ def speeding_alert_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speeding alerts settled by the limit valid when the car passed: confirmed, withdrawn or added.
 
     The alert was raised by the limit known when the reading arrived.
-    :func:`streamkit.streaming.jobs.alert_review_stream` is the live job.
     """
     r = distinct_readings(readings_table(spark, tables_dir), "car", "monitor_id", "speed", "action_time",
                           "arrival_time").where("speed IS NOT NULL")
