@@ -1,4 +1,4 @@
-"""Iterative graph jobs on DataFrames: PageRank and connected components.
+"""Iterative graph jobs on DataFrames: PageRank, connected components, shortest paths.
 
 Both iterate joins and aggregates over an edge table; nothing is gathered
 on the driver except one number per round (a total, a change count).
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.operators.limits import sized_broadcast
 from streamkit.operators.sequence import materialize
 
 
@@ -102,3 +103,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """Least total weight from a start to every node it reaches, and the node before it.
+
+    Edges are directed ``(src, dst, weight)`` with weights of 0 or more;
+    ``start`` holds the starting nodes in a column ``node``, once each.  Each
+    round follows only the edges out of nodes that came closer in the round
+    before, so the rounds equal the most links on a shortest path.  An
+    equally long way never replaces an earlier one, so ``previous`` leads
+    back to a start even across edges of weight 0.  Output: ``node``,
+    ``distance``, ``previous`` (null for a start).
+    """
+    edges = materialize(edges.where("src is not null and dst is not null and src <> dst"))
+    reached = materialize(start.select("node", F.lit(0.0).alias("distance"), F.lit(0).alias("round"),
+                                       F.lit(None).cast(edges.schema["src"].dataType).alias("previous")))
+    closer, round_no = reached, 0
+    while not closer.isEmpty():
+        round_no += 1
+        steps = (edges.join(sized_broadcast(closer), F.col("src") == F.col("node"))
+                 .select(F.col("dst").alias("node"), (F.col("distance") + F.col("weight")).alias("distance"),
+                         F.lit(round_no).alias("round"), F.col("src").alias("previous")))
+        way = F.struct("distance", "round", "previous")
+        reached = materialize(reached.union(steps).groupBy("node").agg(F.min(way).alias("way"))
+                              .select("node", "way.*"))
+        closer = reached.where(F.col("round") == round_no)
+    return reached.select("node", "distance", "previous")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamkit.functions.text import normalise_term
 from streamkit.functions.time import utc_date
 from streamkit.operators.aggregates import top_n_per_group
+from streamkit.operators.corrections import frequent_neighbours
 from streamkit.operators.joins import tagged_union
 from streamkit.operators.text import tokenize, word_count
 from streamkit.operators.windows import hop, report_line, ts_text, tumble, with_event_time
@@ -66,6 +67,20 @@ def top_search_terms_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "term", "cnt")
 
 
+def search_word_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare search words with the far more frequent word they probably stand for.
+
+    Words are compared after NFKC normalisation and case folding.  Each
+    different message is normalised once, however often it was sent.
+    """
+    sent = (search_terms_table(spark, tables_dir).where(F.col("value").isNotNull())
+            .groupBy("value").agg(F.count(F.lit(1)).alias("sent")))
+    words = (sent.select("sent", F.explode(F.split(normalise_term("value"), " ")).alias("word"))
+             .where(F.col("word") != "")
+             .groupBy("word").agg(F.sum("sent").alias("occurrences")))
+    return frequent_neighbours(words)
+
+
 def search_term_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each whole search message over 1-minute windows every 30 s of arrival."""
     s = with_event_time(search_terms_table(spark, tables_dir).where(F.col("value").isNotNull()),
