@@ -35,7 +35,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 # Pieces of byte-level vocabularies of this family.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 1 << 16
-CACHED_PIECES = 500_000
+CACHED_PIECES = 100_000
 
 
 def printable_bytes() -> dict[str, int]:

@@ -45,9 +45,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 22, 4
 BAND_STEPS = (3, BANDS)
 BLOCK_MEMBERS = 512
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 COLUMNS = 8192
-CHUNK_ELEMENTS = 100_000
+CHUNK_DARTS = 250_000
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,12 +144,16 @@ def band_keys(signature: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np
 
 
 def _chunks(texts: pa.Array) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """Element sets of the texts in chunks of bounded size."""
+    """Element sets of the texts in chunks of bounded size.
+
+    A short text throws as many darts as a long one, so it counts for more than its elements.
+    """
+    least = int(BANDS * ROWS * (np.log(BANDS * ROWS) + 2))
     chunk, held = [], 0
     for text in texts:
         chunk.append(shingles(text.as_py()))
-        held += len(chunk[-1][0])
-        if held > CHUNK_ELEMENTS:
+        held += least + len(chunk[-1][0])
+        if held > CHUNK_DARTS:
             yield chunk
             chunk, held = [], 0
     if chunk:

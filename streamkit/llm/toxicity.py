@@ -33,7 +33,7 @@ SILENT = 0.02
 VOTERS = 400
 SIGNS = 1000
 KINDS_OF_SIGN = 6
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 

@@ -11,6 +11,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamkit.llm import bpe, language, near_dedup, pii, toxicity, warc
@@ -182,3 +183,10 @@ def test_hostile_pages_take_time_in_proportion(sign):
     for page in (sign * (1_000_000 // len(sign)), "<p>" + sign * (1_000_000 // len(sign)), sign * (1_000_000 // len(sign)) + ">"):
         warc.derive("r", "u", "d", "HTTP/1.1 200 OK\r\n\r\n" + page)
     assert time.monotonic() - start < 10
+
+
+def test_short_texts_are_signed_a_few_hundred_at_a_time():
+    texts = pa.array([f"car {i} passed" for i in range(3000)])
+    chunks = list(near_dedup._chunks(texts))
+    assert sum(map(len, chunks)) == 3000
+    assert max(map(len, chunks)) < 500
