@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamkit.operators.topics import message_alerts, routed_messages, speed_violation_rows
+from streamkit.plans import readings
 from streamkit.plans import topics as plans
 from streamkit.sources.jdbc import insert_new_statement
 from streamkit.streaming import topics
@@ -172,3 +173,13 @@ def test_cloned_plates_are_compared_with_all_readings_in_reach(spark, plate_tabl
     got = plans.cloned_plate_sightings(spark, folder)
     assert rows(got.select("reading_id", "plate", "other_monitors"), "reading_id") == [
         (1, "AB", 1), (2, "AB", 1), (3, "AB", 2), (4, "AB", 1)]
+
+
+def test_distinct_cars_are_grouped_by_tasks_of_bounded_size(spark, plate_tables, monkeypatch):
+    monkeypatch.setattr(readings, "GROUPED_ROWS", 2)
+    folder = plate_tables([(1, 0, "a", "A"), (1, 0, "a", "A"), (2, 5, "a", "A"), (3, 6, "a", "B"), (4, 90000, "a", ""),
+                           (5, 90000, "b", "B")])
+    got = readings.distinct_cars_per_monitor_day(spark, folder)
+    assert rows(got.select("monitor_id", "distinct_cars", "readings"), "monitor_id") == [("a", 2, 3), ("b", 1, 1)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert ", 4), REPARTITION_BY_NUM" in plan
