@@ -175,6 +175,21 @@ def test_cloned_plates_are_compared_with_all_readings_in_reach(spark, plate_tabl
         (1, "AB", 1), (2, "AB", 1), (3, "AB", 2), (4, "AB", 1)]
 
 
+def test_companions_found_in_several_rounds(spark, plate_tables, monkeypatch):
+    folder = plate_tables(
+        [(1, 59, "a", "AB"), (2, 119, "a", "cd "), (3, 500, "b", "CD"), (4, 440, "b", "AB"), (5, 561, "b", "EF"),
+         (6, 60, "a", "EF"), (7, 900, "c", "EF"), (8, 960, "c", "CD"), (9, 900, "c", "GH")])
+    want = [("AB", "CD", 2, 59, 500), ("CD", "EF", 2, 60, 960)]
+    assert rows(plans.companion_cars(spark, folder), "plate_a") == want
+    monkeypatch.setattr(plans, "ROUND_MEETINGS", 1)
+    monkeypatch.setattr(plans, "LEAST_ROUND_MEETINGS", 5)
+    taken = []
+    compare = plans.companions
+    monkeypatch.setattr(plans, "companions", lambda some, seen: taken.append(some) or compare(some, seen))
+    assert rows(plans.companion_cars(spark, folder), "plate_a") == want
+    assert len(taken) > 1
+
+
 def test_distinct_cars_are_grouped_by_tasks_of_bounded_size(spark, plate_tables, monkeypatch):
     monkeypatch.setattr(readings, "GROUPED_ROWS", 2)
     folder = plate_tables([(1, 0, "a", "A"), (1, 0, "a", "A"), (2, 5, "a", "A"), (3, 6, "a", "B"), (4, 90000, "a", ""),
