@@ -32,6 +32,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from streamkit.llm.batches import in_steps
+
 # Pieces of byte-level vocabularies of this family.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 1 << 16
@@ -195,7 +197,7 @@ def _with_columns(df: DataFrame, source: str, fields: list[StructField], vocabul
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(shared.value)
-        for batch in batches:
+        for batch in in_steps(batches):
             columns = make(bpe, (v.as_py() for v in batch.column(source)))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept),

@@ -35,10 +35,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.llm.batches import in_steps
 from streamkit.operators.graph import connected_components
 from streamkit.operators.limits import sized_broadcast
 from streamkit.operators.sequence import materialize
-from streamkit.session import stored
+from streamkit.session import released_shuffles, stored
 
 WORDS_PER_SHINGLE = 5
 SIMILARITY = 0.8
@@ -46,7 +47,7 @@ BANDS, ROWS = 22, 4
 BAND_STEPS = (3, BANDS)
 BLOCK_MEMBERS = 512
 CACHED_WORDS = 100_000
-COLUMNS = 8192
+COLUMNS = 2048
 CHUNK_DARTS = 250_000
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -169,7 +170,7 @@ def signatures(rows: DataFrame, weighting: str = "set") -> DataFrame:
     bands.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches, _HASHES):
             bands, sets = [], []
             for chunk in _chunks(batch.column("text")):
                 elements, counts = map(np.concatenate, zip(*chunk, strict=True))
@@ -204,20 +205,22 @@ def similar_links(left: list[bytes], right: list[bytes] | None, parts: np.ndarra
     n, other = len(left), sizes if right is None else sizes[len(left):]
     common = np.zeros((n, len(other)), np.float32)
     order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    matrix = np.empty((len(sets), min(COLUMNS, len(words))), np.float32)
     for start in range(0, len(words), COLUMNS):  # a slice of the vocabulary at a time
-        use = order[slice(*np.searchsorted(column[order], (start, start + COLUMNS)))]
-        matrix = np.zeros((len(sets), COLUMNS), np.float32)
+        use = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        matrix[:] = 0
         matrix[row[use], column[use] - start] = 1
         common += matrix[:n] @ (matrix if right is None else matrix[n:]).T
     alike = common >= similarity * (sizes[:n, None] + other[None, :] - common) - 1e-4
-    a, b = np.nonzero(alike)
-    b = b + (n if right is not None else 0)
-    keep = parts[a] != parts[b]
+    first = n if right is not None else 0
     links = []
-    for i, j in zip(a[keep].tolist(), b[keep].tolist(), strict=True):
-        if parts[i] != parts[j]:
-            parts[parts == parts[j]] = parts[i]
-            links.append((i, j))
+    for i in range(n):
+        apart = alike[i] & (parts[first:] != parts[i])
+        for j in (np.nonzero(apart)[0] + first).tolist():
+            if parts[i] != parts[j]:
+                parts[parts == parts[j]] = parts[i]
+                links.append((i, j))
     return links
 
 
@@ -274,24 +277,25 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     class is null.
     """
     rows = docs.select(F.col(key).alias("rep"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sketches = stored(signatures(rows.withColumn("copy", F.md5("text")), weighting),
-                      "near-duplicate-signatures")
-    firsts = materialize(sketches.groupBy("copy").agg(F.min("rep").alias("rep")))
-    classes, links, done = None, None, 0
-    for upto in BAND_STEPS:
-        bands = sketches.select("rep", "copy", F.slice("bands", done + 1, upto - done).alias("b"))
-        members = (bands.join(firsts, ["rep", "copy"], "left_semi")
-                   .select("rep", F.explode("b").alias("bucket")))
-        if classes is None:
-            members = members.withColumn("part", F.col("rep"))
-        else:
-            members = members.join(classes, "rep", "left").select(
-                "rep", "bucket", F.coalesce("part", "rep").alias("part"))
-        found = materialize(_links(members, sketches, similarity))
-        links = found if links is None else links.union(found)
-        classes = connected_components(links).select(F.col("node").alias("rep"),
-                                                     F.col("component").alias("part"))
-        done = upto
+    with released_shuffles(docs.sparkSession):
+        sketches = stored(signatures(rows.withColumn("copy", F.md5("text")), weighting),
+                          "near-duplicate-signatures")
+        firsts = materialize(sketches.groupBy("copy").agg(F.min("rep").alias("rep")))
+        classes, links, done = None, None, 0
+        for upto in BAND_STEPS:
+            bands = sketches.select("rep", "copy", F.slice("bands", done + 1, upto - done).alias("b"))
+            members = (bands.join(firsts, ["rep", "copy"], "left_semi")
+                       .select("rep", F.explode("b").alias("bucket")))
+            if classes is None:
+                members = members.withColumn("part", F.col("rep"))
+            else:
+                members = members.join(classes, "rep", "left").select(
+                    "rep", "bucket", F.coalesce("part", "rep").alias("part"))
+            found = materialize(_links(members, sketches, similarity))
+            links = found if links is None else links.union(found)
+            classes = connected_components(links).select(F.col("node").alias("rep"),
+                                                         F.col("component").alias("part"))
+            done = upto
     reps = firsts.join(classes, "rep", "left").select(
         "copy", "rep", F.coalesce("part", "rep").alias("class_id"))
     return sketches.select(F.col("rep").alias(key), "copy").join(reps, "copy").select(

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from streamkit.llm.batches import in_steps
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "account", "secret")
 CUES = {"secret": ("password", "passwd", "secret", "token", "api_key", "apikey", "api-key"),
@@ -182,7 +184,7 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches):
             found = [find_spans(t.as_py() or "") for t in batch.column(text)]
             base = [[s for s in spans if s[1] < len(BASE_KINDS)] for spans in found]
             counts = [pa.array([sum(s[1] == k for s in spans) for spans in base], pa.int64())
@@ -201,7 +203,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches):
             texts = (t.as_py() for t in batch.column(text))
             clean = pa.array([t and mask(t, find_spans(t)) for t in texts], pa.string())
             yield pa.RecordBatch.from_arrays(

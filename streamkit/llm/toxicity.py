@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from streamkit.llm.batches import in_steps
+
 SAMPLE = 2000
 LEAST_TEXTS = 4
 # Probability of toxicity of a text on which no voter fires.
@@ -230,7 +232,7 @@ def score_column(docs: DataFrame, model: tuple[dict[str, float], float], text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = Scorer(shared.value)
-        for batch in batches:
+        for batch in in_steps(batches, score.evidence):
             scores = pa.array([score(t.as_py()) for t in batch.column(text)], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, out])
 

@@ -9,12 +9,13 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from streamkit.llm import bpe, language, near_dedup, pii, toxicity, warc
+from streamkit.llm import batches, bpe, language, near_dedup, pii, toxicity, warc
 
 
 @pytest.fixture(scope="module")
@@ -190,3 +191,29 @@ def test_short_texts_are_signed_a_few_hundred_at_a_time():
     chunks = list(near_dedup._chunks(texts))
     assert sum(map(len, chunks)) == 3000
     assert max(map(len, chunks)) < 500
+
+
+def test_a_task_takes_texts_in_small_steps_and_leaves_no_cache():
+    cache, sizes, seen = {"word": 1}, [], []
+    given = [pa.RecordBatch.from_pydict({"row": range(start, start + n)}) for start, n in ((0, 1201), (1201, 0), (1201, 3))]
+    for step in batches.in_steps(iter(given), cache):
+        assert cache
+        sizes.append(step.num_rows)
+        seen += step.column("row").to_pylist()
+    assert seen == list(range(1204))
+    assert max(sizes) <= batches.STEP_ROWS
+    assert not cache
+
+
+def test_two_full_blocks_are_compared_in_little_memory():
+    rng = np.random.default_rng(5)
+    base = rng.choice(2 ** 31, 100, replace=False)
+    sets = [np.unique(np.append(base, rng.integers(2 ** 31, size=5))).astype("<u4").tobytes()
+            for _ in range(2 * near_dedup.BLOCK_MEMBERS)]
+    left, right = sets[::2], sets[1::2]
+    tracemalloc.start()
+    links = near_dedup.similar_links(left, right, np.arange(len(sets)), 0.8)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == len(sets) - 1
+    assert most < 20_000_000
