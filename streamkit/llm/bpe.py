@@ -7,7 +7,8 @@ still earlier one.  The chain ends with the list, and
 :func:`sufficient_lookahead` adds up its longest form in bytes.  The encoder
 therefore reads a long piece in windows, emits every token that ends at
 least that far before the window's end, and keeps only the rest, so its
-memory does not grow with the piece.  The decoder feeds the tokens' bytes,
+memory does not grow with the piece.  Short pieces that are new are merged
+many at a time, as rows of one array.  The decoder feeds the tokens' bytes,
 block by block, to an incremental UTF-8 state machine.
 
 Texts are cut into pieces (words with their leading space, digit and symbol
@@ -22,9 +23,10 @@ import codecs
 import hashlib
 import heapq
 import json
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,10 @@ from streamkit.llm.batches import in_steps
 # Pieces of byte-level vocabularies of this family.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK = 1 << 16
+GROUP = 1 << 19  # characters whose new pieces are merged together
 CACHED_PIECES = 100_000
+SHORT_PIECE = 64  # bytes
+FEW_PIECES = 20  # not worth an array
 
 
 def printable_bytes() -> dict[str, int]:
@@ -90,6 +95,7 @@ class ByteBPE:
         self._pieces = regex.compile(PIECES)
         self._cut = regex.compile(r"\S(?=\s)")
         self._packed = _Packed(self)
+        self._merger = _Merger(self) if None not in self.byte_ids else None
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of a short piece: the earliest merge first, leftmost among equals."""
@@ -128,25 +134,45 @@ class ByteBPE:
                 start += size
 
     def _blocks(self, text: str) -> Iterator[str]:
-        """The text in blocks that end where white space follows a word, so no piece is cut."""
-        start = 0
-        while start < len(text):
-            cut = self._cut.search(text, start + BLOCK) if start + BLOCK < len(text) else None
-            end = cut.end() if cut else len(text)
-            yield text[start:end]
-            start = end
-
-    def packed_blocks(self, text: str) -> Iterator[bytes]:
-        """Token ids as little-endian 32-bit integers, block by block."""
+        """The text in blocks: special tokens, and what lies between them.
+
+        Long stretches are cut where white space follows a word, so no piece
+        is cut.  An empty text is one empty block.
+        """
         for part in self._special.split(text) if self._special else [text]:
-            if part in self.special:
-                yield struct.pack("<I", self.special[part])
-                continue
-            for block in self._blocks(part):
-                yield b"".join(map(self._packed.__getitem__, self._pieces.findall(block)))
+            start = 0
+            while start + BLOCK < len(part) and (cut := self._cut.search(part, start + BLOCK)):
+                yield part[start:cut.end()]
+                start = cut.end()
+            yield part[start:]
+
+    def _packed_blocks(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+        """Each block's packed ids with the number of its text."""
+        def packed() -> Iterator[tuple[int, bytes]]:
+            self._packed.learn({p for _, pieces in waiting for p in pieces})
+            for row, pieces in waiting:
+                yield row, b"".join(map(self._packed.__getitem__, pieces))
+
+        waiting, size = [], 0
+        for row, text in enumerate(texts):
+            for block in self._blocks(text):
+                waiting.append((row, [block] if block in self.special else self._pieces.findall(block)))
+                size += len(block)
+                if size >= GROUP:
+                    yield from packed()
+                    waiting, size = [], 0
+        yield from packed()
+
+    def packed_texts(self, texts: Iterable[str]) -> Iterator[Iterator[bytes]]:
+        """Token ids of each text as little-endian 32-bit integers, block by block.
+
+        Read each text's blocks before the next text.
+        """
+        for _, blocks in groupby(self._packed_blocks(texts), key=itemgetter(0)):
+            yield map(itemgetter(1), blocks)
 
     def encode(self, text: str) -> list[int]:
-        return [i for b in self.packed_blocks(text) for i in np.frombuffer(b, "<u4").tolist()]
+        return [i for blocks in self.packed_texts([text]) for b in blocks for i in np.frombuffer(b, "<u4").tolist()]
 
     def decode_blocks(self, blocks: Iterator[bytes]) -> Iterator[str]:
         """Text of packed ids; bytes that are not UTF-8 become replacement characters."""
@@ -160,6 +186,54 @@ class ByteBPE:
         return "".join(self.decode_blocks(iter([np.asarray(ids, "<u4").tobytes()])))
 
 
+class _Merger:
+    """Merges many pieces of one length at once."""
+
+    def __init__(self, bpe: ByteBPE):
+        keys = np.array([(a << 32) + b for a, b in bpe.ranks], np.int64)
+        ranks, made = np.array([*bpe.ranks.values()], np.int32).reshape(-1, 2).T
+        self.none = int(ranks.max(initial=-1)) + 1
+        self.made = np.zeros(self.none, np.int32)
+        self.made[ranks] = made
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(ranks[order], np.int32(self.none))
+        self.byte_ids = np.array(bpe.byte_ids, np.int32)
+        self.byte_ranks = self.rank(self.byte_ids[:, None], self.byte_ids[None, :])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place of each pair in the merge list; ``none`` for a pair that never merges."""
+        keys = (left.astype(np.int64) << 32) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.ranks[at], np.int32(self.none))
+
+    def merge(self, pieces: list[bytes]) -> Iterator[tuple[int, bytes]]:
+        """Number and packed ids of each piece; every pass does each piece's earliest merge, leftmost among equals.
+
+        A last column of -1, which merges with nothing, stands beyond both ends of a piece.
+        """
+        data = np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
+        ids = np.pad(self.byte_ids[data], ((0, 0), (0, 1)), constant_values=-1)
+        ranks = np.full(ids.shape, self.none, np.int32)
+        ranks[:, :-2] = self.byte_ranks[data[:, :-1], data[:, 1:]]
+        numbers = np.arange(len(pieces))
+        while len(numbers):
+            at = ranks.argmin(axis=1)
+            first = ranks[np.arange(len(at)), at]
+            done, more = first == self.none, first < self.none
+            packed, size = ids[done, :-1].astype("<u4").tobytes(), 4 * ids.shape[1] - 4
+            yield from ((n, packed[i * size:(i + 1) * size]) for i, n in enumerate(numbers[done].tolist()))
+
+            numbers, ids, ranks, at = numbers[more], ids[more], ranks[more], at[more]
+            rows = np.arange(len(at))
+            ids[rows, at] = self.made[first[more]]
+            left = np.ones(ids.shape, bool)
+            left[rows, at + 1] = False
+            ids, ranks = (m[left].reshape(len(rows), m.shape[1] - 1) for m in (ids, ranks))
+            for i in (at - 1, at):
+                ranks[rows, i] = self.rank(ids[rows, i], ids[rows, i + 1])
+
+
 class _Packed(dict):
     """Packed ids by piece; forgets everything when full, so a worker's memory is bounded."""
 
@@ -167,9 +241,25 @@ class _Packed(dict):
         super().__init__()
         self.bpe = bpe
 
+    def learn(self, pieces: set[str]) -> None:
+        """Merge the new ones of these pieces together; rare lengths and long pieces wait until they are asked for."""
+        if self.bpe._merger is None:
+            return
+        new = [p for p in pieces if p not in self]
+        if len(self) + len(new) > CACHED_PIECES:
+            self.clear()
+            new = pieces
+        coded = [(p.encode("utf-8", "surrogatepass"), p) for p in new if p not in self.bpe.special]
+        for size, alike in groupby(sorted(coded, key=lambda c: len(c[0])), key=lambda c: len(c[0])):
+            data, names = zip(*alike, strict=True)
+            if size <= SHORT_PIECE and len(data) > FEW_PIECES:
+                self.update((names[n], ids) for n, ids in self.bpe._merger.merge(data))
+
     def __missing__(self, piece: str) -> bytes:
+        if piece in self.bpe.special:
+            return np.asarray([self.bpe.special[piece]], "<u4").tobytes()
         data = piece.encode("utf-8", "surrogatepass")
-        if len(data) > 64:
+        if len(data) > SHORT_PIECE:
             if len(data) <= self.bpe.window:
                 return np.asarray(self.bpe.merge(data), "<u4").tobytes()
             return np.fromiter(self.bpe.stream(data), "<u4").tobytes()
@@ -210,7 +300,7 @@ def _with_columns(df: DataFrame, source: str, fields: list[StructField], vocabul
 def encode_column(df: DataFrame, text: str, vocabulary_path: str, out: str = "tokens") -> DataFrame:
     """Add ``out``, the token ids of ``text``; a null text has none (an empty list)."""
     def make(bpe: ByteBPE, texts: Iterator[str | None]):
-        return [[bpe.encode(t or "") for t in texts]]
+        return [[np.frombuffer(b"".join(blocks), "<i4") for blocks in bpe.packed_texts(t or "" for t in texts)]]
 
     return _with_columns(df, text, [StructField(out, ArrayType(IntegerType()))], vocabulary_path, make)
 
@@ -249,10 +339,10 @@ def token_digests(df: DataFrame, text: str, vocabulary_path: str, tokens: str |
     """
     def make(bpe: ByteBPE, values: Iterator[str | None]):
         counts, ids, texts, lists = [], [], [], []
-        for value in values:
+        for blocks in bpe.packed_texts(v or "" for v in values):
             seen = _Seen(tokens is not None)
             of_text = hashlib.sha256()
-            for part in bpe.decode_blocks(seen.passing(bpe.packed_blocks(value or ""))):
+            for part in bpe.decode_blocks(seen.passing(blocks)):
                 of_text.update(part.encode("utf-8", "surrogatepass"))
             counts.append(seen.tokens)
             ids.append(seen.digest.hexdigest())

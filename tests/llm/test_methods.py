@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import struct
 import re
 import time
 import tracemalloc
@@ -37,6 +38,21 @@ def test_tokens_equal_the_tokenizers_library(vocabulary):
         assert got.decode(ids) == text
 
 
+def test_new_words_are_merged_together(vocabulary, monkeypatch):
+    from tokenizers import Tokenizer
+    want, got, rng = Tokenizer.from_str(vocabulary), bpe.ByteBPE(vocabulary), random.Random(4)
+    alone, merge = [], got.merge
+    monkeypatch.setattr(got, "merge", lambda data: alone.append(data) or merge(data))
+    monkeypatch.setattr(bpe, "GROUP", 40_000)
+    bits = ["a", "e", "th", "er", "ing", "é", "漢", "aaa", "x"]
+    texts = [" ".join("".join(rng.choices(bits, k=rng.randrange(1, 9))) for _ in range(n))
+             for n in (3000, 0, 1, 9000, 2000)] + ["", "<|endoftext|>", "a<|endoftext|><|endoftext|> b"]
+    packed = [b"".join(blocks) for blocks in got.packed_texts(texts)]
+    assert packed == [struct.pack(f"<{len(ids)}I", *ids)
+                      for ids in (want.encode(t, add_special_tokens=False).ids for t in texts)]
+    assert len(alone) < 1000 < len({w for t in texts for w in t.split()}) / 5
+
+
 def test_broken_bytes_decode_like_the_library(vocabulary):
     from tokenizers import Tokenizer
     want, got, rng = Tokenizer.from_str(vocabulary), bpe.coder(vocabulary), random.Random(2)
