@@ -12,11 +12,12 @@ that the rows span, not with their number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.operators.aggregates import top_n_per_group
 from streamkit.operators.limits import sized_broadcast
+from streamkit.operators.totals import with_least_so_far
 from streamkit.operators.windows import _interval_seconds, cumulate_totals
 from streamkit.session import stored
 
@@ -36,8 +37,8 @@ def closing_times(rows: DataFrame, ends: DataFrame, time: str, arrival: str, ste
     reached = rows.where(F.col(time).isNotNull()).groupBy(passed.alias("end_us")).agg(F.min(arrival).alias("first"))
     points = reached.unionByName(ends.select("end_us", F.lit(None).cast("timestamp").alias("first"))).groupBy(
         "end_us").agg(F.min("first").alias("first"))
-    later = Window.orderBy(F.desc("end_us")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return points.select("end_us", F.min("first").over(later).alias("emitted_at")).where("emitted_at IS NOT NULL")
+    return with_least_so_far(points, F.desc("end_us"), "first", "emitted_at").select("end_us", "emitted_at").where(
+        "emitted_at IS NOT NULL")
 
 
 def published_top_n(rows: DataFrame, time: str, arrival: str, item: str, value: str, size: str, delay: str,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,25 +52,25 @@ def fingerprints(word: str) -> np.ndarray:
     return np.stack([parts[0] << 31 | parts[1], parts[2] << 31 | parts[3]], axis=1)
 
 
-def _offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints, places, ranks, rows = [], [], [], 0
-        for word, rank in zip(batch["word"], batch["rank"]):
+        for word, rank in zip(batch["word"].to_pylist(), batch["rank"].to_pylist()):
             prints.append(fingerprints(word))
             places.append(np.arange(ITSELF, len(prints[-1]) - 1))
             ranks.append(np.full(len(prints[-1]), rank))
             rows += len(prints[-1])
             if rows >= ROWS_PER_BATCH:
-                yield _frame(prints, places, ranks)
+                yield _rows(prints, places, ranks)
                 prints, places, ranks, rows = [], [], [], 0
         if rows:
-            yield _frame(prints, places, ranks)
+            yield _rows(prints, places, ranks)
 
 
-def _frame(prints: list, places: list, ranks: list) -> pd.DataFrame:
+def _rows(prints: list, places: list, ranks: list) -> pa.RecordBatch:
     both = np.concatenate(prints)
-    return pd.DataFrame({"print_a": both[:, 0], "print_b": both[:, 1],
-                         "place": np.concatenate(places), "rank": np.concatenate(ranks)})
+    return pa.RecordBatch.from_pydict({"print_a": both[:, 0], "print_b": both[:, 1],
+                                       "place": np.concatenate(places), "rank": np.concatenate(ranks)})
 
 
 def frequent_neighbours(words: DataFrame, times: int = 10, min_length: int = 4) -> DataFrame:
@@ -88,7 +88,7 @@ def frequent_neighbours(words: DataFrame, times: int = 10, min_length: int = 4)
         words.where(F.col("word").isNotNull()).select("word", "occurrences"),
         [-F.col("occurrences"), "word"], {"rank": F.lit(1)})
     offers = (ranked.where(F.length("word") >= min_length - 1).select("word", "rank")
-              .mapInPandas(_offers, "print_a long, print_b long, place long, rank long"))
+              .mapInArrow(_offers, "print_a long, print_b long, place long, rank long"))
     text = Window.partitionBy("print_a", "print_b")
     itself = F.col("place") == ITSELF
     same_place = F.min("rank").over(Window.partitionBy("print_a", "print_b", "place"))
